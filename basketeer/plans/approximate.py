@@ -113,3 +113,24 @@ def review_token_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 __all__ = ["approx_distinct_tokens", "approx_top_tokens", "approx_heavy_products",
            "approx_basket_size_quantiles", "sampled_itemsets", "sample_size", "tokens"]
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+# Both estimates here are exact counts, so SQL states their results exactly.
+
+HEAVY_PRODUCTS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT receipt_id, line_no, product_id FROM receipt_lines
+  WHERE line_status = 'sold' AND product_id IS NOT NULL
+)
+SELECT product_id, count(*) / (SELECT count(*) FROM lines) AS est_share
+FROM lines GROUP BY product_id
+HAVING count(*) / (SELECT count(*) FROM lines) >= 0.01
+"""
+
+TOP_REVIEW_TOKENS_SQL = r"""
+SELECT token, CAST(count(*) AS DOUBLE) AS est_freq
+FROM (SELECT unnest(regexp_extract_all(body, '[^ \t\n\r\f]+')) AS token
+      FROM product_reviews WHERE body IS NOT NULL)
+GROUP BY token ORDER BY count(*) DESC, token LIMIT 100
+"""

@@ -141,3 +141,79 @@ def text_vs_till_support(spark: SparkSession, tables: str, min_support: float =
             .select("sku", F.coalesce("text_support", F.lit(0.0)).alias("text_support"),
                     F.coalesce("till_support", F.lit(0.0)).alias("till_support"))
             .where((F.col("text_support") >= min_support) | (F.col("till_support") >= min_support)))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+FIRST_ARRIVALS_SQL = """
+SELECT receipt_id, line_no, product_id, qty, unit_price, line_status, scanned_at, received_at
+FROM (SELECT *, row_number() OVER (PARTITION BY receipt_id, line_no ORDER BY received_at) AS rn
+      FROM receipt_lines)
+WHERE rn = 1
+"""
+
+QUARANTINE_REASONS_SQL = """
+WITH lines AS (""" + FIRST_ARRIVALS_SQL + """)
+SELECT receipt_id, line_no, reason FROM (
+  SELECT l.receipt_id, l.line_no,
+         CASE WHEN l.product_id IS NULL THEN 'no_product'
+              WHEN l.product_id NOT IN (SELECT product_id FROM products) THEN 'unknown_product'
+              WHEN l.receipt_id NOT IN (SELECT receipt_id FROM receipts) THEN 'no_header'
+              WHEN l.qty <= 0 THEN 'bad_qty' END AS reason
+  FROM lines l)
+WHERE reason IS NOT NULL
+"""
+
+SHARED_SKUS_SQL = """
+SELECT sku, count(DISTINCT product_id) AS n_products,
+       list_sort(list_distinct(list(product_id))) AS product_ids
+FROM products GROUP BY sku HAVING count(DISTINCT product_id) >= 2
+"""
+
+REPOST_LINKS_SQL = """
+WITH eligible AS (
+  SELECT * FROM product_reviews
+  WHERE member_id IS NOT NULL AND body IS NOT NULL AND body <> ''
+), ranked AS (
+  SELECT review_id,
+         first_value(review_id) OVER (PARTITION BY product_id, member_id, body
+                                      ORDER BY posted_at, review_id) AS original_id
+  FROM eligible
+)
+SELECT review_id, original_id FROM ranked WHERE review_id <> original_id
+"""
+
+UNKNOWN_TOKENS_SQL = r"""
+WITH rows AS (
+  SELECT row_number() OVER () AS rid,
+         regexp_extract_all(regexp_replace(line, '^\x{FEFF}', ''), '[^ \t\n\r\f]+') AS toks
+  FROM basket_lines
+), occ AS (SELECT rid, unnest(toks) AS token FROM rows)
+SELECT token, count(*) AS n_occurrences, count(DISTINCT rid) AS n_lines
+FROM occ WHERE token NOT IN (SELECT sku FROM products)
+GROUP BY token
+"""
+
+TEXT_AND_TILL_SUPPORT_SQL = r"""
+WITH text_rows AS (
+  SELECT row_number() OVER () AS rid,
+         regexp_extract_all(regexp_replace(line, '^\x{FEFF}', ''), '[^ \t\n\r\f]+') AS toks
+  FROM basket_lines
+), text_baskets AS (SELECT * FROM text_rows WHERE len(toks) > 0),
+text AS (
+  SELECT token AS sku, count(DISTINCT rid) / (SELECT count(*) FROM text_baskets) AS text_support
+  FROM (SELECT rid, unnest(toks) AS token FROM text_baskets)
+  WHERE token IN (SELECT sku FROM products) GROUP BY token
+), sold AS (
+  SELECT receipt_id, product_id FROM receipt_lines
+  WHERE line_status = 'sold' AND product_id IS NOT NULL
+), till AS (
+  SELECT p.sku, count(DISTINCT s.receipt_id) / (SELECT count(DISTINCT receipt_id) FROM sold)
+         AS till_support
+  FROM sold s JOIN products p USING (product_id) GROUP BY p.sku
+)
+SELECT coalesce(text.sku, till.sku) AS sku, coalesce(text_support, 0.0) AS text_support,
+       coalesce(till_support, 0.0) AS till_support
+FROM text FULL OUTER JOIN till ON text.sku = till.sku
+WHERE coalesce(text_support, 0.0) >= 0.01 OR coalesce(till_support, 0.0) >= 0.01
+"""

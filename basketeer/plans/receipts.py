@@ -296,3 +296,79 @@ def top_k_itemsets(spark: SparkSession, tables: str, k: int = 50, min_size: int
         m = max(1, m // 4)
     order = [F.col("freq").desc(), F.col("itemset").asc()]
     return rank_top(found, order, k).select("rank", "itemset", "freq", "support")
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+ALL_LINE_BASKETS_SQL = """
+SELECT receipt_id, list_sort(list_distinct(list(product_id))) AS items
+FROM receipt_lines WHERE product_id IS NOT NULL GROUP BY receipt_id
+"""
+
+SOLD_BASKETS_WITH_LINES_SQL = """
+SELECT receipt_id, list_sort(list_distinct(list(product_id))) AS items,
+       count(DISTINCT line_no) AS n_lines
+FROM receipt_lines WHERE line_status = 'sold' AND product_id IS NOT NULL
+GROUP BY receipt_id
+"""
+
+QTY_BY_PRODUCT_SQL = """
+SELECT product_id, CAST(sum(qty) AS BIGINT) AS total_qty, count(*) AS n_rows
+FROM receipt_lines GROUP BY product_id
+"""
+
+BASKET_SIZE_HISTOGRAM_SQL = """
+WITH sizes AS (
+  SELECT receipt_id, count(DISTINCT product_id) AS k FROM receipt_lines
+  WHERE line_status = 'sold' AND product_id IS NOT NULL GROUP BY receipt_id
+)
+SELECT CAST(k AS INTEGER) AS basket_size, count(*) AS n_baskets,
+       count(*) / (SELECT count(*) FROM sizes) AS share
+FROM sizes GROUP BY k
+"""
+
+SUPPORT_VS_OCCURRENCES_SQL = """
+WITH lines AS (
+  SELECT DISTINCT receipt_id, line_no, product_id FROM receipt_lines
+  WHERE line_status = 'sold' AND product_id IS NOT NULL
+), n AS (SELECT count(DISTINCT receipt_id) AS n FROM lines)
+SELECT product_id, count(*) AS n_lines, count(DISTINCT receipt_id) AS n_baskets,
+       count(DISTINCT receipt_id) / (SELECT n FROM n) AS support,
+       count(*) / count(DISTINCT receipt_id) AS lines_per_basket
+FROM lines GROUP BY product_id
+"""
+
+SOLD_BASKETS_CTE = """
+WITH baskets AS (
+  SELECT receipt_id, list_sort(list_distinct(list(product_id))) AS items
+  FROM receipt_lines WHERE line_status = 'sold' AND product_id IS NOT NULL
+  GROUP BY receipt_id
+)
+"""
+
+BUNDLE_SUPPORT_SQL = SOLD_BASKETS_CTE + """
+, bundles AS (
+  SELECT bundle_id, list_sort(list_distinct(list(product_id))) AS itemset
+  FROM bundle_items WHERE product_id IS NOT NULL GROUP BY bundle_id
+), hits AS (
+  SELECT b.bundle_id, count(k.receipt_id) AS freq
+  FROM bundles b LEFT JOIN baskets k ON list_has_all(k.items, b.itemset)
+  GROUP BY b.bundle_id
+)
+SELECT b.bundle_id, b.itemset, CAST(len(b.itemset) AS INTEGER) AS n_items, h.freq,
+       h.freq / (SELECT count(*) FROM baskets) AS support
+FROM bundles b JOIN hits h USING (bundle_id)
+"""
+
+BUNDLE_PAIR_COUNTS_SQL = SOLD_BASKETS_CTE + """
+, pairs AS (
+  SELECT DISTINCT a.product_id AS product_a, b.product_id AS product_b
+  FROM bundle_items a JOIN bundle_items b
+    ON a.bundle_id = b.bundle_id AND a.product_id < b.product_id
+), exploded AS (SELECT receipt_id, unnest(items) AS product_id FROM baskets)
+SELECT p.product_a, p.product_b, CAST(count(y.receipt_id) AS DOUBLE) AS est_baskets
+FROM pairs p
+LEFT JOIN exploded x ON x.product_id = p.product_a
+LEFT JOIN exploded y ON y.product_id = p.product_b AND y.receipt_id = x.receipt_id
+GROUP BY p.product_a, p.product_b
+"""

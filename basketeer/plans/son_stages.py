@@ -69,3 +69,20 @@ def merged_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Summed per-chunk counts of the candidates that are frequent overall."""
     stages = _Stages(spark, tables)
     return son.merge_counts(stages.partials(), stages.min_count, max(stages.n, 1))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+CHUNK_THRESHOLDS_SQL = """
+WITH baskets AS (
+  SELECT DISTINCT receipt_id FROM receipt_lines
+  WHERE line_status = 'sold' AND product_id IS NOT NULL
+), totals AS (
+  SELECT count(*) AS n, CAST(ceil(count(*) / 100) AS BIGINT) AS min_count FROM baskets
+), chunks AS (
+  SELECT CAST(receipt_id % 4 AS INTEGER) AS chunk, count(*) AS n_baskets FROM baskets GROUP BY 1
+)
+SELECT chunk, n_baskets, n_baskets / n AS share,
+       CAST((min_count * n_baskets + n - 1) // n AS BIGINT) AS local_min_count
+FROM chunks, totals
+"""

@@ -111,3 +111,20 @@ def generalized_rules(spark: SparkSession, tables: str, min_support=0.02,
     itemsets = frequent_itemsets(baskets, min_support=min_support,
                                  exclude_pairs=taxonomy_ancestor_pairs(products))
     return derive_rules(itemsets, min_confidence)
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+DEPARTMENT_PAIRS_SQL = """
+WITH bd AS (
+  SELECT DISTINCT l.receipt_id, p.department FROM receipt_lines l
+  JOIN products p USING (product_id) WHERE l.line_status = 'sold'
+), n AS (SELECT count(DISTINCT receipt_id) AS n FROM bd),
+single AS (SELECT department, count(*) AS c FROM bd GROUP BY department)
+SELECT a.department AS dept_a, b.department AS dept_b, count(*) AS n_both,
+       count(*) / (SELECT n FROM n) AS support,
+       count(*) * (SELECT n FROM n) / (sa.c * sb.c) AS lift
+FROM bd a JOIN bd b ON a.receipt_id = b.receipt_id AND a.department < b.department
+JOIN single sa ON sa.department = a.department JOIN single sb ON sb.department = b.department
+GROUP BY a.department, b.department, sa.c, sb.c
+"""

@@ -97,3 +97,78 @@ def file_local_itemsets(spark: SparkSession, tables: str, min_support=0.005,
                                         ceil_scaled("n_f", min_count, n)).alias("min_count")))
     local = grouped_frequent_itemsets(baskets, by=["file_name"], thresholds=thresholds)
     return local.select("file_name", "itemset", "freq")
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+TOKEN_COUNTS_SQL = r"""
+SELECT token, count(*) AS freq
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS token FROM basket_lines)
+GROUP BY token
+"""
+
+SORTED_TOKEN_COUNTS_SQL = TOKEN_COUNTS_SQL + "ORDER BY token\n"
+
+LINE_TOKENS_SQL = r"""
+SELECT file_name, line_no, CAST(i - 1 AS INTEGER) AS pos, toks[i] AS token
+FROM (SELECT file_name, line_no, toks, unnest(generate_series(1, len(toks))) AS i
+      FROM (SELECT file_name, line_no, regexp_extract_all(line, '[^ \t\n\r\f]+') AS toks
+            FROM basket_lines))
+"""
+
+COUNT_LINES_SQL = r"""
+SELECT token || chr(9) || CAST(count(*) AS VARCHAR) AS line
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS token FROM basket_lines)
+GROUP BY token
+"""
+
+TEXT_BASKETS_SQL = r"""
+SELECT file_name, line_no, items
+FROM (SELECT file_name, line_no,
+             list_sort(list_distinct(regexp_extract_all(
+                 regexp_replace(line, '^\x{FEFF}', ''), '[^ \t\n\r\f]+'))) AS items
+      FROM basket_lines)
+WHERE len(items) > 0
+"""
+
+REVIEW_TOKEN_COUNTS_BY_LANG_SQL = r"""
+SELECT lang, token, count(*) AS freq
+FROM (SELECT lang, unnest(regexp_extract_all(body, '[^ \t\n\r\f]+')) AS token
+      FROM product_reviews WHERE body IS NOT NULL)
+GROUP BY lang, token
+"""
+
+REVIEW_TOKEN_COUNTS_SQL = r"""
+SELECT token, count(*) AS freq
+FROM (SELECT unnest(regexp_extract_all(body, '[^ \t\n\r\f]+')) AS token
+      FROM product_reviews WHERE body IS NOT NULL)
+GROUP BY token
+ORDER BY token
+"""
+
+# Export files start with the first line of each file; a byte-order mark there
+# is dropped by the text scan, anywhere else it is kept.
+FILE_TOKEN_COUNTS_SQL = r"""
+WITH lines AS (
+  SELECT CASE WHEN line_no = min(line_no) OVER (PARTITION BY file_name)
+              THEN regexp_replace(line, '^\x{FEFF}', '') ELSE line END AS line
+  FROM basket_lines
+)
+SELECT token, count(*) AS freq
+FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS token FROM lines)
+GROUP BY token
+ORDER BY token
+"""
+
+# One row per line of the export files: a row's text plus its LF, split at
+# LF, CR or CRLF, without the empty piece after the final line end.
+FILE_LINES_SQL = r"""
+WITH lines AS (
+  SELECT CASE WHEN line_no = min(line_no) OVER (PARTITION BY file_name)
+              THEN regexp_replace(line, '^\x{FEFF}', '') ELSE line END AS line
+  FROM basket_lines
+), pieces AS (
+  SELECT regexp_split_to_array(line || chr(10), '\r\n|\r|\n') AS parts FROM lines
+)
+SELECT unnest(parts[1:len(parts) - 1]) AS line FROM pieces
+"""

@@ -282,3 +282,58 @@ def start_hourly_top_products(spark: SparkSession, landing: str, table: str, che
 
 def read_hourly_top_products(spark: SparkSession, table: str) -> DataFrame:
     return read_latest(spark, table, HOURLY_SCHEMA, ["window_start", "rank"])
+
+
+# Reference SQL (DuckDB, session time zone UTC) for the final state of each
+# stream after the whole feed, over the tables registered as views.
+
+PRODUCT_LINE_COUNTS_SQL = """
+WITH lines AS (
+  SELECT receipt_id, line_no, any_value(product_id) AS product_id, any_value(qty) AS qty
+  FROM receipt_lines WHERE line_status = 'sold' AND product_id IS NOT NULL
+  GROUP BY receipt_id, line_no
+)
+SELECT product_id, count(*) AS n_lines, CAST(sum(qty) AS BIGINT) AS qty
+FROM lines GROUP BY product_id
+"""
+
+ASSEMBLED_BASKETS_SQL = """
+WITH on_time AS (
+  SELECT * FROM receipt_lines WHERE received_at <= scanned_at + INTERVAL 2 HOUR
+), baskets AS (
+  SELECT receipt_id, list_sort(list_distinct(list(product_id))) AS items FROM on_time
+  WHERE line_status = 'sold' AND product_id IS NOT NULL GROUP BY receipt_id
+), late AS (
+  SELECT receipt_id, line_no FROM receipt_lines
+  EXCEPT SELECT receipt_id, line_no FROM on_time
+), n_late AS (SELECT receipt_id, count(*) AS n_late FROM late GROUP BY receipt_id)
+SELECT b.receipt_id, b.items, coalesce(n.n_late, 0) AS n_late
+FROM baskets b LEFT JOIN n_late n USING (receipt_id)
+"""
+
+HOURLY_TOP_PRODUCTS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT receipt_id, line_no, product_id, date_trunc('hour', scanned_at) AS window_start
+  FROM receipt_lines
+  WHERE received_at <= scanned_at + INTERVAL 2 HOUR
+    AND line_status = 'sold' AND product_id IS NOT NULL
+), counts AS (
+  SELECT window_start, product_id, count(*) AS n_lines FROM lines GROUP BY 1, 2
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_start
+                                    ORDER BY n_lines DESC, product_id) AS INTEGER) AS rank
+  FROM counts
+)
+SELECT window_start, rank, product_id, n_lines FROM ranked WHERE rank <= 10
+"""
+
+PAIR_COUNTS_SQL = """
+WITH items AS (
+  SELECT DISTINCT receipt_id, product_id FROM receipt_lines
+  WHERE received_at <= scanned_at + INTERVAL 2 HOUR
+    AND line_status = 'sold' AND product_id IS NOT NULL
+)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n_baskets
+FROM items a JOIN items b ON a.receipt_id = b.receipt_id AND a.product_id < b.product_id
+GROUP BY 1, 2 HAVING count(*) >= 20
+"""
