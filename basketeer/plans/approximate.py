@@ -19,6 +19,7 @@ from basketeer.operators.condensed import rank_top
 from basketeer.operators.containment import count_candidates
 from basketeer.operators.mining import frequent_itemsets, prepare_baskets
 from basketeer.operators.text import count_tokens, tokenize
+from basketeer.plans.mining_sql import itemsets_sql, sold_items, support_thresholds
 from basketeer.plans.receipts import load_sold_baskets, receipt_lines, sold
 from basketeer.sources.tables import read_table
 
@@ -134,3 +135,9 @@ FROM (SELECT unnest(regexp_extract_all(body, '[^ \t\n\r\f]+')) AS token
       FROM product_reviews WHERE body IS NOT NULL)
 GROUP BY token ORDER BY count(*) DESC, token LIMIT 100
 """
+
+# With fewer baskets than the sample needs, the whole table is the sample and
+# the result is exact: the itemsets at 0.5% support.
+SAMPLED_ITEMSETS_SQL = (
+    "SELECT itemset, support AS est_support FROM ("
+    + itemsets_sql(sold_items() + ",\n" + support_thresholds(5, 1000)) + ")")

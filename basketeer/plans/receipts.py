@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketeer.plans.mining_sql import (count_thresholds, itemsets_sql,
+                                        rules_sql, sold_items, support_thresholds)
 from basketeer.operators.condensed import closed_itemsets, maximal_itemsets, rank_top
 from basketeer.operators.containment import count_candidates
 from basketeer.operators.mining import frequent_itemsets
@@ -372,3 +374,62 @@ LEFT JOIN exploded x ON x.product_id = p.product_a
 LEFT JOIN exploded y ON y.product_id = p.product_b AND y.receipt_id = x.receipt_id
 GROUP BY p.product_a, p.product_b
 """
+
+
+FREQUENT_PRODUCT_ITEMSETS_SQL = itemsets_sql(sold_items() + ",\n" + count_thresholds(50))
+
+PRODUCT_PAIRS_SQL = itemsets_sql(sold_items() + ",\n" + support_thresholds(2, 1000), max_size=2)
+
+RECEIPT_ITEMSETS_SQL = itemsets_sql(sold_items() + ",\n" + support_thresholds(3, 1000))
+
+ITEMSET_LINES_SQL = f"""
+SELECT array_to_string(itemset, ' ') || chr(9) || CAST(freq AS VARCHAR) AS line
+FROM ({RECEIPT_ITEMSETS_SQL})
+"""
+
+CLOSED_ITEMSETS_SQL = f"""
+WITH f AS ({RECEIPT_ITEMSETS_SQL})
+SELECT z.itemset, z.freq, z.support FROM f z
+WHERE NOT EXISTS (SELECT 1 FROM f w WHERE len(w.itemset) = len(z.itemset) + 1
+                  AND list_has_all(w.itemset, z.itemset) AND w.freq = z.freq)
+"""
+
+MAXIMAL_ITEMSETS_SQL = f"""
+WITH f AS ({RECEIPT_ITEMSETS_SQL})
+SELECT z.itemset, z.freq, z.support FROM f z
+WHERE NOT EXISTS (SELECT 1 FROM f w WHERE len(w.itemset) = len(z.itemset) + 1
+                  AND list_has_all(w.itemset, z.itemset))
+"""
+
+PRODUCT_RULES_SQL = rules_sql(sold_items() + ",\n" + count_thresholds(50), "0.5")
+
+RECEIPT_RULES_SQL = rules_sql(sold_items() + ",\n" + support_thresholds(3, 1000), "0.2")
+
+TOP_RULES_BY_LIFT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY lift DESC, support DESC, antecedent, consequent)
+            AS INTEGER) AS rank, *
+FROM ({RECEIPT_RULES_SQL})
+ORDER BY rank LIMIT 100
+"""
+
+CROSS_SELL_SQL = f"""
+WITH r AS ({RECEIPT_RULES_SQL}),
+p AS (SELECT antecedent[1] AS p FROM r WHERE len(antecedent) = 1
+      GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)
+SELECT CAST(row_number() OVER (ORDER BY confidence DESC, lift DESC, consequent) AS INTEGER)
+       AS rank, consequent, freq, confidence, lift
+FROM r WHERE antecedent = [(SELECT p FROM p)]
+ORDER BY rank LIMIT 10
+"""
+
+RULES_WITHOUT_BAG_SQL = rules_sql(
+    sold_items("AND product_id NOT IN (SELECT product_id FROM products "
+               "WHERE sku = 'HOU-000001')") + ",\n" + support_thresholds(3, 1000), "0.2")
+
+TOP_PAIRS_AND_LARGER_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY freq DESC, itemset) AS INTEGER) AS rank,
+       itemset, freq, support
+FROM ({itemsets_sql(sold_items() + ",\n" + count_thresholds(2))})
+WHERE len(itemset) >= 2
+ORDER BY rank LIMIT 50
+"""

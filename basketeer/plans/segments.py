@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketeer.operators.mining import grouped_frequent_itemsets
+from basketeer.plans.mining_sql import itemsets_sql, rules_sql, support_thresholds
 from basketeer.operators.rules import derive_rules
 from basketeer.plans.receipts import load_sold_baskets
 from basketeer.sources.tables import read_table
@@ -40,3 +41,24 @@ def format_rules(spark: SparkSession, tables: str, min_support=0.005, floor: int
     itemsets = grouped_frequent_itemsets(baskets, by=["store_format"],
                                          min_support=min_support, floor=floor)
     return derive_rules(itemsets, min_confidence, by=["store_format"])
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+_STORE_ITEMS = """items AS (
+  SELECT DISTINCT r.store_id AS g, l.receipt_id AS basket_id, l.product_id AS item
+  FROM receipt_lines l JOIN receipts r USING (receipt_id)
+  WHERE l.line_status = 'sold' AND l.product_id IS NOT NULL AND r.store_id IS NOT NULL
+)"""
+
+STORE_ITEMSETS_SQL = itemsets_sql(_STORE_ITEMS + ",\n" + support_thresholds(1, 100, floor=2),
+                                  group_as="store_id")
+
+_FORMAT_ITEMS = """items AS (
+  SELECT DISTINCT s.store_format AS g, l.receipt_id AS basket_id, l.product_id AS item
+  FROM receipt_lines l JOIN receipts r USING (receipt_id) JOIN stores s USING (store_id)
+  WHERE l.line_status = 'sold' AND l.product_id IS NOT NULL AND s.store_format IS NOT NULL
+)"""
+
+FORMAT_RULES_SQL = rules_sql(_FORMAT_ITEMS + ",\n" + support_thresholds(5, 1000, floor=2), "0.3",
+                             group_as="store_format")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketeer.plans.mining_sql import frequent_itemsets_ctes
 from basketeer.functions.thresholds import count_threshold
 from basketeer.operators import son
 from basketeer.operators.containment import count_candidates
@@ -86,3 +87,45 @@ SELECT chunk, n_baskets, n_baskets / n AS share,
        CAST((min_count * n_baskets + n - 1) // n AS BIGINT) AS local_min_count
 FROM chunks, totals
 """
+
+
+_CHUNK_INPUTS = """items AS (
+  SELECT DISTINCT CAST(receipt_id % 4 AS INTEGER) AS g, receipt_id AS basket_id,
+         product_id AS item
+  FROM receipt_lines WHERE line_status = 'sold' AND product_id IS NOT NULL
+), overall AS (
+  SELECT count(DISTINCT basket_id) AS n_all, (count(DISTINCT basket_id) + 99) // 100 AS m
+  FROM items
+), thresholds AS (
+  SELECT g, count(DISTINCT basket_id) AS n,
+         (max(m) * count(DISTINCT basket_id) + max(n_all) - 1) // max(n_all) AS min_count
+  FROM items, overall GROUP BY g
+)"""
+
+LOCAL_ITEMSETS_SQL = (f"WITH {_CHUNK_INPUTS},\n{frequent_itemsets_ctes()}\n"
+                      "SELECT g AS chunk, itemset, freq FROM fi")
+
+DISTINCT_CANDIDATES_SQL = (f"WITH {_CHUNK_INPUTS},\n{frequent_itemsets_ctes()}\n"
+                           "SELECT DISTINCT itemset FROM fi")
+
+CANDIDATE_COUNTS_BY_CHUNK_SQL = f"""
+WITH {_CHUNK_INPUTS},
+{frequent_itemsets_ctes()},
+candidates AS (SELECT DISTINCT itemset FROM fi),
+baskets AS (SELECT g, basket_id, list(item) AS items FROM items GROUP BY g, basket_id)
+SELECT b.g AS chunk, c.itemset, count(*) AS freq
+FROM candidates c JOIN baskets b ON list_has_all(b.items, c.itemset)
+GROUP BY b.g, c.itemset
+"""
+
+MERGED_COUNTS_SQL = f"""
+WITH {_CHUNK_INPUTS},
+{frequent_itemsets_ctes()},
+candidates AS (SELECT DISTINCT itemset FROM fi),
+baskets AS (SELECT basket_id, list(item) AS items FROM items GROUP BY basket_id),
+counts AS (SELECT c.itemset, count(*) AS freq
+           FROM candidates c JOIN baskets b ON list_has_all(b.items, c.itemset)
+           GROUP BY c.itemset)
+SELECT itemset, freq, freq / (SELECT n_all FROM overall) AS support FROM counts
+WHERE freq >= (SELECT m FROM overall)
+"""

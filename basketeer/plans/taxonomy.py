@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketeer.operators.mining import frequent_itemsets
 from basketeer.operators.rules import derive_rules
+from basketeer.plans.mining_sql import itemsets_sql, rules_sql, support_thresholds
 from basketeer.plans.receipts import receipt_lines, sold
 from basketeer.session import scratch_path
 from basketeer.sources.results import write_parquet
@@ -128,3 +129,17 @@ FROM bd a JOIN bd b ON a.receipt_id = b.receipt_id AND a.department < b.departme
 JOIN single sa ON sa.department = a.department JOIN single sb ON sb.department = b.department
 GROUP BY a.department, b.department, sa.c, sb.c
 """
+
+
+def _attribute_items(attribute: str) -> str:
+    return f"""items AS (
+  SELECT DISTINCT 0 AS g, l.receipt_id AS basket_id, p.{attribute} AS item
+  FROM receipt_lines l JOIN products p USING (product_id)
+  WHERE l.line_status = 'sold' AND p.{attribute} IS NOT NULL
+)"""
+
+
+BRAND_ITEMSETS_SQL = itemsets_sql(_attribute_items("brand") + ",\n" + support_thresholds(1, 100))
+
+SUBCATEGORY_RULES_SQL = rules_sql(_attribute_items("subcategory") + ",\n"
+                                  + support_thresholds(1, 100), "0.25")

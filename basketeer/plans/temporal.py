@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from basketeer.operators.containment import count_candidates, match_candidates
 from basketeer.operators.mining import frequent_itemsets, grouped_frequent_itemsets
 from basketeer.operators.rules import derive_rules
+from basketeer.plans.mining_sql import itemsets_sql, rules_sql, support_thresholds
 from basketeer.plans.receipts import ITEMSET_SUPPORT, RULE_CONFIDENCE, load_sold_baskets
 from basketeer.session import scratch_path
 
@@ -208,3 +209,40 @@ def rule_holdout_confidence(spark: SparkSession, tables: str,
         F.coalesce("test_freq", F.lit(0).cast("bigint")).alias("test_freq"),
         conf.alias("test_confidence"),
         F.when(y_share > 0, conf / y_share).alias("test_lift"))
+
+
+# Reference SQL (DuckDB, time zone UTC) over the tables registered as views.
+
+_TIMED = """sold AS (
+  SELECT receipt_id, product_id, min(scanned_at) OVER (PARTITION BY receipt_id) AS t
+  FROM receipt_lines WHERE line_status = 'sold' AND product_id IS NOT NULL
+)"""
+
+MONTHLY_ITEMSETS_SQL = itemsets_sql(
+    _TIMED + """, items AS (
+  SELECT DISTINCT strftime(t, '%Y-%m') AS g, receipt_id AS basket_id, product_id AS item FROM sold
+),\n""" + support_thresholds(3, 1000, floor=2), group_as="month")
+
+QUARTER_RULES_SQL = rules_sql(
+    _TIMED + """, items AS (
+  SELECT DISTINCT CASE WHEN t < TIMESTAMPTZ '2026-04-01 00:00:00+00' THEN 'q1' ELSE 'q2' END AS g,
+         receipt_id AS basket_id, product_id AS item FROM sold
+),\n""" + support_thresholds(3, 1000, floor=2), "0.2", group_as="quarter")
+
+RULE_DRIFT_SQL = f"""
+WITH r AS ({QUARTER_RULES_SQL}),
+q1 AS (SELECT * FROM r WHERE quarter = 'q1'), q2 AS (SELECT * FROM r WHERE quarter = 'q2')
+SELECT coalesce(q1.antecedent, q2.antecedent) AS antecedent,
+       coalesce(q1.consequent, q2.consequent) AS consequent,
+       q1.confidence AS confidence_q1, q1.lift AS lift_q1,
+       q2.confidence AS confidence_q2, q2.lift AS lift_q2
+FROM q1 FULL OUTER JOIN q2 ON q1.antecedent = q2.antecedent AND q1.consequent = q2.consequent
+"""
+
+SLIDING_WINDOW_RULES_SQL = rules_sql(
+    _TIMED + """, items AS (
+  SELECT DISTINCT CAST(w AS DATE) AS g, receipt_id AS basket_id, product_id AS item
+  FROM sold, unnest(generate_series(CAST(t AS DATE) - INTERVAL 6 DAY, CAST(t AS DATE),
+                                    INTERVAL 1 DAY)) AS u(w)
+  WHERE CAST(w AS DATE) BETWEEN DATE '2025-12-26' AND DATE '2026-06-30'
+),\n""" + support_thresholds(5, 1000, floor=2), "0.3", group_as="window_start")

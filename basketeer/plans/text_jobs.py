@@ -13,6 +13,7 @@ from basketeer.operators.baskets import text_baskets
 from basketeer.operators.mining import frequent_itemsets
 from basketeer.operators.rules import derive_rules
 from basketeer.operators.text import sort_by_key, word_count
+from basketeer.plans.mining_sql import itemsets_sql, rules_sql, support_thresholds
 from basketeer.sources.results import write_itemsets_text, write_parquet
 from basketeer.sources.text import read_lines, write_counts
 
@@ -56,3 +57,25 @@ def read_written_itemsets(spark: SparkSession, path: str):
     parts = F.split("line", "\t")
     return lines.select(F.split(parts[0], " ").alias("itemset"),
                         parts[1].cast("bigint").alias("freq"))
+
+
+# Reference SQL (DuckDB) for the jobs run on export files built from the
+# basket_lines table: one file per file_name, rows in line_no order, each
+# ended by LF. A file's leading byte-order mark is dropped; lines split at
+# LF, CR or CRLF.
+
+_FILE_BASKETS = r"""file_rows AS (
+  SELECT CASE WHEN line_no = min(line_no) OVER (PARTITION BY file_name)
+              THEN regexp_replace(line, '^\x{FEFF}', '') ELSE line END AS line
+  FROM basket_lines
+), pieces AS (
+  SELECT unnest(parts[1:len(parts) - 1]) AS line
+  FROM (SELECT regexp_split_to_array(line || chr(10), '\r\n|\r|\n') AS parts FROM file_rows)
+), items AS (
+  SELECT DISTINCT 0 AS g, basket_id, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS item
+  FROM (SELECT row_number() OVER () AS basket_id, line FROM pieces)
+)"""
+
+TEXT_ITEMSETS_SQL = itemsets_sql(_FILE_BASKETS + ",\n" + support_thresholds(5, 1000))
+
+TEXT_RULES_SQL = rules_sql(_FILE_BASKETS + ",\n" + support_thresholds(5, 1000), "0.3")

@@ -13,6 +13,7 @@ from basketeer.functions.thresholds import ceil_scaled, count_threshold
 from basketeer.operators.baskets import text_baskets as baskets_of_lines
 from basketeer.operators.mining import grouped_frequent_itemsets, prepare_baskets
 from basketeer.operators.text import sort_by_key, tokenize, word_count as count_words
+from basketeer.plans.mining_sql import frequent_itemsets_ctes
 from basketeer.session import checkpointed, scratch_path
 from basketeer.sources.tables import read_table
 from basketeer.sources.text import read_lines, write_counts
@@ -172,3 +173,22 @@ WITH lines AS (
 )
 SELECT unnest(parts[1:len(parts) - 1]) AS line FROM pieces
 """
+
+FILE_LOCAL_ITEMSETS_SQL = r"""
+WITH items AS (
+  SELECT DISTINCT file_name AS g, row_id AS basket_id, unnest(toks) AS item
+  FROM (SELECT file_name, row_number() OVER () AS row_id,
+               regexp_extract_all(regexp_replace(line, '^\x{FEFF}', ''), '[^ \t\n\r\f]+') AS toks
+        FROM basket_lines)
+), overall AS (
+  SELECT count(DISTINCT basket_id) AS n_all, (count(DISTINCT basket_id) * 5 + 999) // 1000 AS m
+  FROM items
+), thresholds AS (
+  SELECT g, count(DISTINCT basket_id) AS n,
+         greatest(2, (max(m) * count(DISTINCT basket_id) + max(n_all) - 1) // max(n_all))
+             AS min_count
+  FROM items, overall GROUP BY g
+),
+""" + frequent_itemsets_ctes() + """
+SELECT g AS file_name, itemset, freq FROM fi
+"""

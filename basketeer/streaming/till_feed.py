@@ -258,14 +258,15 @@ def start_hourly_top_products(spark: SparkSession, landing: str, table: str, che
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Top ``k`` products per UTC scanning hour, emitted once the hour is final.
 
-    Rows over two hours late are dropped. Repeated deliveries share their
-    scan time, so deduplication on ``(receipt_id, line_no, scanned_at)`` under
-    the scan-time watermark forgets a line once no copy can still count.
+    Rows over two hours late are dropped. A line counts once per
+    ``(receipt_id, line_no)``; an on-time copy arrives at most two hours after
+    its scan, so the deduplication state of a line is dropped once the
+    scan-time watermark has passed it.
     """
     feed = read_feed(spark, landing, max_files_per_trigger).withWatermark("scanned_at", LATENESS)
-    lines = (feed.where(F.col("receipt_id").isNull() | _on_time())
-             .dropDuplicates(["receipt_id", "line_no", "scanned_at"])
-             .where(F.col("receipt_id").isNotNull() & _sold()))
+    lines = (feed.where(F.col("receipt_id").isNull() | (_on_time() & _sold()))
+             .dropDuplicatesWithinWatermark(["receipt_id", "line_no"])
+             .where(F.col("receipt_id").isNotNull()))
     counts = (lines.groupBy(F.window("scanned_at", "1 hour").alias("w"), "product_id")
               .agg(F.count(F.lit(1)).alias("n_lines")))
 
