@@ -25,6 +25,9 @@ LINE_SCHEMA = ("receipt_id bigint, line_no int, product_id bigint, qty int, "
                "received_at timestamp")
 LATENESS = "2 hours"
 LATENESS_MS = 2 * 3600 * 1000
+# How far out of arrival order files of the feed may be; rows received longer
+# before the newest arrival seen in earlier batches count as late to the stream.
+ARRIVAL_SLACK = "10 minutes"
 
 
 def read_feed(spark: SparkSession, landing: str,
@@ -150,7 +153,7 @@ def start_basket_assembly(spark: SparkSession, landing: str, baskets_table: str,
     last on-time scan by two hours, because no on-time line can come later.
     """
     feed = read_feed(spark, landing, max_files_per_trigger) \
-        .withWatermark("received_at", "0 seconds")
+        .withWatermark("received_at", ARRIVAL_SLACK)
     grouped = feed.where(F.col("receipt_id").isNotNull()).groupBy("receipt_id")
     out = grouped.applyInPandasWithState(_assembler(LATENESS_MS, _BASKET_COLUMNS), _BASKET_OUT, _BASKET_STATE, "append",
                                          GroupStateTimeout.EventTimeTimeout)
@@ -230,7 +233,7 @@ def start_pair_counts(spark: SparkSession, landing: str, table: str, checkpoint:
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running co-purchase counts: each batch adds the pairs its lines completed."""
     feed = read_feed(spark, landing, max_files_per_trigger) \
-        .withWatermark("received_at", "0 seconds")
+        .withWatermark("received_at", ARRIVAL_SLACK)
     grouped = feed.where(F.col("receipt_id").isNotNull()).groupBy("receipt_id")
     deltas = grouped.applyInPandasWithState(_pair_counter(LATENESS_MS), _PAIR_OUT, _PAIR_STATE, "append",
                                             GroupStateTimeout.EventTimeTimeout)
