@@ -94,6 +94,53 @@ def _missing_subsets(fk: DataFrame, prev: DataFrame, by, k: int, n_prev: int) ->
     return missing.select(*by, "itemset").distinct()
 
 
+def _item_codes(f1: DataFrame) -> DataFrame:
+    """``(_item, _code)``: dense codes for the frequent items, in item order.
+
+    Codes follow the items' sort order, so a sorted array of codes decodes to
+    a sorted array of items. Numbering uses ``zipWithIndex`` over the sorted
+    distinct items, which runs as ordinary distributed tasks.
+    """
+    items = f1.select("_item").distinct().orderBy("_item")
+    spark = f1.sparkSession
+    coded = items.rdd.map(lambda r: r[0]).zipWithIndex()
+    schema = T.StructType([T.StructField("_item", items.schema["_item"].dataType),
+                           T.StructField("_code", T.LongType())])
+    return checkpointed(spark.createDataFrame(coded, schema))
+
+
+def _decode(level: DataFrame, keys: _Keys, codes: DataFrame, n_codes: int) -> DataFrame:
+    """Replace the code array ``itemset`` of each row by its items, order kept."""
+    exploded = level.select(*keys.all, "freq", F.col("itemset").alias("_codes"),
+                            F.posexplode("itemset").alias("_pos", "_code"))
+    decoded = semi_join(exploded, codes, ["_code"], n_codes, how="inner")
+    items = F.array_sort(F.collect_list(F.struct("_pos", "_item")))
+    return (decoded.groupBy(*keys.all, "_codes", "freq").agg(items.alias("_pairs"))
+            .select(*keys.all, F.col("_pairs._item").alias("itemset"), "freq"))
+
+
+def _pair_partners(f2: DataFrame, keys: _Keys) -> DataFrame:
+    """``(*by, _last, _partners)``: for each item, the larger items it is frequent with."""
+    return checkpointed(
+        f2.select(*keys.by, F.col("itemset")[0].alias("_last"), F.col("itemset")[1].alias("_b"))
+        .groupBy(*keys.by, "_last").agg(F.array_sort(F.collect_list("_b")).alias("_partners")))
+
+
+def _prune_tails(frontier: DataFrame, partners: DataFrame, n_pairs: int, keys: _Keys) -> DataFrame:
+    """Keep in each tail only items that form a frequent pair with the itemset's last item.
+
+    Tails only ever shrink from level to level, so after this step every tail
+    item pairs frequently with *every* item of its itemset: the Apriori test
+    on 2-subsets, done per row before any extension is counted. Rows left
+    with an empty tail cannot grow and are dropped.
+    """
+    with_last = frontier.withColumn("_last", F.element_at("itemset", -1))
+    joined = semi_join(with_last, partners, [*keys.by, "_last"], n_pairs, how="inner")
+    return (joined.select(*keys.all, "itemset",
+                          F.array_intersect("tail", "_partners").alias("tail"))
+            .where(F.size("tail") > 0))
+
+
 def mine_levels(baskets: DataFrame, keys: _Keys, max_size: int | None = None,
                 exclude_pairs: DataFrame | None = None) -> DataFrame:
     """Level-wise mining of baskets ``(*keys, items)`` with sorted, distinct items.
@@ -101,6 +148,8 @@ def mine_levels(baskets: DataFrame, keys: _Keys, max_size: int | None = None,
     ``exclude_pairs`` (columns ``itemset``, two sorted items) lists pairs that
     may not occur together in a result, such as an item and its ancestor;
     longer itemsets are then kept only if all their subsets were kept.
+    Items that are not integers are mined as dense integer codes after the
+    first level, which keeps the wide intermediate rows short.
     """
     item_type = baskets.schema["items"].dataType
     based = baskets.withColumn("_bid", F.monotonically_increasing_id())
@@ -114,13 +163,30 @@ def mine_levels(baskets: DataFrame, keys: _Keys, max_size: int | None = None,
         return _finish(levels, keys)
 
     kept = semi_join(exploded, f1.select(*keys.by, "_item"), [*keys.by, "_item"], n1)
+    encode = not isinstance(item_type.elementType, T.IntegralType)
+    codes, n_codes = None, 0
+    if encode:
+        codes = _item_codes(f1)
+        n_codes = codes.count()
+        kept = semi_join(kept, codes, ["_item"], n_codes, how="inner") \
+            .drop("_item").withColumnRenamed("_code", "_item")
+        if exclude_pairs is not None:
+            a = codes.select(F.col("_item").alias("_a"), F.col("_code").alias("_ca"))
+            b = codes.select(F.col("_item").alias("_b"), F.col("_code").alias("_cb"))
+            exclude_pairs = (exclude_pairs.select(F.col("itemset")[0].alias("_a"),
+                                                  F.col("itemset")[1].alias("_b"))
+                             .join(a, "_a").join(b, "_b")
+                             .select(F.array_sort(F.array("_ca", "_cb")).alias("itemset")))
+    mined_type = T.ArrayType(T.LongType()) if encode else item_type
     pruned = checkpointed(
         kept.groupBy(*keys.all, "_bid")
         .agg(F.array_sort(F.collect_list("_item")).alias("tail"))
         .where(F.size("tail") >= 2)
-        .select(*keys.all, F.array().cast(item_type).alias("itemset"), "tail"))
+        .select(*keys.all, F.array().cast(mined_type).alias("itemset"), "tail"))
     frontier = extend(pruned, keys.all).where(F.size("tail") > 0)
-    prev, n_prev, k = levels[0], n1, 1
+    prev, n_prev, k = None, n1, 1
+    partners, n_pairs = None, 0
+    deeper = []
     while max_size is None or k < max_size:
         k += 1
         ext = extend(frontier, keys.all)
@@ -137,14 +203,18 @@ def mine_levels(baskets: DataFrame, keys: _Keys, max_size: int | None = None,
         nk = fk.count()
         if nk == 0:
             break
-        levels.append(fk)
+        deeper.append(fk)
         prev, n_prev = fk, nk
         if max_size is not None and k >= max_size:
             break
-        frontier = checkpointed(
-            semi_join(ext.where(F.size("tail") > 0), fk.select(*keys.by, "itemset"),
-                      [*keys.by, "itemset"], nk))
-    return _finish(levels, keys)
+        if k == 2:
+            partners, n_pairs = _pair_partners(fk, keys), nk
+        survivors = semi_join(ext.where(F.size("tail") > 0), fk.select(*keys.by, "itemset"),
+                              [*keys.by, "itemset"], nk)
+        frontier = checkpointed(_prune_tails(survivors, partners, n_pairs, keys))
+    if encode:
+        deeper = [_decode(level, keys, codes, n_codes) for level in deeper]
+    return _finish(levels + deeper, keys)
 
 
 def empty_itemsets(spark, item_type, by_fields=()) -> DataFrame:
