@@ -212,8 +212,11 @@ def mine_levels(baskets: DataFrame, keys: _Keys, max_size: int | None = None,
         survivors = semi_join(ext.where(F.size("tail") > 0), fk.select(*keys.by, "itemset"),
                               [*keys.by, "itemset"], nk)
         frontier = checkpointed(_prune_tails(survivors, partners, n_pairs, keys))
-    if encode:
-        deeper = [_decode(level, keys, codes, n_codes) for level in deeper]
+    if encode and deeper:
+        merged = deeper[0]
+        for level in deeper[1:]:
+            merged = merged.unionByName(level)
+        deeper = [_decode(merged, keys, codes, n_codes)]
     return _finish(levels + deeper, keys)
 
 

@@ -433,3 +433,15 @@ FROM ({itemsets_sql(sold_items() + ",\n" + count_thresholds(2))})
 WHERE len(itemset) >= 2
 ORDER BY rank LIMIT 50
 """
+
+
+def receipt_itemsets_by_son(spark: SparkSession, tables: str) -> DataFrame:
+    """The standard receipt itemsets mined by SON over four hashed chunks."""
+    return frequent_itemsets(load_sold_baskets(spark, tables), min_support=ITEMSET_SUPPORT,
+                             method="son")
+
+
+def receipt_itemsets_by_fpgrowth(spark: SparkSession, tables: str) -> DataFrame:
+    """The standard receipt itemsets mined by Spark ML's parallel FP-growth."""
+    return frequent_itemsets(load_sold_baskets(spark, tables), min_support=ITEMSET_SUPPORT,
+                             method="fpgrowth")
