@@ -15,8 +15,12 @@ from __future__ import annotations
 MAX_LEVELS = 12
 
 
-def frequent_itemsets_ctes(max_size: int | None = None) -> str:
-    """CTEs ``fi(g, itemset, freq, support)`` built from ``items`` and ``thresholds``."""
+def frequent_itemsets_ctes(max_size: int | None = None, excluded_pairs: str | None = None) -> str:
+    """CTEs ``fi(g, itemset, freq, support)`` built from ``items`` and ``thresholds``.
+
+    ``excluded_pairs`` names a CTE ``(u, v)`` with ``u < v`` of items that may
+    not occur in the same itemset; extensions forming such a pair are skipped.
+    """
     levels = MAX_LEVELS if max_size is None else min(max_size, MAX_LEVELS)
     parts = ["""l1 AS (
   SELECT i.g, [i.item] AS itemset, count(*) AS freq FROM items i JOIN thresholds t USING (g)
@@ -27,9 +31,12 @@ def frequent_itemsets_ctes(max_size: int | None = None) -> str:
   SELECT g, basket_id, [item] AS itemset, item AS last FROM fitems
 )"""]
     for k in range(2, levels + 1):
+        excluded = "" if excluded_pairs is None else (
+            f"\n  WHERE NOT EXISTS (SELECT 1 FROM {excluded_pairs} x "
+            f"WHERE x.v = f.item AND list_contains(o.itemset, x.u))")
         parts.append(f"""c{k} AS (
   SELECT o.g, o.basket_id, list_append(o.itemset, f.item) AS itemset, f.item AS last
-  FROM o{k - 1} o JOIN fitems f ON f.g = o.g AND f.basket_id = o.basket_id AND f.item > o.last
+  FROM o{k - 1} o JOIN fitems f ON f.g = o.g AND f.basket_id = o.basket_id AND f.item > o.last{excluded}
 ), l{k} AS (
   SELECT c.g, c.itemset, count(*) AS freq FROM c{k} c JOIN thresholds t USING (g)
   GROUP BY c.g, c.itemset, t.min_count HAVING count(*) >= t.min_count

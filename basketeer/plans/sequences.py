@@ -52,3 +52,25 @@ def sequential_product_pairs(spark: SparkSession, tables: str, min_support=0.01)
             .groupBy("first_product", "next_product").agg(F.count(F.lit(1)).alias("n_members"))
             .where(F.col("n_members") >= threshold)
             .withColumn("support", F.col("n_members") / F.lit(n_members)))
+
+
+# Reference SQL (DuckDB) over the tables registered as views under their names.
+
+SEQUENTIAL_PAIRS_SQL = """
+WITH b AS (
+  SELECT DISTINCT l.receipt_id, l.product_id, r.member_id, r.opened_at
+  FROM receipt_lines l JOIN receipts r USING (receipt_id)
+  WHERE l.line_status = 'sold' AND l.product_id IS NOT NULL AND r.member_id IS NOT NULL
+), v AS (
+  SELECT *, dense_rank() OVER (PARTITION BY member_id ORDER BY opened_at, receipt_id) AS visit
+  FROM b
+), mp AS (
+  SELECT member_id, product_id, min(visit) AS first, max(visit) AS last FROM v GROUP BY 1, 2
+), m AS (SELECT count(DISTINCT member_id) AS m FROM b),
+pairs AS (
+  SELECT x.product_id AS a, y.product_id AS b, count(*) AS n
+  FROM mp x JOIN mp y ON x.member_id = y.member_id AND x.first < y.last GROUP BY 1, 2
+)
+SELECT a AS first_product, b AS next_product, n AS n_members, n / m AS support
+FROM pairs, m WHERE n >= (m + 99) // 100
+"""

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from basketeer.operators.mining import frequent_itemsets
 from basketeer.operators.rules import derive_rules
-from basketeer.plans.mining_sql import itemsets_sql, rules_sql, support_thresholds
+from basketeer.plans.mining_sql import (RULES_CTES, frequent_itemsets_ctes, itemsets_sql,
+                                        rules_sql, support_thresholds)
 from basketeer.plans.receipts import receipt_lines, sold
 from basketeer.session import scratch_path
 from basketeer.sources.results import write_parquet
@@ -143,3 +144,24 @@ BRAND_ITEMSETS_SQL = itemsets_sql(_attribute_items("brand") + ",\n" + support_th
 
 SUBCATEGORY_RULES_SQL = rules_sql(_attribute_items("subcategory") + ",\n"
                                   + support_thresholds(1, 100), "0.25")
+
+
+GENERALIZED_RULES_SQL = f"""
+WITH lv AS (
+  SELECT product_id, 'd:' || department AS d, 'c:' || category AS c,
+         's:' || subcategory AS s, 'p:' || CAST(product_id AS VARCHAR) AS p FROM products
+), items AS (
+  SELECT DISTINCT 0 AS g, l.receipt_id AS basket_id, unnest([lv.d, lv.c, lv.s, lv.p]) AS item
+  FROM receipt_lines l JOIN lv USING (product_id) WHERE l.line_status = 'sold'
+),
+{support_thresholds(2, 100)},
+anc AS (
+  SELECT DISTINCT least(u, v) AS u, greatest(u, v) AS v FROM (
+    SELECT d AS u, c AS v FROM lv UNION ALL SELECT d, s FROM lv UNION ALL SELECT d, p FROM lv
+    UNION ALL SELECT c, s FROM lv UNION ALL SELECT c, p FROM lv UNION ALL SELECT s, p FROM lv)
+),
+{frequent_itemsets_ctes(excluded_pairs="anc")},
+{RULES_CTES}
+SELECT antecedent, consequent, freq, support, confidence, lift FROM scored
+WHERE confidence >= 0.3
+"""

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from basketeer.operators.containment import count_candidates, match_candidates
 from basketeer.operators.mining import frequent_itemsets, grouped_frequent_itemsets
 from basketeer.operators.rules import derive_rules
-from basketeer.plans.mining_sql import itemsets_sql, rules_sql, support_thresholds
+from basketeer.plans.mining_sql import (RULES_CTES, frequent_itemsets_ctes, itemsets_sql, rules_sql,
+                                        support_thresholds)
 from basketeer.plans.receipts import ITEMSET_SUPPORT, RULE_CONFIDENCE, load_sold_baskets
 from basketeer.session import scratch_path
 
@@ -246,3 +247,67 @@ SLIDING_WINDOW_RULES_SQL = rules_sql(
                                     INTERVAL 1 DAY)) AS u(w)
   WHERE CAST(w AS DATE) BETWEEN DATE '2025-12-26' AND DATE '2026-06-30'
 ),\n""" + support_thresholds(5, 1000, floor=2), "0.3", group_as="window_start")
+
+
+
+_SOLD_ITEMS = _TIMED + """, items AS (
+  SELECT DISTINCT 0 AS g, receipt_id AS basket_id, product_id AS item FROM sold
+)"""
+
+WEEKLY_PAIRS_SQL = f"""
+WITH {_SOLD_ITEMS},
+{support_thresholds(3, 1000)},
+{frequent_itemsets_ctes(max_size=2)},
+weeks AS (SELECT DISTINCT receipt_id, CAST(date_trunc('week', t) AS DATE) AS week_start FROM sold),
+week_n AS (SELECT week_start, count(*) AS n_baskets FROM weeks GROUP BY 1),
+pairs AS (SELECT itemset FROM fi WHERE len(itemset) = 2),
+baskets AS (SELECT basket_id AS receipt_id, list(item) AS items FROM items GROUP BY 1),
+counts AS (
+  SELECT w.week_start, p.itemset, count(*) AS freq
+  FROM pairs p JOIN baskets b ON list_has_all(b.items, p.itemset) JOIN weeks w USING (receipt_id)
+  GROUP BY 1, 2)
+SELECT n.week_start, p.itemset, coalesce(c.freq, 0) AS freq, n.n_baskets,
+       coalesce(c.freq, 0) / n.n_baskets AS support
+FROM week_n n CROSS JOIN pairs p
+LEFT JOIN counts c ON c.week_start = n.week_start AND c.itemset = p.itemset
+"""
+
+_TRAIN_RULES = f"""{_TIMED}, items AS (
+  SELECT DISTINCT 0 AS g, receipt_id AS basket_id, product_id AS item FROM sold
+  WHERE t < TIMESTAMPTZ '2026-06-01 00:00:00+00'
+),
+{support_thresholds(3, 1000)},
+{frequent_itemsets_ctes()},
+{RULES_CTES},
+train_rules AS (SELECT * FROM scored WHERE confidence >= 0.2),
+test AS (
+  SELECT receipt_id, list(DISTINCT product_id) AS items FROM sold
+  WHERE t >= TIMESTAMPTZ '2026-06-01 00:00:00+00' GROUP BY receipt_id
+)"""
+
+COMPLETION_SQL = f"""
+WITH {_TRAIN_RULES},
+hits AS (
+  SELECT t.receipt_id, t.items, unnest(r.consequent) AS p
+  FROM test t JOIN train_rules r ON list_has_all(t.items, r.antecedent)
+)
+SELECT receipt_id, list_sort(list_distinct(list(p))) AS recommendations
+FROM hits WHERE NOT list_contains(items, p) GROUP BY receipt_id
+"""
+
+HOLDOUT_SQL = f"""
+WITH {_TRAIN_RULES},
+n AS (SELECT count(*) AS n FROM test),
+scored_test AS (
+  SELECT r.antecedent, r.consequent, r.confidence AS train_confidence,
+         (SELECT count(*) FROM test WHERE list_has_all(items, r.antecedent)) AS test_antecedent,
+         (SELECT count(*) FROM test WHERE list_has_all(items, r.antecedent)
+                                      AND list_has_all(items, r.consequent)) AS test_freq,
+         (SELECT count(*) FROM test WHERE list_has_all(items, r.consequent)) AS ny
+  FROM train_rules r)
+SELECT antecedent, consequent, train_confidence, test_antecedent, test_freq,
+       CASE WHEN test_antecedent > 0 THEN test_freq / test_antecedent END AS test_confidence,
+       CASE WHEN test_antecedent > 0 AND ny > 0
+            THEN (test_freq / test_antecedent) / (ny / (SELECT n FROM n)) END AS test_lift
+FROM scored_test
+"""

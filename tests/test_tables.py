@@ -2,8 +2,8 @@
 
 import pytest
 
-from basketeer.plans import (approximate, quality, receipts, segments, son_stages, taxonomy,
-                             temporal, text_jobs, wordcount)
+from basketeer.plans import (approximate, orders, quality, receipts, segments, sequences,
+                             son_stages, taxonomy, temporal, text_jobs, wordcount)
 from tests.oracle import difference, duck
 
 CASES = [
@@ -48,6 +48,17 @@ CASES = [
     (temporal.monthly_itemsets_job, temporal.MONTHLY_ITEMSETS_SQL),
     (temporal.rule_drift_between_quarters, temporal.RULE_DRIFT_SQL),
     (temporal.sliding_window_rules, temporal.SLIDING_WINDOW_RULES_SQL),
+    (temporal.weekly_pair_trend, temporal.WEEKLY_PAIRS_SQL),
+    (temporal.basket_completion, temporal.COMPLETION_SQL),
+    (temporal.rule_holdout_confidence, temporal.HOLDOUT_SQL),
+    (sequences.sequential_product_pairs, sequences.SEQUENTIAL_PAIRS_SQL),
+    (taxonomy.generalized_rules, taxonomy.GENERALIZED_RULES_SQL),
+    (orders.order_brand_itemsets, orders.ORDER_BRAND_ITEMSETS_SQL),
+    (orders.order_brand_rules, orders.ORDER_BRAND_RULES_SQL),
+    (orders.order_type_rules, orders.ORDER_TYPE_RULES_SQL),
+    (orders.document_word_count, orders.DOCUMENT_TOKEN_COUNTS_SQL),
+    (receipts.receipt_itemsets_by_son, receipts.RECEIPT_ITEMSETS_SQL),
+    (receipts.receipt_itemsets_by_fpgrowth, receipts.RECEIPT_ITEMSETS_SQL),
     (approximate.approx_heavy_products, approximate.HEAVY_PRODUCTS_SQL),
     (approximate.approx_top_tokens, approximate.TOP_REVIEW_TOKENS_SQL),
     (approximate.sampled_itemsets, approximate.SAMPLED_ITEMSETS_SQL),
