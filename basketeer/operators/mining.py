@@ -143,7 +143,7 @@ def _prune_tails(frontier: DataFrame, partners: DataFrame, n_pairs: int, keys: _
 
 def mine_levels(baskets: DataFrame, keys: _Keys, max_size: int | None = None,
                 exclude_pairs: DataFrame | None = None) -> DataFrame:
-    """Level-wise mining of baskets ``(*keys, items)`` with sorted, distinct items.
+    """Level-wise mining of baskets ``(*keys, items, _bid)`` from :func:`prepare_baskets`.
 
     ``exclude_pairs`` (columns ``itemset``, two sorted items) lists pairs that
     may not occur together in a result, such as an item and its ancestor;
@@ -152,8 +152,7 @@ def mine_levels(baskets: DataFrame, keys: _Keys, max_size: int | None = None,
     first level, which keeps the wide intermediate rows short.
     """
     item_type = baskets.schema["items"].dataType
-    based = baskets.withColumn("_bid", F.monotonically_increasing_id())
-    exploded = based.select(*keys.all, "_bid", F.explode("items").alias("_item"))
+    exploded = baskets.select(*keys.all, "_bid", F.explode("items").alias("_item"))
     f1 = checkpointed(exploded.groupBy(*keys.all, "_item")
                       .agg(F.count(F.lit(1)).alias("freq"))
                       .where(F.col("freq") >= keys.min))
@@ -228,9 +227,14 @@ def empty_itemsets(spark, item_type, by_fields=()) -> DataFrame:
 
 
 def prepare_baskets(baskets: DataFrame, by=(), items: str = "items") -> DataFrame:
-    """Canonical baskets ``(*by, items)``, checkpointed because every level rereads them."""
+    """Canonical baskets ``(*by, items, _bid)``, checkpointed because every level rereads them.
+
+    ``_bid`` numbers the baskets; it is assigned before the checkpoint, so a
+    recomputed task can never renumber them.
+    """
     clean = (baskets.select(*by, item_set(items).alias("items"))
-             .where(F.col("items").isNotNull() & (F.size("items") > 0)))
+             .where(F.col("items").isNotNull() & (F.size("items") > 0))
+             .withColumn("_bid", F.monotonically_increasing_id()))
     return checkpointed(clean)
 
 

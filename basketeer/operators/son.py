@@ -66,12 +66,12 @@ def son_itemsets(prepared: DataFrame, min_count: int, n_baskets: int, n_chunks:
                  max_size: int | None = None, chunk_col=None) -> DataFrame:
     """Frequent itemsets of canonical baskets by SON over ``n_chunks`` hash chunks.
 
-    ``prepared`` must be checkpointed so the chunk of a basket is the same in
-    both passes; by default a basket's chunk hashes its position in that
-    stable copy.
+    ``prepared`` comes from :func:`~basketeer.operators.mining.prepare_baskets`,
+    whose stable basket numbers ``_bid`` are hashed into chunks, so a basket
+    sits in the same chunk in both passes.
     """
     if chunk_col is None:
-        chunk_col = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n_chunks)).cast("int")
+        chunk_col = F.pmod(F.xxhash64("_bid"), F.lit(n_chunks)).cast("int")
     chunked = checkpointed(prepared.withColumn("chunk", chunk_col))
     thresholds = chunk_thresholds(chunked, min_count, n_baskets)
     local = local_itemsets(chunked, thresholds, max_size=max_size)
