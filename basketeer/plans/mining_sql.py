@@ -51,16 +51,18 @@ def frequent_itemsets_ctes(max_size: int | None = None, excluded_pairs: str | No
     return ",\n".join(parts)
 
 
-RULES_CTES = """rules AS (
-  SELECT z.g, x.itemset AS antecedent,
-         list_filter(z.itemset, lambda i: NOT list_contains(x.itemset, i)) AS consequent,
-         z.freq, z.support, z.freq / x.freq AS confidence
-  FROM fi z JOIN fi x
-    ON x.g = z.g AND len(x.itemset) < len(z.itemset) AND list_has_all(z.itemset, x.itemset)
+RULES_CTES = """splits AS (
+  SELECT z.g, z.freq, z.support,
+         list_filter(z.itemset, lambda x, i: (m >> (i - 1)) % 2 = 1) AS antecedent,
+         list_filter(z.itemset, lambda x, i: (m >> (i - 1)) % 2 = 0) AS consequent
+  FROM fi z, unnest(generate_series(1, (CAST(1 AS BIGINT) << len(z.itemset)) - 2)) AS t(m)
+  WHERE len(z.itemset) >= 2
 ), scored AS (
-  SELECT r.g, r.antecedent, r.consequent, r.freq, r.support, r.confidence,
-         r.confidence / y.support AS lift
-  FROM rules r JOIN fi y ON y.g = r.g AND y.itemset = r.consequent
+  SELECT s.g, s.antecedent, s.consequent, s.freq, s.support, s.freq / x.freq AS confidence,
+         (s.freq / x.freq) / y.support AS lift
+  FROM splits s
+  JOIN fi x ON x.g = s.g AND x.itemset = s.antecedent
+  JOIN fi y ON y.g = s.g AND y.itemset = s.consequent
 )"""
 
 

@@ -284,18 +284,19 @@ def top_k_itemsets(spark: SparkSession, tables: str, k: int = 50, min_size: int
     No threshold is given, so one is searched for: mine at a threshold ``m``;
     if at least ``k`` itemsets of the wanted size reach it, the top ``k`` are
     among them, since every itemset left out has a lower count. Otherwise
-    ``m`` is lowered and mining repeats.
+    ``m`` is halved and mining repeats, down to two baskets: itemsets bought
+    only once are every subset of every basket, so they are not enumerated.
     """
     from basketeer.operators.mining import prepare_baskets
     baskets = prepare_baskets(load_sold_baskets(spark, tables))
     n = baskets.count()
-    m = max(1, n // 100)
+    m = max(2, n // 100)
     while True:
         found = frequent_itemsets(baskets, min_count=m).where(F.size("itemset") >= min_size)
         found = found.cache()
-        if found.count() >= k or m == 1:
+        if found.count() >= k or m == 2:
             break
-        m = max(1, m // 4)
+        m = max(2, m // 2)
     order = [F.col("freq").desc(), F.col("itemset").asc()]
     return rank_top(found, order, k).select("rank", "itemset", "freq", "support")
 
