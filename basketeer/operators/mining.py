@@ -226,6 +226,20 @@ def empty_itemsets(spark, item_type, by_fields=()) -> DataFrame:
     return spark.createDataFrame([], T.StructType(fields))
 
 
+# At a threshold of one basket every subset of every basket is frequent. That
+# is enumerated only for baskets up to this width; wider ones need max_size.
+MAX_WIDTH_AT_ONE = 20
+
+
+def _refuse_every_subset(baskets: DataFrame) -> None:
+    """Raise if a basket mined at threshold 1 is too wide to enumerate."""
+    wide = baskets.where((F.col("_min") == 1) & (F.size("items") > MAX_WIDTH_AT_ONE)).limit(1)
+    if wide.count():
+        raise ValueError(
+            f"a threshold of one basket would enumerate every subset of baskets over "
+            f"{MAX_WIDTH_AT_ONE} items; raise the threshold or set max_size")
+
+
 def prepare_baskets(baskets: DataFrame, by=(), items: str = "items") -> DataFrame:
     """Canonical baskets ``(*by, items, _bid)``, checkpointed because every level rereads them.
 
@@ -262,6 +276,8 @@ def frequent_itemsets(baskets: DataFrame, min_support=None, min_count=None,
     threshold = count_threshold(n, min_support=min_support, min_count=min_count)
     if threshold > n:
         return empty_itemsets(spark, item_type)
+    if threshold == 1 and max_size is None:
+        _refuse_every_subset(prepared.select(F.lit(1).alias("_min"), "items"))
     if method == "apriori":
         return mine_levels(prepared, _Keys((), threshold, n), max_size, exclude_pairs)
     if method == "son":
@@ -325,6 +341,8 @@ def grouped_frequent_itemsets(baskets: DataFrame, by, min_support=None, min_coun
     else:
         raise ValueError("give min_support, min_count or thresholds")
     sizes = checkpointed(sizes.where(F.col("_min") <= F.col("_n")))
+    if max_size is None:
+        _refuse_every_subset(prepared.join(sizes.where(F.col("_min") == 1), by))
     n_groups = sizes.count()
     with_thresholds = semi_join(prepared, sizes, by, n_groups, how="inner")
     keys = _Keys(by)

@@ -16,11 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketeer.functions.thresholds import count_threshold
 from basketeer.operators.mining import frequent_itemsets
 from basketeer.streaming.tables import write_batch
 from basketeer.streaming.till_feed import read_feed
 
 ITEMS_SCHEMA = "receipt_id bigint, product_id bigint, batch_id bigint"
+# While few baskets have landed, ceil(min_support * N) is 1 and every subset of
+# every basket would be "frequent"; a refresh never mines below two baskets.
+MIN_COUNT_FLOOR = 2
 
 
 def current_baskets(spark: SparkSession, items_table: str) -> DataFrame:
@@ -41,7 +45,10 @@ def start_incremental_itemsets(spark: SparkSession, landing: str, items_table: s
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.distinct(), items_table, batch_id)
-        itemsets = frequent_itemsets(current_baskets(spark, items_table), min_support=min_support)
+        baskets = current_baskets(spark, items_table)
+        n = baskets.count()
+        threshold = max(MIN_COUNT_FLOOR, count_threshold(n, min_support=min_support)) if n else 1
+        itemsets = frequent_itemsets(baskets, min_count=threshold)
         itemsets.write.mode("overwrite").parquet(itemsets_table)
 
     writer = (pairs.writeStream.outputMode("append").foreachBatch(sink)
