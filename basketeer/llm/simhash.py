@@ -158,17 +158,34 @@ def near_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
 
 def simhash_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        words: int = 4, radius: int = 4) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row; the id column keeps its name.
+    """``doc_id, fingerprint, component_id, text_key`` for every row; the id column keeps its name.
 
-    ``fingerprint`` is a signed 64-bit integer. ``component_id`` is the smallest
+    ``fingerprint`` is a signed 64-bit integer; ``text_key``, a hash of the text, tells rows of one id apart. ``component_id`` is the smallest
     id that can be reached through fingerprints at most ``radius`` bits apart.
     Equal fingerprints are joined before any search, so copies cost nothing.
     """
-    marked = checkpointed(docs.select(F.col(id_col).cast("long").alias("id"),
+    marked = checkpointed(docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text_key"),
                                       simhash(F.col(text_col), words).alias("fingerprint")))
     distinct = checkpointed(marked.groupBy("fingerprint").agg(F.min("id").alias("id")))
     linked = connected_components(near_fingerprints(distinct.where("id is not null"), radius))
     groups = (distinct.join(linked, distinct["id"] == linked["node"], "left")
               .select("fingerprint", F.coalesce("component", "id").alias("component_id")))
     return marked.join(groups, "fingerprint").select(
-        F.col("id").alias(id_col), "fingerprint", "component_id")
+        F.col("id").alias(id_col), "fingerprint", "component_id", "text_key")
+
+
+def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The row with the smallest id of each SimHash component, with all columns of ``docs``.
+
+    Of rows that share this id, one stays. Rows with a null id stay only where no row of their fingerprint has one.
+    """
+    groups = simhash_components(docs.select(id_col, text_col), id_col, text_col, **options)
+    kept = groups.groupBy(F.col("component_id").isNull().alias("unnamed"),
+                          F.coalesce("component_id", "fingerprint").alias("group")) \
+        .agg(F.min(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "text_key")).alias("kept")) \
+        .select(F.col("kept.id").alias("of"), F.col("kept.text_key").alias("with"))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).cast("long").alias("id"),
+                       F.xxhash64(text_col).alias("text_key"))
+    return (rows.join(kept, F.col("id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("with")), "left_semi")
+            .dropDuplicates(["id", "text_key"])
+            .select(*[F.col(f"row.{c}").alias(c) for c in docs.columns]))
