@@ -8,6 +8,9 @@ filtering (PPJoin):
   in their short prefixes of rarest words, so only these words are indexed.
 - A pair that shares such a word is dropped if the lengths of the lines, or the
   positions of the word in them, leave too little room for the overlap needed.
+- A pair whose 64-bit signatures differ in more bits than two matching sets can
+  differ in words is dropped.
+- A pair must share enough words in the prefixes for the rest to make up a match.
 - The remaining pairs are verified on their full word sets.
 
 Any fixed order of the words gives the same matches; rarity only makes the index
@@ -28,6 +31,7 @@ and get the same result. A null text stays null.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -35,11 +39,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketeer.llm.hashing import lower_bytes, mixed, word_bounds, word_hashes
+from basketeer.llm.hashing import MULTIPLIER, lower_bytes, mixed, word_bounds, word_hashes
 from basketeer.session import checkpointed, scratch_path
 
 RARITY_BUCKETS = 1 << 18
-LONG_LIST = 64
+LONG_LIST = 256
+PORTION = 1 << 20
 KEY_BUCKETS = 1 << 22
 REMEMBERED = 1 << 19
 
@@ -49,10 +54,11 @@ def _bucket_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(RARITY_BUCKETS, dtype=np.int64)
         for batch in batches:
+            found = []
             for text in batch.column(0):
                 data = lower_bytes(text.as_py())
-                words = word_hashes(data, *word_bounds(data))
-                np.add.at(total, (words & np.uint64(RARITY_BUCKETS - 1)).astype(np.int64), 1)
+                found.append(word_hashes(data, *word_bounds(data)) & np.uint64(RARITY_BUCKETS - 1))
+            total += np.bincount(np.concatenate(found).astype(np.int64), minlength=RARITY_BUCKETS) if found else 0
         # groups of neighbouring buckets travel together
         parts = total.reshape(-1, 4096)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts))), pa.array(parts.tolist())], ["part", "counts"])
@@ -69,70 +75,109 @@ def _bucket_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     return out.ravel()
 
 
+@dataclass(frozen=True)
+class Sets:
+    """Word sets of many lines: line ``i`` of text ``row[i]`` holds ``codes[start[i]:start[i] + size[i]]``."""
+
+    row: np.ndarray
+    line: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+    codes: np.ndarray
+
+    def keys(self) -> np.ndarray:
+        """A 63-bit key of each set."""
+        spread = mixed(self.codes.astype(np.uint64) + np.uint64(MULTIPLIER))
+        return (mixed(self._reduced(np.add, spread) ^ self.size.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
+
+    def signatures(self) -> np.ndarray:
+        """A bit for each word's hash: sets differ in at least as many words as signatures in bits."""
+        bits = np.uint64(1) << (mixed(self.codes.astype(np.uint64)) & np.uint64(63))
+        return self._reduced(np.bitwise_or, bits).astype(np.int64)
+
+    def _reduced(self, how: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return how.reduceat(values, self.start) if len(self.start) else np.zeros(0, np.uint64)
+
+    def first(self, count: np.ndarray) -> np.ndarray:
+        """The first ``count[i]`` codes of each set, one after the other."""
+        before = np.cumsum(count) - count
+        return self.codes[np.arange(count.sum()) - np.repeat(before - self.start, count)]
+
+
 class LineSets:
-    """The lines of a text as sets of word codes, rarest first."""
+    """Cuts texts into lines and these into sets of word codes, rarest first."""
 
     def __init__(self, counts: np.ndarray):
         # a code's upper bits hold the logarithm of the count, the lower bits tell words apart
         self.rank = np.minimum(np.log2(counts + 1.0) * 6, 255).astype(np.uint64) << np.uint64(24)
 
-    def of(self, text: str | None, min_words: int) -> Iterator[tuple[int, np.ndarray]]:
-        """``(line number, ascending codes)`` of every line with enough distinct words."""
-        data = lower_bytes(text)
+    def of(self, texts: pa.Array, min_words: int) -> Iterator[Sets]:
+        """The lines with enough distinct words, in portions of about ``PORTION`` bytes of text."""
+        data, first, held = [], 0, 0
+        for i, text in enumerate(texts):
+            data.append(lower_bytes(text.as_py()))
+            held += len(data[-1])
+            if held >= PORTION or i == len(texts) - 1:
+                yield self._cut(data, first, min_words)
+                data, first, held = [], i + 1, 0
+
+    def _cut(self, texts: list[bytes], first: int, min_words: int) -> Sets:
+        data = b"\n".join(texts)
         starts, ends = word_bounds(data)
         hashes = word_hashes(data, starts, ends)
         codes = self.rank[(hashes & np.uint64(RARITY_BUCKETS - 1)).astype(np.int64)] | (hashes >> np.uint64(40))
-        feeds = np.flatnonzero(np.frombuffer(data, np.uint8) == 10)
-        line = np.searchsorted(feeds, starts)
-        order = np.lexsort((codes, line))
-        line, codes = line[order], codes[order]
-        first = np.ones(len(codes), dtype=bool)
-        first[1:] = (line[1:] != line[:-1]) | (codes[1:] != codes[:-1])
-        line, codes = line[first], codes[first].astype(np.uint32)
-        cuts = np.flatnonzero(np.diff(line)) + 1
-        for a, b in zip(np.r_[0, cuts], np.r_[cuts, len(line)]):
-            if b - a >= min_words:
-                yield int(line[a]), codes[a:b]
-
-
-def set_key(codes: np.ndarray) -> int:
-    """A 63-bit key of a set of codes."""
-    place = mixed(codes.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15))
-    return int(mixed(np.array([place.sum(dtype=np.uint64) ^ np.uint64(len(codes))]))[0] >> np.uint64(1))
-
-
-def prefix_length(size: int, thousandths: int) -> int:
+        line = np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), starts)
+        both = np.sort((line.astype(np.uint64) << np.uint64(32)) | codes)
+        both = both[np.r_[True, both[1:] != both[:-1]]] if len(both) else both
+        line, codes = (both >> np.uint64(32)).astype(np.int64), both.astype(np.uint32)
+        start = np.flatnonzero(np.r_[True, line[1:] != line[:-1]]) if len(line) else line
+        size = np.diff(np.r_[start, len(line)])
+        enough = size >= min_words
+        codes, line, size = codes[np.repeat(enough, size)], line[start[enough]], size[enough]
+        of_text = np.cumsum([0, *(t.count(b"\n") + 1 for t in texts)])
+        row = np.searchsorted(of_text, line, side="right") - 1
+        return Sets(first + row, line - of_text[row], np.cumsum(size) - size, size, codes)
+
+
+def prefix_length(size, thousandths: int):
     """How many of the rarest words to index, so that no match is missed."""
     return size - -(-size * thousandths // 1000) + 1
 
 
-def fits(size_a, at_a, size_b, at_b, thousandths: int):
+def fits(size_a, at_a, size_b, at_b, thousandths: int, least=np.minimum):
     """Whether two entries that share a word can match, by length and by the word's positions.
 
-    Works on numpy arrays and on Spark columns alike.
+    The words before the shared one, itself and those after it bound the overlap.
+    Works on numpy arrays and, with ``least=F.least``, on Spark columns.
     """
-    short_enough = (1000 * size_a >= thousandths * size_b) & (1000 * size_b >= thousandths * size_a)
-    needed = thousandths * (size_a + size_b)
-    return short_enough & ((1000 + thousandths) * (size_a - at_a) >= needed) \
-        & ((1000 + thousandths) * (size_b - at_b) >= needed)
+    overlap = least(at_a, at_b) + 1 + least(size_a - at_a, size_b - at_b) - 1
+    return (1000 * size_a >= thousandths * size_b) & (1000 * size_b >= thousandths * size_a) \
+        & ((1000 + thousandths) * overlap >= thousandths * (size_a + size_b))
 
 
 def _pairs(word: np.ndarray, key: np.ndarray, doc: np.ndarray, size: np.ndarray, at: np.ndarray,
-           thousandths: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs of keys to verify, and a mask of the entries in long lists.
+           signature: np.ndarray, thousandths: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of two keys, words shared and words needed, and a mask of the entries in long lists.
 
-    The arrays are sorted by word. Short lists are paired entirely, entries of long
+    The arrays are sorted by word. A match shares at least the needed number of words in
+    the prefixes, as the longer rest behind them holds no more than the other words. Short lists are paired entirely, entries of long
     lists only with the earliest of their list.
     """
     cuts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
     lengths = np.diff(np.r_[cuts, len(word)])
     long = np.repeat(lengths > LONG_LIST, lengths)
-    left, right = [], []
+    rows = [np.zeros((3, 0), dtype=np.int64)]
 
     def add(i: np.ndarray, j: np.ndarray) -> None:
         good = fits(size[i], at[i], size[j], at[j], thousandths) & (key[i] != key[j])
-        left.append(np.minimum(key[i[good]], key[j[good]]))
-        right.append(np.maximum(key[i[good]], key[j[good]]))
+        i, j = i[good], j[good]
+        # sets that match differ in few words, so their signatures differ in few bits
+        apart = np.bitwise_count((signature[i] ^ signature[j]).view(np.uint64)).astype(np.int64)
+        good = (1000 + thousandths) * apart <= (1000 - thousandths) * (size[i] + size[j])
+        i, j = i[good], j[good]
+        rest = np.maximum(size[i] - prefix_length(size[i], thousandths), size[j] - prefix_length(size[j], thousandths))
+        needed = -(-thousandths * (size[i] + size[j]) // (1000 + thousandths)) - rest
+        rows.append(np.stack([np.minimum(key[i], key[j]), np.maximum(key[i], key[j]), needed]))
 
     end = np.repeat(cuts + lengths, lengths)
     i = np.flatnonzero(~long)
@@ -145,7 +190,11 @@ def _pairs(word: np.ndarray, key: np.ndarray, doc: np.ndarray, size: np.ndarray,
         members = np.arange(start, start + n)
         for first in members[np.argsort(doc[members], kind="stable")[:4]]:
             add(members, np.full(n, first))
-    return np.concatenate(left or [key[:0]]), np.concatenate(right or [key[:0]]), long
+    a, b, needed = np.concatenate(rows, axis=1)
+    order = np.lexsort((b, a))
+    a, b, needed = a[order], b[order], needed[order]
+    new = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])]) if len(a) else order
+    return np.stack([a[new], b[new], np.diff(np.r_[new, len(a)]), needed[new]]), long
 
 
 def _sets_of(docs: DataFrame, text_col: str, counts, wanted: np.ndarray, min_words: int) -> DataFrame:
@@ -153,17 +202,15 @@ def _sets_of(docs: DataFrame, text_col: str, counts, wanted: np.ndarray, min_wor
     wanted = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, sent = LineSets(counts.value), set()
+        sets = LineSets(counts.value)
         for batch in batches:
-            found = {}
-            for text in batch.column(0):
-                for _, codes in sets.of(text.as_py(), min_words):
-                    key = set_key(codes)
-                    if wanted.value[key % len(wanted.value)] and key not in sent:
-                        found[key] = codes.tobytes()
-            sent = (sent if len(sent) < REMEMBERED else set()) | found.keys()
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())],
-                                             names=["key", "codes"])
+            for found in sets.of(batch.column(0), min_words):
+                keys = found.keys()
+                at = np.flatnonzero(wanted.value[keys % len(wanted.value)])
+                at = at[np.unique(keys[at], return_index=True)[1]]
+                codes = [found.codes[a:a + n].tobytes() for a, n in zip(found.start[at], found.size[at])]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[at]), pa.array(codes, pa.binary())],
+                                                 names=["key", "codes"])
 
     return docs.select(text_col).mapInArrow(cut, "key long, codes binary")
 
@@ -188,7 +235,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, places: DataFrame, thousandths:
             return 1000 * both >= thousandths * (len(x) + len(y) - both)
         return pd.Series([one(x, y) for x, y in zip(a, b)])
 
-    sides = sets.groupBy("key").agg(F.first("codes").alias("codes")).join(places, "key")
+    sides = sets.join(places, "key")
     return (pairs.join(sides.select(F.col("key").alias("a"), F.col("codes").alias("codes_a"), F.col("place").alias("place_a")), "a")
             .join(sides.select(F.col("key").alias("b"), F.col("codes").alias("codes_b"), F.col("place").alias("place_b")), "b")
             .where(similar("codes_a", "codes_b"))
@@ -206,47 +253,50 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     kind = source.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, sent = LineSets(counts.value), set()
+        sets, sent = LineSets(counts.value), np.zeros(REMEMBERED, dtype=np.int64)
         for batch in batches:
-            rows, lines, keys, sizes, words = [], [], [], [], []
-            for i, text in enumerate(batch.column("text")):
-                for line, codes in sets.of(text.as_py(), min_words):
-                    key = set_key(codes)
-                    rows.append(i), lines.append(line), keys.append(key), sizes.append(len(codes))
-                    # the words of a copy add nothing to the index
-                    words.append(None if key in sent else codes[:prefix_length(len(codes), thousandths)].astype(np.int64))
-                    sent.add(key)
-            if len(sent) > REMEMBERED:
-                sent.clear()
-            at = pa.array(rows, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(at), batch.column("text_key").take(at), pa.array(lines, pa.int32()),
-                 pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), pa.array(words, pa.list_(pa.int64()))],
-                names=["id", "text_key", "line", "key", "size", "words"])
+            for found in sets.of(batch.column("text"), min_words):
+                keys = found.keys()
+                # the words of a copy add nothing to the index
+                slot = keys % REMEMBERED
+                new = sent[slot] != keys
+                new[new] = np.isin(np.flatnonzero(new), np.unique(keys, return_index=True)[1])
+                sent[slot] = keys
+                indexed = np.where(new, prefix_length(found.size, thousandths), 0)
+                words = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(indexed)], pa.int32()),
+                                                 pa.array(found.first(indexed).view(np.int32)))
+                at = pa.array(found.row)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id").take(at), batch.column("text_key").take(at),
+                     pa.array(found.line.astype(np.int32)), pa.array(keys), pa.array(found.signatures()),
+                     pa.array(found.size.astype(np.int32)), words],
+                    names=["id", "text_key", "line", "key", "signature", "size", "words"])
 
     path = scratch_path(spark, "line-index")
-    source.mapInArrow(cut, f"id {kind}, text_key long, line int, key long, size int, words array<long>") \
+    source.mapInArrow(cut, f"id {kind}, text_key long, line int, key long, signature long, size int, words array<int>") \
         .write.parquet(path)
     lines = spark.read.parquet(path)
     place = F.struct("id", "text_key", "line")
     places = lines.groupBy("key").agg(F.min(place).alias("place"))
 
-    index = (lines.where("words is not null")
-             .select("key", F.xxhash64("id").alias("doc") if kind == "string" else F.col("id").cast("long").alias("doc"),
-                     "size", F.posexplode("words").alias("at", "word"))
+    doc = F.xxhash64("id") if kind == "string" else F.col("id").cast("long")
+    index = (lines.select("key", "signature", doc.alias("doc"), "size", F.posexplode("words").alias("at", "word"))
+             .select("word", "key", "signature", "doc", (F.col("size") * F.lit(1 << 32) + F.col("at")).alias("spot"))
              .repartition("word").sortWithinPartitions("word"))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done(held: list[pa.RecordBatch]) -> pa.RecordBatch:
             table = pa.Table.from_batches(held)
-            key, doc, size, at, word = (table.column(c).fill_null(-1).to_numpy() for c in ("key", "doc", "size", "at", "word"))
-            a, b, long = _pairs(word, key, doc, size.astype(np.int64), at.astype(np.int64), thousandths)
-            pairs = np.unique(np.stack([a, b]), axis=1) if len(a) else np.zeros((2, 0), np.int64)
-            none = np.full(len(pairs[0]), -1)
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.r_[x, y[long]].astype(np.int64)) for x, y in
-                 ((pairs[0], key), (pairs[1], np.full(len(key), -1)), (none, word), (none, size), (none, at))],
-                names=["a", "b", "word", "size", "at"])
+            word, key, signature, doc, spot = (c.fill_null(-1).to_numpy() for c in table.columns)
+            size, at = spot >> 32, spot & 0xFFFFFFFF
+            pairs, long = _pairs(word, key, doc, size, at, signature, thousandths)
+            # entries of long lists follow the pairs, with a word and no second key
+            pairs = [pa.array(x) for x in (*pairs, np.zeros(0, np.int64))]
+            entries = [pa.array(x[long]) for x in (key, size, at, word.astype(np.int64))]
+            none, blank = pa.nulls(int(long.sum()), pa.int64()), pa.nulls(len(pairs[0]), pa.int64())
+            columns = ((pairs[0], entries[0]), (pairs[1], none), (pairs[2], entries[1]), (pairs[3], entries[2]),
+                       (blank, entries[3]))
+            return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], names=["a", "b", "x", "y", "word"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -264,22 +314,25 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield done(held)
 
     path = scratch_path(spark, "line-pairs")
-    index.mapInArrow(candidates, "a long, b long, word long, size long, at long").write.parquet(path)
+    index.mapInArrow(candidates, "a long, b long, x long, y long, word long").write.parquet(path)
     found = spark.read.parquet(path)
-    pairs = found.where("b >= 0").select("a", "b").distinct()
-    long = found.where("b < 0").select(F.col("a").alias("key"), "word", "size", "at").distinct()
-    involved = found.select(F.col("a").alias("key")).union(found.where("b >= 0").select("b"))
+    pairs = checkpointed(found.where("word is null").groupBy("a", "b").agg(F.sum("x").alias("shared"), F.max("y").alias("needed"))
+                         .where("shared >= needed").select("a", "b"))
+    long = found.where("word is not null").select(F.col("a").alias("key"), "word", F.col("x").alias("size"), F.col("y").alias("at")) \
+        .distinct()
+    involved = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(long.select("key"))
     sets = checkpointed(_sets_of(docs, text_col, counts, _wanted_buckets(involved), min_words)
-                        .join(involved.distinct(), "key", "left_semi"))
+                        .join(involved.distinct(), "key", "left_semi").dropDuplicates(["key"]))
 
     matched = checkpointed(_verified(pairs, sets, places, thousandths))
     # in long lists, what did not match the earliest lines is compared with all others
     x, y = long.join(matched, "key", "left_anti").alias("x"), long.alias("y")
-    fit = fits(F.col("x.size"), F.col("x.at"), F.col("y.size"), F.col("y.at"), thousandths)
-    others = x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.key") != F.col("y.key")) & fit) \
-        .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct()
-    matched = matched.union(_verified(others, sets, places, thousandths)).distinct() \
-        .withColumn("matched", F.lit(True))
+    fit = fits(F.col("x.size"), F.col("x.at"), F.col("y.size"), F.col("y.at"), thousandths, F.least)
+    others = checkpointed(x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.key") != F.col("y.key")) & fit) \
+        .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
+    if not others.isEmpty():
+        matched = matched.union(_verified(others, sets, places, thousandths)).distinct()
+    matched = matched.withColumn("matched", F.lit(True))
 
     doomed = lines.select("id", "text_key", "line", "key").join(places, "key").join(matched, "key", "left") \
         .where(F.col("matched") | (place > F.col("place")))
