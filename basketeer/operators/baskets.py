@@ -24,14 +24,17 @@ def to_baskets(df: DataFrame, id_cols, item_col: str, basket_id: str = "basket_i
             .agg(F.array_sort(F.collect_set(item_col)).alias("items")))
 
 
-def text_baskets(df: DataFrame, line: str = "line", keep=()) -> DataFrame:
+def text_baskets(df: DataFrame, line: str = "line", keep=(),
+                 strip_marks: bool = True) -> DataFrame:
     """Each text line is a basket of its distinct tokens, sorted by code point.
 
-    One leading byte-order mark is removed first. Blank lines give no basket;
+    One leading byte-order mark is removed from each line first; turn
+    ``strip_marks`` off for lines read from files, where the scan has already
+    removed a file's mark and any other is part of a token. Blank lines give no basket;
     identical lines stay separate baskets. This is a narrow projection: no
     shuffle, whatever the size of the input.
     """
-    items = item_set(tokens(strip_bom(line)))
+    items = item_set(tokens(strip_bom(line) if strip_marks else line))
     return (df.select(*keep, items.alias("items"))
             .where(F.size("items") > 0))
 

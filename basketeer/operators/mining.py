@@ -226,20 +226,6 @@ def empty_itemsets(spark, item_type, by_fields=()) -> DataFrame:
     return spark.createDataFrame([], T.StructType(fields))
 
 
-# At a threshold of one basket every subset of every basket is frequent. That
-# is enumerated only for baskets up to this width; wider ones need max_size.
-MAX_WIDTH_AT_ONE = 20
-
-
-def _refuse_every_subset(baskets: DataFrame) -> None:
-    """Raise if a basket mined at threshold 1 is too wide to enumerate."""
-    wide = baskets.where((F.col("_min") == 1) & (F.size("items") > MAX_WIDTH_AT_ONE)).limit(1)
-    if wide.count():
-        raise ValueError(
-            f"a threshold of one basket would enumerate every subset of baskets over "
-            f"{MAX_WIDTH_AT_ONE} items; raise the threshold or set max_size")
-
-
 def prepare_baskets(baskets: DataFrame, by=(), items: str = "items") -> DataFrame:
     """Canonical baskets ``(*by, items, _bid)``, checkpointed because every level rereads them.
 
@@ -254,7 +240,7 @@ def prepare_baskets(baskets: DataFrame, by=(), items: str = "items") -> DataFram
 
 def frequent_itemsets(baskets: DataFrame, min_support=None, min_count=None,
                       max_size: int | None = None, method: str = "apriori",
-                      n_chunks: int = 4, items: str = "items",
+                      n_chunks: int | None = None, items: str = "items",
                       exclude_pairs: DataFrame | None = None) -> DataFrame:
     """Every itemset in at least ``min_count`` baskets: ``itemset, freq, support``.
 
@@ -263,8 +249,14 @@ def frequent_itemsets(baskets: DataFrame, min_support=None, min_count=None,
     threshold is inclusive. ``method`` is ``"apriori"`` (level-wise prefix
     growth, the default), ``"son"`` (two passes over hashed chunks, see
     :mod:`basketeer.operators.son`) or ``"fpgrowth"`` (Spark ML's parallel
-    FP-growth). All three return the same rows.
+    FP-growth). All three return the same rows. ``n_chunks`` is for ``"son"``;
+    left out, it is four, or fewer where that keeps each chunk's share of the
+    threshold at two baskets. At a threshold of one basket every subset of every
+    basket is frequent; ``max_size`` bounds that. ``exclude_pairs`` names pairs of
+    items that no itemset may hold, for ``"apriori"`` only.
     """
+    if exclude_pairs is not None and method != "apriori":
+        raise ValueError("exclude_pairs needs the method 'apriori'")
     if max_size is not None and max_size < 1:
         raise ValueError("max_size must be at least 1")
     prepared = prepare_baskets(baskets, items=items)
@@ -276,13 +268,12 @@ def frequent_itemsets(baskets: DataFrame, min_support=None, min_count=None,
     threshold = count_threshold(n, min_support=min_support, min_count=min_count)
     if threshold > n:
         return empty_itemsets(spark, item_type)
-    if threshold == 1 and max_size is None:
-        _refuse_every_subset(prepared.select(F.lit(1).alias("_min"), "items"))
     if method == "apriori":
         return mine_levels(prepared, _Keys((), threshold, n), max_size, exclude_pairs)
     if method == "son":
         from basketeer.operators.son import son_itemsets
-        return son_itemsets(prepared, threshold, n, n_chunks=n_chunks, max_size=max_size)
+        chunks = n_chunks if n_chunks is not None else max(1, min(4, threshold // 2))
+        return son_itemsets(prepared, threshold, n, n_chunks=chunks, max_size=max_size)
     if method == "fpgrowth":
         return _fpgrowth(prepared, threshold, n, max_size)
     raise ValueError(f"unknown method {method!r}")
@@ -323,12 +314,10 @@ def grouped_frequent_itemsets(baskets: DataFrame, by, min_support=None, min_coun
     if not by:
         raise ValueError("grouped mining needs at least one grouping column")
     prepared = prepare_baskets(baskets, by=by, items=items)
-    null_group = F.greatest(*[F.col(c).isNull() for c in by]) if len(by) > 1 \
-        else F.col(by[0]).isNull()
-    sizes = (prepared.withColumn("_bad", F.when(null_group, F.raise_error(
-        F.lit("a basket has a null group key"))).otherwise(F.lit(False)))
-        .groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.max("_bad").alias("_bad"))
-        .drop("_bad"))
+    # checked in the grouping key itself, so that no plan can leave it out
+    checked = [F.when(F.col(c).isNull(), F.raise_error(F.lit("a basket has a null group key")))
+               .otherwise(F.col(c)).alias(c) for c in by]
+    sizes = prepared.groupBy(*checked).agg(F.count(F.lit(1)).alias("_n"))
     if thresholds is not None:
         sizes = sizes.join(thresholds.select(*by, F.col("min_count").alias("_min")), by, "inner")
     elif min_count is not None:
@@ -341,8 +330,6 @@ def grouped_frequent_itemsets(baskets: DataFrame, by, min_support=None, min_coun
     else:
         raise ValueError("give min_support, min_count or thresholds")
     sizes = checkpointed(sizes.where(F.col("_min") <= F.col("_n")))
-    if max_size is None:
-        _refuse_every_subset(prepared.join(sizes.where(F.col("_min") == 1), by))
     n_groups = sizes.count()
     with_thresholds = semi_join(prepared, sizes, by, n_groups, how="inner")
     keys = _Keys(by)

@@ -2,7 +2,8 @@
 
 For each frequent Z with two or more items and each non-empty proper subset
 X, with Y = Z \\ X: ``support = freq(Z) / N``, ``confidence = freq(Z) / freq(X)``
-and ``lift = confidence / (freq(Y) / N)``. Y may hold several items. Subsets
+and ``lift = freq(Z) * N / (freq(X) * freq(Y))``, which is the same number for
+X -> Y and Y -> X, to the last digit. Y may hold several items. Subsets
 are enumerated as bit masks ``1 .. 2^k - 2`` with an explode, and the counts of
 X and Y come from two equi-joins back to the itemsets, so the work stays in
 Spark however many itemsets there are.
@@ -13,10 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# 2^k - 2 rules come from one k-itemset; beyond this width the output alone
-# would not fit any cluster, so such input is refused instead of attempted.
-MAX_RULE_ITEMSET = 30
-
 
 def split_masks(z: DataFrame, by=()) -> DataFrame:
     """Every (X, Y) split of each itemset of two or more items."""
@@ -35,16 +32,13 @@ def derive_rules(itemsets: DataFrame, min_confidence: float, by=()) -> DataFrame
     """
     by = [by] if isinstance(by, str) else list(by)
     z = itemsets.where(F.size("itemset") >= 2)
-    too_wide = F.size("itemset") > MAX_RULE_ITEMSET
-    z = z.withColumn("itemset", F.when(too_wide, F.raise_error(F.lit(
-        f"itemsets over {MAX_RULE_ITEMSET} items have too many rules to enumerate")))
-        .otherwise(F.col("itemset")))
     splits = split_masks(z, by)
     fx = itemsets.select(*by, F.col("itemset").alias("antecedent"), F.col("freq").alias("_fx"))
     confident = (splits.join(fx, [*by, "antecedent"])
                  .withColumn("confidence", F.col("freq") / F.col("_fx"))
                  .where(F.col("confidence") >= F.lit(float(min_confidence))))
-    fy = itemsets.select(*by, F.col("itemset").alias("consequent"), F.col("support").alias("_sy"))
+    fy = itemsets.select(*by, F.col("itemset").alias("consequent"), F.col("freq").cast("double").alias("_fy"))
+    n_baskets = F.round(F.col("freq") / F.col("support"))
     return (confident.join(fy, [*by, "consequent"])
             .select(*by, "antecedent", "consequent", "freq", "support", "confidence",
-                    (F.col("confidence") / F.col("_sy")).alias("lift")))
+                    (F.col("freq") * n_baskets / (F.col("_fx") * F.col("_fy"))).alias("lift")))

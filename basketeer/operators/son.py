@@ -71,9 +71,6 @@ def son_itemsets(prepared: DataFrame, min_count: int, n_baskets: int, n_chunks:
     sits in the same chunk in both passes.
     """
     if chunk_col is None:
-        # Each chunk's scaled threshold should stay at two baskets or more:
-        # at one, every subset of every basket of the chunk is a candidate.
-        n_chunks = max(1, min(n_chunks, min_count // 2))
         chunk_col = F.pmod(F.xxhash64("_bid"), F.lit(n_chunks)).cast("int")
     chunked = checkpointed(prepared.withColumn("chunk", chunk_col))
     thresholds = chunk_thresholds(chunked, min_count, n_baskets)

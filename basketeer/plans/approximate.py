@@ -95,11 +95,8 @@ def sampled_itemsets(spark: SparkSession, tables: str, min_support: float = 0.00
         return spark.createDataFrame([], "itemset array<bigint>, est_support double")
     lowered = min_support - tolerance / 2
     wanted = sample_size(tolerance / 2, lowered)
-    if wanted >= n:
-        exact = frequent_itemsets(baskets, min_support=min_support)
-        return exact.select("itemset", F.col("support").alias("est_support"))
     buckets = 1 << 30
-    cut = int(buckets * wanted / n)
+    cut = int(buckets * min(1.0, wanted / n))
     sample = baskets.where(F.pmod(F.xxhash64("receipt_id", F.lit(seed)), F.lit(buckets)) < cut)
     candidates = frequent_itemsets(sample, min_support=lowered).select("itemset")
     counts = count_candidates(baskets, candidates)

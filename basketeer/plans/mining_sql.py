@@ -59,7 +59,7 @@ RULES_CTES = """splits AS (
   WHERE len(z.itemset) >= 2
 ), scored AS (
   SELECT s.g, s.antecedent, s.consequent, s.freq, s.support, s.freq / x.freq AS confidence,
-         (s.freq / x.freq) / y.support AS lift
+         s.freq * round(s.freq / s.support) / (CAST(x.freq AS DOUBLE) * y.freq) AS lift
   FROM splits s
   JOIN fi x ON x.g = s.g AND x.itemset = s.antecedent
   JOIN fi y ON y.g = s.g AND y.itemset = s.consequent

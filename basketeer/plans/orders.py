@@ -47,15 +47,8 @@ def order_type_rules(spark: SparkSession, tables: str, min_support=0.055,
 
 
 def document_word_count(spark: SparkSession, tables: str) -> DataFrame:
-    """Occurrences of every token over the text of all documents.
-
-    The documents table arrives in few, large row groups; repartitioning the
-    text before tokenizing spreads the explode and the partial counts over
-    every core instead of one task per row group.
-    """
-    docs = read_table(spark, tables, "documents", ["text"])
-    parallel = spark.sparkContext.defaultParallelism
-    return word_count(docs.repartition(parallel), "text")
+    """Occurrences of every token over the text of all documents."""
+    return word_count(read_table(spark, tables, "documents", ["text"]), "text")
 
 
 # Reference SQL (DuckDB) over the tables registered as views under their names.

@@ -9,8 +9,13 @@ when one store or one product dominates the feed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketeer.plans.mining_sql import (count_thresholds, itemsets_sql,
                                         rules_sql, sold_items, support_thresholds)
@@ -278,14 +283,27 @@ def rules_without_bag(spark: SparkSession, tables: str, bag_sku: str = "HOU-0000
     return derive_rules(itemsets, RULE_CONFIDENCE)
 
 
+def subsets_in_order(items: list, min_size: int, chosen: tuple = ()) -> Iterator[list]:
+    """Subsets of ``min_size`` or more of the sorted items, in ascending order."""
+    for i, item in enumerate(items):
+        if len(chosen) + len(items) - i < min_size:
+            return
+        subset = (*chosen, item)
+        if len(subset) >= min_size:
+            yield list(subset)
+        yield from subsets_in_order(items[i + 1:], min_size, subset)
+
+
 def top_k_itemsets(spark: SparkSession, tables: str, k: int = 50, min_size: int = 2) -> DataFrame:
     """The ``k`` itemsets of ``min_size`` or more products bought together most often.
 
     No threshold is given, so one is searched for: mine at a threshold ``m``;
     if at least ``k`` itemsets of the wanted size reach it, the top ``k`` are
     among them, since every itemset left out has a lower count. Otherwise
-    ``m`` is halved and mining repeats, down to two baskets: itemsets bought
-    only once are every subset of every basket, so they are not enumerated.
+    ``m`` is halved and mining repeats, down to two baskets. If still fewer are
+    found, the remaining ranks go to itemsets bought once, in ascending order.
+    Those are the subsets of single baskets; of each basket, the first ``2 k``
+    in this order are enough, since fewer than ``k`` of them are taken already.
     """
     from basketeer.operators.mining import prepare_baskets
     baskets = prepare_baskets(load_sold_baskets(spark, tables))
@@ -297,6 +315,15 @@ def top_k_itemsets(spark: SparkSession, tables: str, k: int = 50, min_size: int
         if found.count() >= k or m == 2:
             break
         m = max(2, m // 2)
+    if found.count() < k and n:
+        @F.pandas_udf(T.ArrayType(baskets.schema["items"].dataType))
+        def first_subsets(items: pd.Series) -> pd.Series:
+            return pd.Series([list(islice(subsets_in_order(list(x), min_size), 2 * k)) for x in items])
+
+        once = (baskets.select(F.explode(first_subsets("items")).alias("itemset")).distinct()
+                .join(found, "itemset", "left_anti").orderBy("itemset").limit(k)
+                .select("itemset", F.lit(1).cast("bigint").alias("freq"), F.lit(1 / n).alias("support")))
+        found = found.select("itemset", "freq", "support").union(once)
     order = [F.col("freq").desc(), F.col("itemset").asc()]
     return rank_top(found, order, k).select("rank", "itemset", "freq", "support")
 

@@ -49,7 +49,7 @@ def department_pair_lift(spark: SparkSession, tables: str) -> DataFrame:
     b = singles.select(F.col("dept").alias("dept_b"), F.col("n").alias("n_b"))
     return (pairs.join(a, "dept_a").join(b, "dept_b")
             .select("dept_a", "dept_b", "n_both", "support",
-                    (F.col("n_both") * F.col("_N") / (F.col("n_a") * F.col("n_b")).cast("double"))
+                    (F.col("n_both") * F.col("_N") / (F.col("n_a").cast("double") * F.col("n_b")))
                     .alias("lift")))
 
 

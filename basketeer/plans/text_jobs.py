@@ -14,7 +14,10 @@ from basketeer.operators.mining import frequent_itemsets
 from basketeer.operators.rules import derive_rules
 from basketeer.operators.text import sort_by_key, word_count
 from basketeer.plans.mining_sql import itemsets_sql, rules_sql, support_thresholds
-from basketeer.sources.results import write_itemsets_text, write_parquet
+from basketeer.plans import wordcount
+from basketeer.session import scratch_path
+from basketeer.sources.results import (read_rules_text, write_itemsets_text, write_parquet,
+                                       write_rules_text)
 from basketeer.sources.text import read_lines, write_counts
 
 TEXT_SUPPORT = 0.005
@@ -29,7 +32,7 @@ def word_count_job(spark: SparkSession, input_path: str, output_path: str,
 
 
 def _file_baskets(spark: SparkSession, input_path: str):
-    return text_baskets(read_lines(spark, input_path))
+    return text_baskets(read_lines(spark, input_path), strip_marks=False)
 
 
 def text_basket_itemsets_job(spark: SparkSession, input_path: str, output_path: str,
@@ -51,6 +54,15 @@ def text_basket_rules_job(spark: SparkSession, input_path: str, output_path: str
     write_parquet(derive_rules(itemsets, min_confidence), output_path, mode)
 
 
+def rules_text_roundtrip(spark: SparkSession, tables: str, out: str | None = None,
+                         mode: str = "errorifexists"):
+    """Rules of the legacy basket lines, written as text lines and read back."""
+    path = out if out is not None else scratch_path(spark, "text_rules")
+    itemsets = frequent_itemsets(wordcount.text_baskets(spark, tables), min_support=TEXT_SUPPORT)
+    write_rules_text(derive_rules(itemsets, TEXT_CONFIDENCE), path, mode)
+    return read_rules_text(spark, path)
+
+
 def read_written_itemsets(spark: SparkSession, path: str):
     """Parse a written itemsets folder back into ``itemset, freq``."""
     lines = read_lines(spark, path)

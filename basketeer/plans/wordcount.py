@@ -65,8 +65,8 @@ def review_word_count_by_lang(spark: SparkSession, tables: str) -> DataFrame:
 
 def parse_count_lines(lines: DataFrame) -> DataFrame:
     """Split ``token<TAB>freq`` lines at the last tab back into counts."""
-    return lines.select(F.regexp_extract("line", r"^(.*)\t([0-9]+)$", 1).alias("token"),
-                        F.regexp_extract("line", r"^(.*)\t([0-9]+)$", 2).cast("bigint")
+    return lines.select(F.regexp_extract("line", r"(?s)^(.*)\t([0-9]+)$", 1).alias("token"),
+                        F.regexp_extract("line", r"(?s)^(.*)\t([0-9]+)$", 2).cast("bigint")
                         .alias("freq"))
 
 
@@ -76,7 +76,7 @@ def review_word_count_job(spark: SparkSession, tables: str, out: str | None = No
     path = out if out is not None else scratch_path(spark, "review_word_count")
     counts = count_words(_reviews(spark, tables, ["body"]), "body")
     write_counts(sort_by_key(counts, "token"), path, mode=mode)
-    return parse_count_lines(read_lines(spark, path))
+    return sort_by_key(parse_count_lines(read_lines(spark, path)), "token")
 
 
 def file_local_itemsets(spark: SparkSession, tables: str, min_support=0.005,

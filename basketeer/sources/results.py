@@ -46,12 +46,34 @@ def read_itemsets_text(spark: SparkSession, path: str, item_type: str = "string"
         parts.getItem(1).cast("bigint").alias("freq"))
 
 
+RULE_FIELDS = ("antecedent", "consequent", "freq", "support", "confidence", "lift")
+
+
+def write_rules_text(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """One line per rule: both item lists, each joined by a space, and the four numbers, tab-separated.
+
+    Numbers are written with all the digits that give back the same value.
+    """
+    fields = [joined_items(c) if c in ("antecedent", "consequent") else F.col(c).cast("string") for c in RULE_FIELDS]
+    write_lines(df, path, F.concat_ws("\t", *fields), mode)
+
+
+def read_rules_text(spark: SparkSession, path: str, item_type: str = "string") -> DataFrame:
+    """Parse lines written by :func:`write_rules_text` back into rules."""
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(path)
+    parts = F.split("value", "\t")
+    items = [F.transform(F.split(parts[i], " "), lambda x: x.cast(item_type)).alias(c)
+             for i, c in enumerate(RULE_FIELDS[:2])]
+    numbers = [parts[i].cast("bigint" if i == 2 else "double").alias(RULE_FIELDS[i]) for i in range(2, 6)]
+    return lines.select(*items, *numbers)
+
+
 def write_results(df: DataFrame, path: str, format: str = "parquet",
                   mode: str = "errorifexists") -> None:
-    """Write itemsets or rules as Parquet, or itemsets as text lines."""
+    """Write itemsets or rules as Parquet or as text lines."""
     if format == "parquet":
         write_parquet(df, path, mode)
     elif format == "text":
-        write_itemsets_text(df, path, mode=mode)
+        (write_rules_text if "antecedent" in df.columns else write_itemsets_text)(df, path, mode=mode)
     else:
         raise ValueError(f"format must be 'parquet' or 'text', got {format!r}")

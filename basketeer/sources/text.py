@@ -18,6 +18,7 @@ WRITE_MODES = ("errorifexists", "error", "overwrite")
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of every visible file under ``path``: column ``line``."""
     return (spark.read.option("recursiveFileLookup", "true")
+            .option("pathGlobFilter", "[^_.]*")
             .text(path)
             .withColumnRenamed("value", "line"))
 
@@ -30,9 +31,16 @@ def _check_mode(mode: str) -> str:
 
 def write_lines(df: DataFrame, path: str, line: str | Column = "line",
                 mode: str = "errorifexists") -> None:
-    """Write one string column as UTF-8 text lines; no header, no quoting."""
+    """Write one string column as UTF-8 text lines; no header, no quoting.
+
+    Readers drop a byte-order mark at the start of a file, so a first line that
+    begins with one gets another in front.
+    """
     col = F.col(line) if isinstance(line, str) else line
-    df.select(col.alias("value")).write.mode(_check_mode(mode)).text(path)
+    # the lower 33 bits of this id count the rows of a partition, and so of a file
+    first_in_file = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    marked = F.when(first_in_file & col.startswith("\ufeff"), F.concat(F.lit("\ufeff"), col)).otherwise(col)
+    df.select(marked.alias("value")).write.mode(_check_mode(mode)).text(path)
 
 
 def _required(col: Column, name: str) -> Column:

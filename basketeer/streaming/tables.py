@@ -14,6 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# a file source skips files much older than the newest unless told otherwise
+ANY_AGE = "36500d"
+
 
 def batch_path(table: str, batch_id: int) -> str:
     return os.path.join(table, f"batch_id={int(batch_id)}")

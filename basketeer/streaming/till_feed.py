@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from basketeer.streaming.tables import read_latest, read_summed, write_batch
+from basketeer.streaming.tables import ANY_AGE, read_latest, read_summed, write_batch
 
 LINE_SCHEMA = ("receipt_id bigint, line_no int, product_id bigint, qty int, "
                "unit_price decimal(10,2), line_status string, scanned_at timestamp, "
@@ -32,7 +32,8 @@ ARRIVAL_SLACK = "10 minutes"
 
 def read_feed(spark: SparkSession, landing: str,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(LINE_SCHEMA).option("recursiveFileLookup", "true") \
+        .option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(landing)

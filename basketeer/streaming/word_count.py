@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketeer.operators.text import tokenize
-from basketeer.streaming.tables import read_latest, write_batch
+from basketeer.streaming.tables import ANY_AGE, read_latest, write_batch
 
 COUNTS_SCHEMA = "token string, freq bigint"
 
@@ -23,7 +23,8 @@ def start_word_count(spark: SparkSession, landing: str, table: str, checkpoint:
                      max_files_per_trigger: int | None = None,
                      available_now: bool = False) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once the folder is drained."""
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true") \
+        .option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     lines = reader.load(landing).withColumnRenamed("value", "line")

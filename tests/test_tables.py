@@ -53,6 +53,7 @@ CASES = [
     (temporal.rule_holdout_confidence, temporal.HOLDOUT_SQL),
     (sequences.sequential_product_pairs, sequences.SEQUENTIAL_PAIRS_SQL),
     (taxonomy.generalized_rules, taxonomy.GENERALIZED_RULES_SQL),
+    (text_jobs.rules_text_roundtrip, text_jobs.TEXT_RULES_SQL),
     (orders.order_brand_itemsets, orders.ORDER_BRAND_ITEMSETS_SQL),
     (orders.order_brand_rules, orders.ORDER_BRAND_RULES_SQL),
     (orders.order_type_rules, orders.ORDER_TYPE_RULES_SQL),
