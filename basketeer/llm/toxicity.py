@@ -55,12 +55,11 @@ class NgramClassifier:
         if len(set(y)) < 2:
             share = (y.sum() + 1) / (len(y) + 2)
             return NgramClassifier(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
-        present = [np.unique(ngram_buckets(t)) for t in texts]
-        length = np.array([len(p) for p in present])
-        columns = np.concatenate(present)
-        rows = np.repeat(np.arange(len(texts)), length)
-        toxic = np.bincount(columns, y[rows], minlength=BUCKETS)
-        total = np.bincount(columns, minlength=BUCKETS)
+        total, toxic = np.zeros(BUCKETS), np.zeros(BUCKETS)
+        for text, label in zip(texts, y):
+            found = np.unique(ngram_buckets(text))
+            total[found] += 1
+            toxic[found] += label
         clean = total - toxic
         ratio = np.log((toxic + smoothing) / (y.sum() + 2 * smoothing)) \
             - np.log((clean + smoothing) / ((1 - y).sum() + 2 * smoothing))
@@ -70,10 +69,14 @@ class NgramClassifier:
         strength[total < 3] = 0
         chosen = np.sort(np.argsort(-strength, kind="stable")[:features])
         chosen = chosen[strength[chosen] > 0]
-        at = np.searchsorted(chosen, columns)
-        at[at == len(chosen)] = 0
-        kept = chosen[at] == columns if len(chosen) else np.zeros(len(columns), bool)
-        rows, at = rows[kept], at[kept]
+        place = np.full(BUCKETS, -1)
+        place[chosen] = np.arange(len(chosen))
+        # a second pass keeps the chosen n-grams only, so that long texts need little memory
+        kept = []
+        for text in texts:
+            found = place[ngram_buckets(text)]
+            kept.append(np.unique(found[found >= 0]))
+        rows, at = np.repeat(np.arange(len(texts)), [len(k) for k in kept]), np.concatenate(kept)
         weights, intercept = fit_sparse(rows, at, ratio[chosen][at], y, len(chosen), ridge)
         return NgramClassifier(chosen, weights * ratio[chosen], intercept)
 
