@@ -9,22 +9,33 @@ def sigmoid(z):
     return 1.0 / (1.0 + np.exp(-np.clip(z, -35, 35)))
 
 
-def fit_dense(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3,
-              steps: int = 50) -> np.ndarray:
-    """Weights, intercept last, by Newton's method; fitted on at most a few columns."""
-    x = np.column_stack([features, np.ones(len(features))])
+def fit_dense(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-4,
+              steps: int = 100) -> np.ndarray:
+    """Weights, intercept last, by Newton's method; for at most a few columns.
+
+    The penalty acts on standardised columns. Steps that do not lower the loss
+    are halved, so the fit also converges for classes that lie far apart.
+    """
+    mean, spread = features.mean(axis=0), features.std(axis=0) + 1e-9
+    x = np.column_stack([(features - mean) / spread, np.ones(len(features))])
+    penalty = np.r_[np.full(features.shape[1], ridge * len(x)), 1e-9]
+
+    def loss(w):
+        z = x @ w
+        return np.logaddexp(0, z).sum() - labels @ z + 0.5 * penalty @ (w * w)
+
     w = np.zeros(x.shape[1])
-    penalty = np.full(x.shape[1], ridge * max(1, len(x)))
-    penalty[-1] = 1e-6
     for _ in range(steps):
         p = sigmoid(x @ w)
         gradient = x.T @ (p - labels) + penalty * w
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty)
-        step = np.linalg.solve(hessian, gradient)
-        w -= np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-8:
+        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty + 1e-9), gradient)
+        while np.abs(step).max() > 1e-9 and loss(w - step) > loss(w):
+            step /= 2
+        w = w - step
+        if np.abs(step).max() < 1e-7:
             break
-    return w
+    weights = w[:-1] / spread
+    return np.r_[weights, w[-1] - weights @ mean]
 
 
 def fit_sparse(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, labels: np.ndarray,

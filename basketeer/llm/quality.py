@@ -73,7 +73,7 @@ class CompressionClassifier:
         model = CompressionClassifier(good, bad, float((y.sum() + 1) / (len(y) + 2)), (), level)
         if len(set(y[1::2])) < 2:
             return model
-        curve = fit_dense(_terms(model.differences(texts[1::2])), y[1::2], ridge=1e-6)
+        curve = fit_dense(_terms(model.differences(texts[1::2])), y[1::2])
         return replace(model, curve=tuple(map(float, curve)))
 
     def differences(self, texts) -> np.ndarray:
