@@ -43,7 +43,7 @@ from basketeer.llm.hashing import MULTIPLIER, lower_bytes, mixed, word_bounds, w
 from basketeer.session import checkpointed, scratch_path
 
 RARITY_BUCKETS = 1 << 18
-LONG_LIST = 256
+LONG_LIST = 32
 PORTION = 1 << 20
 KEY_BUCKETS = 1 << 22
 REMEMBERED = 1 << 19
@@ -290,12 +290,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             word, key, signature, doc, spot = (c.fill_null(-1).to_numpy() for c in table.columns)
             size, at = spot >> 32, spot & 0xFFFFFFFF
             pairs, long = _pairs(word, key, doc, size, at, signature, thousandths)
-            # entries of long lists follow the pairs, with a word and no second key
-            pairs = [pa.array(x) for x in (*pairs, np.zeros(0, np.int64))]
-            entries = [pa.array(x[long]) for x in (key, size, at, word.astype(np.int64))]
-            none, blank = pa.nulls(int(long.sum()), pa.int64()), pa.nulls(len(pairs[0]), pa.int64())
-            columns = ((pairs[0], entries[0]), (pairs[1], none), (pairs[2], entries[1]), (pairs[3], entries[2]),
-                       (blank, entries[3]))
+            # entries of long lists follow the pairs, and are told apart by their word
+            pairs = [pa.array(x) for x in pairs]
+            entries = [pa.array(x[long]) for x in (key, signature, size, at, word.astype(np.int64))]
+            columns = zip((*pairs[:4], pa.nulls(len(pairs[0]), pa.int64())), entries)
             return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], names=["a", "b", "x", "y", "word"])
 
         held: list[pa.RecordBatch] = []
@@ -318,20 +316,26 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = spark.read.parquet(path)
     pairs = checkpointed(found.where("word is null").groupBy("a", "b").agg(F.sum("x").alias("shared"), F.max("y").alias("needed"))
                          .where("shared >= needed").select("a", "b"))
-    long = found.where("word is not null").select(F.col("a").alias("key"), "word", F.col("x").alias("size"), F.col("y").alias("at")) \
-        .distinct()
-    involved = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).union(long.select("key"))
-    sets = checkpointed(_sets_of(docs, text_col, counts, _wanted_buckets(involved), min_words)
-                        .join(involved.distinct(), "key", "left_semi").dropDuplicates(["key"]))
+    long = found.where("word is not null").select(F.col("a").alias("key"), F.col("b").alias("signature"), "word",
+                                                      F.col("x").alias("size"), F.col("y").alias("at"))
 
-    matched = checkpointed(_verified(pairs, sets, places, thousandths))
+    def matches(pairs: DataFrame) -> DataFrame:
+        """Verify pairs on the word sets of their own lines, which are cut from the texts again."""
+        involved = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
+        sets = checkpointed(_sets_of(docs, text_col, counts, _wanted_buckets(involved), min_words)
+                            .join(involved, "key", "left_semi").dropDuplicates(["key"]))
+        return checkpointed(_verified(pairs, sets, places, thousandths))
+
+    matched = matches(pairs)
     # in long lists, what did not match the earliest lines is compared with all others
     x, y = long.join(matched, "key", "left_anti").alias("x"), long.alias("y")
     fit = fits(F.col("x.size"), F.col("x.at"), F.col("y.size"), F.col("y.at"), thousandths, F.least)
+    apart = F.bit_count(F.col("x.signature").bitwiseXOR(F.col("y.signature")))
+    fit = fit & ((1000 + thousandths) * apart <= (1000 - thousandths) * (F.col("x.size") + F.col("y.size")))
     others = checkpointed(x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.key") != F.col("y.key")) & fit) \
         .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
     if not others.isEmpty():
-        matched = matched.union(_verified(others, sets, places, thousandths)).distinct()
+        matched = matched.union(matches(others)).distinct()
     matched = matched.withColumn("matched", F.lit(True))
 
     doomed = lines.select("id", "text_key", "line", "key").join(places, "key").join(matched, "key", "left") \
