@@ -8,8 +8,8 @@ filtering (PPJoin):
   in their short prefixes of rarest words, so only these words are indexed.
 - A pair that shares such a word is dropped if the lengths of the lines, or the
   positions of the word in them, leave too little room for the overlap needed.
-- A pair whose 64-bit signatures differ in more bits than two matching sets can
-  differ in words is dropped.
+- A pair whose signatures differ in more bits than two matching sets can differ in
+  words is dropped. Each word flips one of 128 bits, so a signature never fills up.
 - A pair must share enough words in the prefixes for the rest to make up a match.
 - The remaining pairs are verified on their full word sets.
 
@@ -43,7 +43,8 @@ from basketeer.llm.hashing import MULTIPLIER, lower_bytes, mixed, word_bounds, w
 from basketeer.session import checkpointed, scratch_path
 
 RARITY_BUCKETS = 1 << 18
-LONG_LIST = 32
+LONG_LIST = 1024
+HELD_ROWS = 1 << 17
 PORTION = 1 << 20
 KEY_BUCKETS = 1 << 22
 REMEMBERED = 1 << 19
@@ -90,10 +91,12 @@ class Sets:
         spread = mixed(self.codes.astype(np.uint64) + np.uint64(MULTIPLIER))
         return (mixed(self._reduced(np.add, spread) ^ self.size.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
 
-    def signatures(self) -> np.ndarray:
-        """A bit for each word's hash: sets differ in at least as many words as signatures in bits."""
-        bits = np.uint64(1) << (mixed(self.codes.astype(np.uint64)) & np.uint64(63))
-        return self._reduced(np.bitwise_or, bits).astype(np.int64)
+    def signatures(self) -> tuple[np.ndarray, np.ndarray]:
+        """Two halves of 64 bits, in which each word flips one: sets differ in at least as many words as in bits."""
+        spread = mixed(self.codes.astype(np.uint64))
+        bits, second = np.uint64(1) << (spread & np.uint64(63)), (spread & np.uint64(64)) > 0
+        return tuple(self._reduced(np.bitwise_xor, np.where(half, bits, np.uint64(0))).view(np.int64)
+                     for half in (~second, second))
 
     def _reduced(self, how: np.ufunc, values: np.ndarray) -> np.ndarray:
         return how.reduceat(values, self.start) if len(self.start) else np.zeros(0, np.uint64)
@@ -156,33 +159,36 @@ def fits(size_a, at_a, size_b, at_b, thousandths: int, least=np.minimum):
 
 
 def _pairs(word: np.ndarray, key: np.ndarray, doc: np.ndarray, size: np.ndarray, at: np.ndarray,
-           signature: np.ndarray, thousandths: int) -> tuple[np.ndarray, np.ndarray]:
+           signatures: tuple[np.ndarray, np.ndarray], thousandths: int) -> tuple[np.ndarray, np.ndarray]:
     """Rows of two keys, words shared and words needed, and a mask of the entries in long lists.
 
-    The arrays are sorted by word. A match shares at least the needed number of words in
-    the prefixes, as the longer rest behind them holds no more than the other words. Short lists are paired entirely, entries of long
-    lists only with the earliest of their list.
+    The arrays are sorted by word and size. A match shares at least the needed number of
+    words in the prefixes, as the longer rest behind them holds no more than the other
+    words. Short lists are paired entirely, entries of long lists only with the earliest
+    of their list.
     """
     cuts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
     lengths = np.diff(np.r_[cuts, len(word)])
     long = np.repeat(lengths > LONG_LIST, lengths)
     rows = [np.zeros((3, 0), dtype=np.int64)]
+    prefix_rest = size - prefix_length(size, thousandths)
 
     def add(i: np.ndarray, j: np.ndarray) -> None:
-        good = fits(size[i], at[i], size[j], at[j], thousandths) & (key[i] != key[j])
-        i, j = i[good], j[good]
         # sets that match differ in few words, so their signatures differ in few bits
-        apart = np.bitwise_count((signature[i] ^ signature[j]).view(np.uint64)).astype(np.int64)
+        apart = sum(np.bitwise_count((half[i] ^ half[j]).view(np.uint64)).astype(np.int64) for half in signatures)
         good = (1000 + thousandths) * apart <= (1000 - thousandths) * (size[i] + size[j])
         i, j = i[good], j[good]
-        rest = np.maximum(size[i] - prefix_length(size[i], thousandths), size[j] - prefix_length(size[j], thousandths))
-        needed = -(-thousandths * (size[i] + size[j]) // (1000 + thousandths)) - rest
+        good = fits(size[i], at[i], size[j], at[j], thousandths) & (key[i] != key[j])
+        i, j = i[good], j[good]
+        needed = -(-thousandths * (size[i] + size[j]) // (1000 + thousandths)) - np.maximum(prefix_rest[i], prefix_rest[j])
         rows.append(np.stack([np.minimum(key[i], key[j]), np.maximum(key[i], key[j]), needed]))
 
     end = np.repeat(cuts + lengths, lengths)
     i = np.flatnonzero(~long)
     for distance in range(1, LONG_LIST):
         i = i[i + distance < end[i]]
+        # sizes ascend: an entry that is too short for this one is too short for all that follow
+        i = i[1000 * size[i] >= thousandths * size[i + distance]]
         if not len(i):
             break
         add(i, i + distance)
@@ -268,31 +274,32 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 at = pa.array(found.row)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("id").take(at), batch.column("text_key").take(at),
-                     pa.array(found.line.astype(np.int32)), pa.array(keys), pa.array(found.signatures()),
+                     pa.array(found.line.astype(np.int32)), pa.array(keys),
+                     *(pa.array(np.where(new, half, 0)) for half in found.signatures()),
                      pa.array(found.size.astype(np.int32)), words],
-                    names=["id", "text_key", "line", "key", "signature", "size", "words"])
+                    names=["id", "text_key", "line", "key", "half", "other", "size", "words"])
 
     path = scratch_path(spark, "line-index")
-    source.mapInArrow(cut, f"id {kind}, text_key long, line int, key long, signature long, size int, words array<int>") \
+    source.mapInArrow(cut, f"id {kind}, text_key long, line int, key long, half long, other long, size int, words array<int>") \
         .write.parquet(path)
     lines = spark.read.parquet(path)
     place = F.struct("id", "text_key", "line")
     places = lines.groupBy("key").agg(F.min(place).alias("place"))
 
     doc = F.xxhash64("id") if kind == "string" else F.col("id").cast("long")
-    index = (lines.select("key", "signature", doc.alias("doc"), "size", F.posexplode("words").alias("at", "word"))
-             .select("word", "key", "signature", "doc", (F.col("size") * F.lit(1 << 32) + F.col("at")).alias("spot"))
-             .repartition("word").sortWithinPartitions("word"))
+    index = (lines.select("key", "half", "other", doc.alias("doc"), "size", F.posexplode("words").alias("at", "word"))
+             .select("word", "key", "half", "other", "doc", (F.col("size") * F.lit(1 << 32) + F.col("at")).alias("spot"))
+             .repartition("word").sortWithinPartitions("word", "spot"))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done(held: list[pa.RecordBatch]) -> pa.RecordBatch:
             table = pa.Table.from_batches(held)
-            word, key, signature, doc, spot = (c.fill_null(-1).to_numpy() for c in table.columns)
+            word, key, half, other, doc, spot = (c.fill_null(-1).to_numpy() for c in table.columns)
             size, at = spot >> 32, spot & 0xFFFFFFFF
-            pairs, long = _pairs(word, key, doc, size, at, signature, thousandths)
+            pairs, long = _pairs(word, key, doc, size, at, (half, other), thousandths)
             # entries of long lists follow the pairs, and are told apart by their word
             pairs = [pa.array(x) for x in pairs]
-            entries = [pa.array(x[long]) for x in (key, signature, size, at, word.astype(np.int64))]
+            entries = [pa.array(x[long]) for x in (key, half, other, spot, word.astype(np.int64))]
             columns = zip((*pairs[:4], pa.nulls(len(pairs[0]), pa.int64())), entries)
             return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], names=["a", "b", "x", "y", "word"])
 
@@ -300,14 +307,14 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             if not len(batch):
                 continue
-            words = batch.column("word").to_numpy()
-            last = int(np.searchsorted(words, words[-1]))
-            if held and (last or held[-1].column("word")[-1].as_py() != words[0]):
-                yield done([*held, batch.slice(0, last)])
-                held = []
-            elif last:
-                yield done([batch.slice(0, last)])
-            held.append(batch.slice(last))
+            if sum(map(len, held)) >= HELD_ROWS:
+                words = batch.column("word").to_numpy()
+                last = int(np.searchsorted(words, words[-1]))
+                # the lists that end here are complete
+                if last or held[-1].column("word")[-1].as_py() != words[0]:
+                    yield done([*held, batch.slice(0, last)])
+                    held, batch = [], batch.slice(last)
+            held.append(batch)
         if held:
             yield done(held)
 
@@ -316,8 +323,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = spark.read.parquet(path)
     pairs = checkpointed(found.where("word is null").groupBy("a", "b").agg(F.sum("x").alias("shared"), F.max("y").alias("needed"))
                          .where("shared >= needed").select("a", "b"))
-    long = found.where("word is not null").select(F.col("a").alias("key"), F.col("b").alias("signature"), "word",
-                                                      F.col("x").alias("size"), F.col("y").alias("at"))
+    long = found.where("word is not null").select(
+        F.col("a").alias("key"), F.col("b").alias("half"), F.col("x").alias("other"), "word",
+        F.shiftright("y", 32).alias("size"), F.col("y").bitwiseAND(F.lit(0xFFFFFFFF)).alias("at"))
 
     def matches(pairs: DataFrame) -> DataFrame:
         """Verify pairs on the word sets of their own lines, which are cut from the texts again."""
@@ -330,7 +338,8 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # in long lists, what did not match the earliest lines is compared with all others
     x, y = long.join(matched, "key", "left_anti").alias("x"), long.alias("y")
     fit = fits(F.col("x.size"), F.col("x.at"), F.col("y.size"), F.col("y.at"), thousandths, F.least)
-    apart = F.bit_count(F.col("x.signature").bitwiseXOR(F.col("y.signature")))
+    apart = F.bit_count(F.col("x.half").bitwiseXOR(F.col("y.half"))) \
+        + F.bit_count(F.col("x.other").bitwiseXOR(F.col("y.other")))
     fit = fit & ((1000 + thousandths) * apart <= (1000 - thousandths) * (F.col("x.size") + F.col("y.size")))
     others = checkpointed(x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.key") != F.col("y.key")) & fit) \
         .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
