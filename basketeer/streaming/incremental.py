@@ -4,8 +4,9 @@ Each micro-batch (one landed file per day by default) adds its sold
 ``(receipt_id, product_id)`` pairs to a basket-items table under its batch id,
 so replaying a day rewrites the same folder and counts nothing twice; a
 receipt whose lines span several days simply has items in several batches.
-After every batch the itemsets table is replaced by mining the union of all
-batches, which by construction equals mining the whole feed at once. The
+After every batch the union of all batches is mined, which by construction equals
+mining the whole feed at once. The result gets a folder of its own, and readers
+move on to it once it is complete, so a stopped refresh leaves the last one. The
 stream checkpoint records the files consumed, so a restart resumes at the
 first unprocessed day.
 """
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketeer.functions.thresholds import count_threshold
 from basketeer.operators.mining import frequent_itemsets
-from basketeer.streaming.tables import write_batch
+from basketeer.streaming.tables import newest_complete_batch, write_batch
 from basketeer.streaming.till_feed import read_feed
 
 ITEMS_SCHEMA = "receipt_id bigint, product_id bigint, batch_id bigint"
@@ -48,8 +49,7 @@ def start_incremental_itemsets(spark: SparkSession, landing: str, items_table: s
         baskets = current_baskets(spark, items_table)
         n = baskets.count()
         threshold = max(MIN_COUNT_FLOOR, count_threshold(n, min_support=min_support)) if n else 1
-        itemsets = frequent_itemsets(baskets, min_count=threshold)
-        itemsets.write.mode("overwrite").parquet(itemsets_table)
+        write_batch(frequent_itemsets(baskets, min_count=threshold), itemsets_table, batch_id)
 
     writer = (pairs.writeStream.outputMode("append").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
@@ -60,4 +60,4 @@ def start_incremental_itemsets(spark: SparkSession, landing: str, items_table: s
 
 def read_itemsets(spark: SparkSession, itemsets_table: str) -> DataFrame:
     return spark.read.schema("itemset array<bigint>, freq bigint, support double") \
-        .parquet(itemsets_table)
+        .parquet(newest_complete_batch(spark, itemsets_table))

@@ -12,13 +12,16 @@ passed its last scan by the lateness limit, since no on-time line can follow.
 
 from __future__ import annotations
 
+import os
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from basketeer.streaming.tables import ANY_AGE, read_latest, read_summed, write_batch
+from basketeer.streaming.tables import (ANY_AGE, batch_path, read_latest, read_summed,
+                                       table_exists, write_batch)
 
 LINE_SCHEMA = ("receipt_id bigint, line_no int, product_id bigint, qty int, "
                "unit_price decimal(10,2), line_status string, scanned_at timestamp, "
@@ -189,66 +192,51 @@ def read_assembled_baskets(spark: SparkSession, baskets_table: str, late_table:
 
 # --- co-purchase pair counts over assembled baskets -------------------------------
 
-_PAIR_OUT = "product_a bigint, product_b bigint"
-_PAIR_STATE = "items array<bigint>, last_scan timestamp"
+BASKET_ITEMS_SCHEMA = "receipt_id bigint, product_id bigint"
 PAIR_COUNTS_SCHEMA = "product_a bigint, product_b bigint, n_baskets bigint"
 
 
-def _pair_counter(lateness_ms: int):
-    """Per-receipt state function emitting each pair once both products are in the basket."""
-    lateness = pd.Timedelta(milliseconds=lateness_ms)
-
-    def pair_deltas(key, pdfs, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        items, last = state.get if state.exists else ([], None)
-        known = set(int(x) for x in items)
-        fresh = set()
-        for pdf in pdfs:
-            on_time = pdf[pdf["received_at"] <= pdf["scanned_at"] + lateness]
-            sold = on_time[(on_time["line_status"] == "sold") & on_time["product_id"].notna()]
-            fresh.update(int(x) for x in sold["product_id"])
-            if len(on_time):
-                newest = on_time["scanned_at"].max()
-                last = newest if last is None or newest > last else last
-        fresh -= known
-        pairs = [(min(a, b), max(a, b)) for a in fresh for b in known]
-        ordered = sorted(fresh)
-        pairs += [(a, b) for i, a in enumerate(ordered) for b in ordered[i + 1:]]
-        if last is not None:
-            deadline = int(pd.Timestamp(last).timestamp() * 1000) + lateness_ms
-            if deadline <= state.getCurrentWatermarkMs():
-                state.remove()
-            else:
-                state.update((sorted(known | fresh), last))
-                state.setTimeoutTimestamp(deadline)
-        if pairs:
-            yield pd.DataFrame(pairs, columns=["product_a", "product_b"])
-
-    return pair_deltas
+def _new_pairs(fresh: DataFrame, known: DataFrame) -> DataFrame:
+    """Pairs that the fresh items complete, among themselves and with those known of their receipts."""
+    added = fresh.select("receipt_id", F.col("product_id").alias("added"))
+    among = added.join(fresh, "receipt_id").where(F.col("added") < F.col("product_id"))
+    with_known = added.join(known, "receipt_id")
+    return among.unionByName(with_known).select(F.least("added", "product_id").alias("product_a"),
+                                                F.greatest("added", "product_id").alias("product_b"))
 
 
 def start_pair_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
                       available_now: bool = False,
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Running co-purchase counts: each batch adds the pairs its lines completed."""
-    feed = read_feed(spark, landing, max_files_per_trigger) \
-        .withWatermark("received_at", ARRIVAL_SLACK)
-    grouped = feed.where(F.col("receipt_id").isNotNull()).groupBy("receipt_id")
-    deltas = grouped.applyInPandasWithState(_pair_counter(LATENESS_MS), _PAIR_OUT, _PAIR_STATE, "append",
-                                            GroupStateTimeout.EventTimeTimeout)
+    """Running co-purchase counts: each batch adds the pairs its lines completed.
+
+    ``<table>/items`` keeps the items of every basket by the batch that brought
+    them first, so nothing expires: neither the order of arrival nor a pause within
+    a receipt changes the counts. A replayed batch compares itself with the batches
+    before it only, and replaces its own rows.
+    """
+    lines = read_feed(spark, landing, max_files_per_trigger) \
+        .where(F.col("receipt_id").isNotNull() & _on_time() & _sold()).select("receipt_id", "product_id")
+    items, pairs = os.path.join(table, "items"), os.path.join(table, "pairs")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.groupBy("product_a", "product_b")
-                    .agg(F.count(F.lit(1)).alias("n_baskets")), table, batch_id)
+        session, received = batch.sparkSession, batch.distinct()
+        if table_exists(session, items):
+            earlier = session.read.schema(BASKET_ITEMS_SCHEMA + ", batch_id bigint").parquet(items) \
+                .where(F.col("batch_id") < batch_id).drop("batch_id")
+        else:
+            earlier = session.createDataFrame([], BASKET_ITEMS_SCHEMA)
+        write_batch(received.join(earlier, ["receipt_id", "product_id"], "left_anti"), items, batch_id)
+        fresh = session.read.schema(BASKET_ITEMS_SCHEMA).parquet(batch_path(items, batch_id))
+        write_batch(_new_pairs(fresh, earlier).groupBy("product_a", "product_b")
+                    .agg(F.count(F.lit(1)).alias("n_baskets")), pairs, batch_id)
 
-    return _start(deltas, "append", sink, checkpoint, available_now)
+    return _start(lines, "append", sink, checkpoint, available_now)
 
 
 def read_pair_counts(spark: SparkSession, table: str, min_baskets: int = 20) -> DataFrame:
-    counts = read_summed(spark, table, PAIR_COUNTS_SCHEMA, ["product_a", "product_b"],
-                         ["n_baskets"])
+    counts = read_summed(spark, os.path.join(table, "pairs"), PAIR_COUNTS_SCHEMA,
+                         ["product_a", "product_b"], ["n_baskets"])
     return counts.where(F.col("n_baskets") >= min_baskets)
 
 

@@ -85,6 +85,31 @@ def test_pair_counts_count_each_basket_once(spark, tmp_path):
     assert got == {(10, 20): 2, (10, 30): 1, (20, 30): 1}
 
 
+def test_pair_counts_survive_pauses_and_disorder(spark, tmp_path):
+    landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "t", "c"))
+    # made-up lines: receipt 1 pauses for five hours; the last file holds lines of
+    # receipts 1 and 2 that were received before anything in the file ahead of it
+    files = [[line(1, 1, 10, 0, 1), line(2, 1, 10, 2, 1)], [line(1, 2, 20, 300, 1)],
+             [line(2, 2, 20, 3, 1), line(1, 3, 30, 4, 1), line(1, 1, 10, 0, 1)]]
+    for i, rows in enumerate(files):
+        land(landing, f"part-{i}.parquet", rows, i)
+    till_feed.start_pair_counts(spark, landing, table, ckpt, available_now=True,
+                                max_files_per_trigger=1).awaitTermination()
+    got = {(r["product_a"], r["product_b"]): r["n_baskets"]
+           for r in till_feed.read_pair_counts(spark, table, min_baskets=1).collect()}
+    assert got == {(10, 20): 2, (10, 30): 1, (20, 30): 1}
+
+
+def test_a_stopped_refresh_leaves_the_last_itemsets(spark, tmp_path):
+    table = str(tmp_path / "s")
+    rows = spark.createDataFrame([([10], 3, 1.0)], "itemset array<bigint>, freq bigint, support double")
+    rows.write.parquet(os.path.join(table, "batch_id=0"))
+    # a write that was stopped has no success marker
+    rows.union(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(os.path.join(table, "batch_id=1"))
+    assert incremental.read_itemsets(spark, table).count() == 1
+
+
 def test_hourly_top_products(spark, tmp_path):
     table, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
     run_waves(tmp_path, lambda landing: till_feed.start_hourly_top_products(
