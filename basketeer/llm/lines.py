@@ -23,8 +23,9 @@ compared with the earliest of them. Only lines that do not match it are compared
 with the others.
 
 A line goes if any earlier line matches it; documents come in ascending order of
-their ids, null ids first. Lines with fewer than ``min_words`` distinct words, such
-as headings, always stay. Rows that are equal in id and text count as one document
+their ids, null ids first. Lines without words always stay, and so do lines with fewer than
+``min_words`` distinct words if that is raised. Lines so short that only an equal word
+set can match them are found by their keys, without the index. Rows that are equal in id and text count as one document
 and get the same result. A null text stays null.
 """
 
@@ -250,7 +251,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, places: DataFrame, thousandths:
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
-                   min_words: int = 5) -> DataFrame:
+                   min_words: int = 1) -> DataFrame:
     """``id, text_key, lines``: for documents that lose lines, the numbers of those, from 0."""
     spark, thousandths = docs.sparkSession, round(similarity * 1000)
     counts = spark.sparkContext.broadcast(_bucket_counts(docs, text_col))
@@ -263,11 +264,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             for found in sets.of(batch.column("text"), min_words):
                 keys = found.keys()
-                # the words of a copy add nothing to the index
+                # the words of a copy add nothing to the index, nor do those of a line that one word more sets apart
                 slot = keys % REMEMBERED
                 new = sent[slot] != keys
                 new[new] = np.isin(np.flatnonzero(new), np.unique(keys, return_index=True)[1])
                 sent[slot] = keys
+                new &= 1000 * found.size >= thousandths * (found.size + 1)
                 indexed = np.where(new, prefix_length(found.size, thousandths), 0)
                 words = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(indexed)], pa.int32()),
                                                  pa.array(found.first(indexed).view(np.int32)))

@@ -163,11 +163,18 @@ def test_later_near_copies_of_lines_go(spark):
     near = " ".join([*line[:-1], "other"])
     texts = [(1, " ".join(line) + "\nshort line"), (2, "short line\n" + near), (3, prose(6, 12)), (3, prose(6, 12)),
              (4, prose(6, 12) + "\n" + prose(7, 40)), (None, None), (5, "")]
-    got = Counter(map(tuple, without_repeated_lines(docs(spark, texts)).collect()))
+    got = Counter(map(tuple, without_repeated_lines(docs(spark, texts), min_words=5).collect()))
     assert got == Counter([(1, " ".join(line) + "\nshort line"), (2, "short line"), (3, prose(6, 12)),
                            (3, prose(6, 12)), (4, prose(7, 40)), (None, None), (5, "")])
 
 
+def test_later_copies_of_short_lines_go(spark):
+    texts = [(1, "Title\n\nall rights reserved\none two three four"), (2, "title\n\nAll rights reserved\nall rights"),
+             (3, "one two three four five\nTitle\n \nrights"), (4, "Title\nall rights reserved")]
+    got = {r["doc_id"]: r["text"] for r in without_repeated_lines(docs(spark, texts)).collect()}
+    assert got == {1: texts[0][1], 2: "\nall rights", 3: " \nrights", 4: ""}
+
+
 def test_lines_match_brute_force_in_a_large_group(spark):
     rng, base, texts = random.Random(8), [f"w{i}" for i in range(30)], []
     for i in range(600):  # long enough lists to be split
