@@ -17,15 +17,19 @@ Any fixed order of the words gives the same matches; rarity only makes the index
 small. It is therefore enough to rank words by the counts of ``RARITY_BUCKETS``
 hash buckets, a table of a fixed size that all tasks can hold.
 
+Lines of few words can only match a line with one word more or less. These are found
+by the keys of their word sets with each word left out, without the index.
+
 Groups of copies are handled without pairing their members: lines with equal word
 sets are one entry of the index, and where many lines share a word, each is first
-compared with the earliest of them. Only lines that do not match it are compared
-with the others.
+compared with the earliest of them. Lines that do not match these are compared with
+those that share a second word as well, in prefixes one word longer. No task holds
+all lines of a frequent word: what is left is dealt into blocks, and every two blocks
+meet in a cell of their own.
 
 A line goes if any earlier line matches it; documents come in ascending order of
 their ids, null ids first. Lines without words always stay, and so do lines with fewer than
-``min_words`` distinct words if that is raised. Lines so short that only an equal word
-set can match them are found by their keys, without the index. Rows that are equal in id and text count as one document
+``min_words`` distinct words if that is raised. Rows that are equal in id and text count as one document
 and get the same result. A null text stays null.
 """
 
@@ -37,7 +41,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketeer.llm.hashing import MULTIPLIER, lower_bytes, mixed, word_bounds, word_hashes
@@ -45,6 +49,10 @@ from basketeer.session import checkpointed, scratch_path
 
 RARITY_BUCKETS = 1 << 18
 LONG_LIST = 1024
+BLOCK = 2048
+# lines of more words are not keyed on pairs of words, of which they have too many
+PAIRED_WORDS = 64
+BROADCAST_ROWS = 200_000
 HELD_ROWS = 1 << 17
 PORTION = 1 << 20
 KEY_BUCKETS = 1 << 22
@@ -89,8 +97,21 @@ class Sets:
 
     def keys(self) -> np.ndarray:
         """A 63-bit key of each set."""
-        spread = mixed(self.codes.astype(np.uint64) + np.uint64(MULTIPLIER))
-        return (mixed(self._reduced(np.add, spread) ^ self.size.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
+        return self._key(self._reduced(np.add, self._spread()), self.size)
+
+    def shorter_keys(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For the wanted sets, the keys they would have without each of their words, and how many these are."""
+        spread, count = self._spread(), np.where(wanted, self.size, 0)
+        chosen = np.repeat(wanted, self.size)
+        total = np.repeat(self._reduced(np.add, spread), count)
+        return self._key(total - spread[chosen], np.repeat(self.size, count) - 1), count
+
+    def _spread(self) -> np.ndarray:
+        return mixed(self.codes.astype(np.uint64) + np.uint64(MULTIPLIER))
+
+    @staticmethod
+    def _key(total: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return (mixed(total ^ size.astype(np.uint64)) >> np.uint64(1)).astype(np.int64)
 
     def signatures(self) -> tuple[np.ndarray, np.ndarray]:
         """Two halves of 64 bits, in which each word flips one: sets differ in at least as many words as in bits."""
@@ -159,49 +180,80 @@ def fits(size_a, at_a, size_b, at_b, thousandths: int, least=np.minimum):
         & ((1000 + thousandths) * overlap >= thousandths * (size_a + size_b))
 
 
-def _pairs(word: np.ndarray, key: np.ndarray, doc: np.ndarray, size: np.ndarray, at: np.ndarray,
-           signatures: tuple[np.ndarray, np.ndarray], thousandths: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of two keys, words shared and words needed, and a mask of the entries in long lists.
+def _pairs(word: np.ndarray, key: np.ndarray, size: np.ndarray, at: np.ndarray,
+           signatures: tuple[np.ndarray, np.ndarray], thousandths: int) -> np.ndarray:
+    """Rows of two keys, words shared and words needed, for all pairs of a list that can match.
 
     The arrays are sorted by word and size. A match shares at least the needed number of
     words in the prefixes, as the longer rest behind them holds no more than the other
-    words. Short lists are paired entirely, entries of long lists only with the earliest
-    of their list.
+    words.
     """
     cuts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
     lengths = np.diff(np.r_[cuts, len(word)])
-    long = np.repeat(lengths > LONG_LIST, lengths)
     rows = [np.zeros((3, 0), dtype=np.int64)]
     prefix_rest = size - prefix_length(size, thousandths)
-
-    def add(i: np.ndarray, j: np.ndarray) -> None:
-        # sets that match differ in few words, so their signatures differ in few bits
-        apart = sum(np.bitwise_count((half[i] ^ half[j]).view(np.uint64)).astype(np.int64) for half in signatures)
-        good = (1000 + thousandths) * apart <= (1000 - thousandths) * (size[i] + size[j])
-        i, j = i[good], j[good]
-        good = fits(size[i], at[i], size[j], at[j], thousandths) & (key[i] != key[j])
-        i, j = i[good], j[good]
-        needed = -(-thousandths * (size[i] + size[j]) // (1000 + thousandths)) - np.maximum(prefix_rest[i], prefix_rest[j])
-        rows.append(np.stack([np.minimum(key[i], key[j]), np.maximum(key[i], key[j]), needed]))
-
     end = np.repeat(cuts + lengths, lengths)
-    i = np.flatnonzero(~long)
-    for distance in range(1, LONG_LIST):
+    i = np.arange(len(word))
+    for distance in range(1, int(lengths.max(initial=0))):
         i = i[i + distance < end[i]]
         # sizes ascend: an entry that is too short for this one is too short for all that follow
         i = i[1000 * size[i] >= thousandths * size[i + distance]]
         if not len(i):
             break
-        add(i, i + distance)
-    for start, n in zip(cuts[lengths > LONG_LIST], lengths[lengths > LONG_LIST]):
-        members = np.arange(start, start + n)
-        for first in members[np.argsort(doc[members], kind="stable")[:4]]:
-            add(members, np.full(n, first))
+        a, b = i, i + distance
+        # sets that match differ in few words, so their signatures differ in few bits
+        apart = sum(np.bitwise_count((half[a] ^ half[b]).view(np.uint64)).astype(np.int64) for half in signatures)
+        good = (1000 + thousandths) * apart <= (1000 - thousandths) * (size[a] + size[b])
+        a, b = a[good], b[good]
+        good = fits(size[a], at[a], size[b], at[b], thousandths) & (key[a] != key[b])
+        a, b = a[good], b[good]
+        needed = -(-thousandths * (size[a] + size[b]) // (1000 + thousandths)) - np.maximum(prefix_rest[a], prefix_rest[b])
+        rows.append(np.stack([np.minimum(key[a], key[b]), np.maximum(key[a], key[b]), needed]))
     a, b, needed = np.concatenate(rows, axis=1)
     order = np.lexsort((b, a))
     a, b, needed = a[order], b[order], needed[order]
     new = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])]) if len(a) else order
-    return np.stack([a[new], b[new], np.diff(np.r_[new, len(a)]), needed[new]]), long
+    return np.stack([a[new], b[new], np.diff(np.r_[new, len(a)]), needed[new]])
+
+
+def _can_match(thousandths: int) -> Column:
+    """Whether the entries ``x`` and ``y`` of one word can match, by length, position and signature."""
+    apart = F.bit_count(F.col("x.half").bitwiseXOR(F.col("y.half"))) \
+        + F.bit_count(F.col("x.other").bitwiseXOR(F.col("y.other")))
+    return (F.col("x.key") != F.col("y.key")) \
+        & fits(F.col("x.size"), F.col("x.at"), F.col("y.size"), F.col("y.at"), thousandths, F.least) \
+        & ((1000 + thousandths) * apart <= (1000 - thousandths) * (F.col("x.size") + F.col("y.size")))
+
+
+def _by_word_pairs(entries: DataFrame, thousandths: int) -> DataFrame:
+    """Entries of frequent words by ``group``: the word and a second one of the line's ``words``.
+
+    Matches that share two words or more share two in prefixes that are one word longer.
+    Long lines, and lines that may share a single word, are grouped by the word alone.
+    """
+    size = F.col("size")
+    pairs = F.transform(F.array_remove("words", F.col("word")), lambda other: F.xxhash64("word", other))
+    alone = (thousandths * size <= 1000) | (1000 * size >= thousandths * (PAIRED_WORDS + 1))
+    groups = F.concat(F.when(size <= PAIRED_WORDS, pairs).otherwise(F.array().cast("array<long>")),
+                      F.when(alone, F.array(F.xxhash64("word"))).otherwise(F.array().cast("array<long>")))
+    return entries.select(F.explode(groups).alias("group"), "key", "half", "other", "size", "at")
+
+
+def _in_cells(some: DataFrame, every: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``group, row, column``, where each of ``some`` meets each of its group in ``every`` once.
+
+    A cell holds about ``BLOCK`` rows of each table at most.
+    """
+    blocks = checkpointed(
+        some.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).alias("rows"))
+        .join(every.groupBy("group").agg(F.count("*").alias("n")).where("n > 1"), "group")
+        .select("group", "rows", F.ceil(F.col("n") / BLOCK).alias("columns")))
+
+    def dealt(members: DataFrame, own: str, of: str, other: str, others: str) -> DataFrame:
+        return members.join(blocks, "group").withColumn(own, F.pmod(F.xxhash64("key"), F.col(of))) \
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1))).drop("rows", "columns")
+
+    return dealt(some, "row", "rows", "column", "columns"), dealt(every, "column", "columns", "row", "rows")
 
 
 def _sets_of(docs: DataFrame, text_col: str, counts, wanted: np.ndarray, min_words: int) -> DataFrame:
@@ -264,13 +316,18 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         for batch in batches:
             for found in sets.of(batch.column("text"), min_words):
                 keys = found.keys()
-                # the words of a copy add nothing to the index, nor do those of a line that one word more sets apart
+                # the words of a copy add nothing to the index
                 slot = keys % REMEMBERED
                 new = sent[slot] != keys
                 new[new] = np.isin(np.flatnonzero(new), np.unique(keys, return_index=True)[1])
                 sent[slot] = keys
-                new &= 1000 * found.size >= thousandths * (found.size + 1)
-                indexed = np.where(new, prefix_length(found.size, thousandths), 0)
+                # below some size, matches differ in one word at most, which the longer line has
+                several = 1000 * found.size >= thousandths * (found.size + 2)
+                one = (1000 * (found.size - 1) < thousandths * (found.size + 1)) \
+                    & (1000 * (found.size - 1) >= thousandths * found.size) & (found.size > 1)
+                shorter, left_out = found.shorter_keys(new & one)
+                new &= several
+                indexed = np.where(new, np.minimum(prefix_length(found.size, thousandths) + 1, found.size), 0)
                 words = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(indexed)], pa.int32()),
                                                  pa.array(found.first(indexed).view(np.int32)))
                 at = pa.array(found.row)
@@ -278,32 +335,36 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     [batch.column("id").take(at), batch.column("text_key").take(at),
                      pa.array(found.line.astype(np.int32)), pa.array(keys),
                      *(pa.array(np.where(new, half, 0)) for half in found.signatures()),
-                     pa.array(found.size.astype(np.int32)), words],
-                    names=["id", "text_key", "line", "key", "half", "other", "size", "words"])
+                     pa.array(found.size.astype(np.int32)), words,
+                     pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(left_out)], pa.int32()), pa.array(shorter))],
+                    names=["id", "text_key", "line", "key", "half", "other", "size", "words", "shorter"])
 
     path = scratch_path(spark, "line-index")
-    source.mapInArrow(cut, f"id {kind}, text_key long, line int, key long, half long, other long, size int, words array<int>") \
+    source.mapInArrow(cut, f"id {kind}, text_key long, line int, key long, half long, other long, size int, "
+                           "words array<int>, shorter array<long>") \
         .write.parquet(path)
     lines = spark.read.parquet(path)
     place = F.struct("id", "text_key", "line")
     places = lines.groupBy("key").agg(F.min(place).alias("place"))
 
     doc = F.xxhash64("id") if kind == "string" else F.col("id").cast("long")
-    index = (lines.select("key", "half", "other", doc.alias("doc"), "size", F.posexplode("words").alias("at", "word"))
-             .select("word", "key", "half", "other", "doc", (F.col("size") * F.lit(1 << 32) + F.col("at")).alias("spot"))
+    # the last of the words is not indexed, unless they are all the line has and one of them is enough
+    indexed = F.size("words") - F.when(thousandths * F.col("size") > 1000, 1).otherwise(0)
+    entries = lines.select("key", "half", "other", doc.alias("doc"), "size", "words", F.posexplode("words").alias("at", "word")) \
+        .where(F.col("at") < indexed)
+    frequent = checkpointed(entries.groupBy("word").count().where(F.col("count") > LONG_LIST).select("word"))
+    few = frequent.count() <= BROADCAST_ROWS
+    frequent = F.broadcast(frequent) if few else frequent
+    index = (entries.join(frequent, "word", "left_anti")
+             .select("word", "key", "half", "other", (F.col("size") * F.lit(1 << 32) + F.col("at")).alias("spot"))
              .repartition("word").sortWithinPartitions("word", "spot"))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done(held: list[pa.RecordBatch]) -> pa.RecordBatch:
             table = pa.Table.from_batches(held)
-            word, key, half, other, doc, spot = (c.fill_null(-1).to_numpy() for c in table.columns)
-            size, at = spot >> 32, spot & 0xFFFFFFFF
-            pairs, long = _pairs(word, key, doc, size, at, (half, other), thousandths)
-            # entries of long lists follow the pairs, and are told apart by their word
-            pairs = [pa.array(x) for x in pairs]
-            entries = [pa.array(x[long]) for x in (key, half, other, spot, word.astype(np.int64))]
-            columns = zip((*pairs[:4], pa.nulls(len(pairs[0]), pa.int64())), entries)
-            return pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in columns], names=["a", "b", "x", "y", "word"])
+            word, key, half, other, spot = (c.to_numpy() for c in table.columns)
+            pairs = _pairs(word, key, spot >> 32, spot & 0xFFFFFFFF, (half, other), thousandths)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b", "shared", "needed"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -320,14 +381,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if held:
             yield done(held)
 
-    path = scratch_path(spark, "line-pairs")
-    index.mapInArrow(candidates, "a long, b long, x long, y long, word long").write.parquet(path)
-    found = spark.read.parquet(path)
-    pairs = checkpointed(found.where("word is null").groupBy("a", "b").agg(F.sum("x").alias("shared"), F.max("y").alias("needed"))
-                         .where("shared >= needed").select("a", "b"))
-    long = found.where("word is not null").select(
-        F.col("a").alias("key"), F.col("b").alias("half"), F.col("x").alias("other"), "word",
-        F.shiftright("y", 32).alias("size"), F.col("y").bitwiseAND(F.lit(0xFFFFFFFF)).alias("at"))
+    pairs = index.mapInArrow(candidates, "a long, b long, shared long, needed long").groupBy("a", "b") \
+        .agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed").select("a", "b")
+    a_and_b = F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")
+    long = entries.join(frequent, "word")
+    earliest = long.groupBy("word", F.pmod("key", F.lit(4))) \
+        .agg(F.min(F.struct("doc", "key", "half", "other", "size", "at")).alias("first")).select("word", "first.*")
+    earliest = F.broadcast(earliest) if few else earliest
+    with_earliest = long.alias("x").join(earliest.alias("y"), (F.col("x.word") == F.col("y.word")) & _can_match(thousandths))
+    pairs = checkpointed(pairs.union(with_earliest.select(*a_and_b)).distinct())
 
     def matches(pairs: DataFrame) -> DataFrame:
         """Verify pairs on the word sets of their own lines, which are cut from the texts again."""
@@ -336,15 +398,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                             .join(involved, "key", "left_semi").dropDuplicates(["key"]))
         return checkpointed(_verified(pairs, sets, places, thousandths))
 
-    matched = matches(pairs)
-    # in long lists, what did not match the earliest lines is compared with all others
-    x, y = long.join(matched, "key", "left_anti").alias("x"), long.alias("y")
-    fit = fits(F.col("x.size"), F.col("x.at"), F.col("y.size"), F.col("y.at"), thousandths, F.least)
-    apart = F.bit_count(F.col("x.half").bitwiseXOR(F.col("y.half"))) \
-        + F.bit_count(F.col("x.other").bitwiseXOR(F.col("y.other")))
-    fit = fit & ((1000 + thousandths) * apart <= (1000 - thousandths) * (F.col("x.size") + F.col("y.size")))
-    others = checkpointed(x.join(y, (F.col("x.word") == F.col("y.word")) & (F.col("x.key") != F.col("y.key")) & fit) \
-        .select(F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")).distinct())
+    one_less = lines.select(F.col("key").alias("a"), F.explode("shorter").alias("b")) \
+        .join(places.select(F.col("key").alias("b"), F.col("place").alias("place_b")), "b") \
+        .join(places.select(F.col("key").alias("a"), F.col("place").alias("place_a")), "a") \
+        .select(F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b")).alias("key"))
+    matched = checkpointed(matches(pairs).union(one_less).distinct())
+    # of frequent words, what did not match the earliest lines is compared with all others
+    x, y = _in_cells(_by_word_pairs(long.join(matched, "key", "left_anti"), thousandths), _by_word_pairs(long, thousandths))
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("group", "row", "column")]
+    others = checkpointed(x.alias("x").join(y.alias("y"), [*same, _can_match(thousandths)]).select(*a_and_b).distinct())
     if not others.isEmpty():
         matched = matched.union(matches(others)).distinct()
     matched = matched.withColumn("matched", F.lit(True))

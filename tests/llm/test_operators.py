@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from basketeer.llm import lines
 from basketeer.llm.components import connected_components
 from basketeer.llm.forest import link_embeddings
 from basketeer.llm.lattice import PieceLattice, fit_corpus_model, score_documents
@@ -188,6 +189,29 @@ def test_lines_match_brute_force_in_a_large_group(spark):
     assert got == kept
 
 
+def test_lines_of_a_template_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(lines, "LONG_LIST", 40)
+    monkeypatch.setattr(lines, "BLOCK", 32)
+    rng, texts = random.Random(9), []
+    for i in range(700):
+        size = rng.choice([3, 4, 6, 7, 8, 9, 10, 12, 70])
+        changed = rng.randrange(1, 2 + size // 5)
+        texts.append((i, " ".join([f"w{k}" for k in range(size - changed)] + [f"v{rng.randrange(60)}" for _ in range(changed)])))
+    got = {r["doc_id"] for r in without_repeated_lines(docs(spark, texts)).where("text != ''").collect()}
+    sets = [set(t.split()) for _, t in texts]
+    assert got == {i for i, x in enumerate(sets) if not any(10 * len(x & y) >= 8 * len(x | y) for y in sets[:i])}
+
+
+def test_a_large_group_of_lines_is_dealt_into_small_cells(spark, monkeypatch):
+    monkeypatch.setattr(lines, "BLOCK", 50)
+    every = spark.range(400).select(F.lit(1).cast("long").alias("group"), F.col("id").alias("key"))
+    x, y = lines._in_cells(every.where("key < 120"), every)
+    for side in (x, y):
+        assert side.groupBy("row", "column").count().agg(F.max("count")).first()[0] < 100
+    met = x.alias("x").join(y.alias("y"), ["group", "row", "column"]).groupBy("x.key", "y.key").count()
+    assert met.agg(F.count("*"), F.max("count")).first()[:] == (120 * 400, 1)
+
+
 def test_lines_of_odd_rows(spark):
     source = odd_docs(spark)
     got = without_repeated_lines(source)
