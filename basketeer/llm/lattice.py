@@ -138,7 +138,7 @@ def fit_corpus_model(docs: DataFrame, vocabulary_path: str, held_out: Column, te
                      rounds: int = 2) -> CorpusModel:
     """Learn from all documents for which ``held_out`` is not true."""
     spark = docs.sparkSession
-    vocabulary = Vocabulary.read(vocabulary_path)
+    vocabulary = Vocabulary.read(vocabulary_path, blank_runs=False)
     vocabulary.trie, vocabulary.unknown_score
     vocabulary = spark.sparkContext.broadcast(vocabulary)
     path = scratch_path(spark, "word-counts")

@@ -1,9 +1,9 @@
 """Subword pieces with log scores, in a double-array trie that is walked for many words at once.
 
-White space is written as the marker U+2581 in front of a word, and no piece
-holds a marker inside. A text therefore falls apart into segments, each
-beginning at a marker, that can be encoded on their own; equal segments are
-encoded once per batch.
+Blanks are written as the marker U+2581 in front of a word. Some pieces stand for
+runs of blanks, but none holds a marker behind another character. A text therefore
+falls apart into segments, each beginning at the first marker of a run, that can be
+encoded on their own; equal segments are encoded once per batch.
 """
 
 from __future__ import annotations
@@ -86,9 +86,11 @@ class Vocabulary:
     bytes_at: tuple[int, ...]
 
     @staticmethod
-    def read(path: str) -> "Vocabulary":
+    def read(path: str, blank_runs: bool = True) -> "Vocabulary":
         """The vocabulary of a SentencePiece model file.
 
+        Single words need no pieces with several blanks; without ``blank_runs`` these are left out.
+
         Unigram models store log probabilities. Merge-based models store the
         negative rank of each piece; Zipf's law turns a rank into one.
         """
@@ -98,7 +100,8 @@ class Vocabulary:
         pieces = [model.id_to_piece(i) for i in range(len(model))]
         raw = np.array([model.get_score(i) for i in range(len(model))])
         usable = np.array([not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i)
-                                or MARKER in pieces[i][1:]) for i in range(len(model))])
+                                or MARKER in (pieces[i].lstrip(MARKER) if blank_runs else pieces[i][1:]))
+                           for i in range(len(model))])
         ranks = -raw[usable]
         if len(ranks) and ranks.max() > 100:
             raw = -np.log(np.maximum(-raw, 0) + 2.7) - np.log(np.log(max(len(ranks), 3)))

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketeer.llm.pieces import MARK, Vocabulary, arcs, by_length
+from basketeer.llm.pieces import MARK, MARKER, Vocabulary, arcs, by_length
 
 REMEMBERED = 1 << 19
+LONG_RUN = 64 * MARK
 # bytes that UTF-8 never uses
 CUT, LITERAL = b"\xfe", b"\xff"
 
@@ -29,10 +30,39 @@ class UnigramEncoder:
         self.vocabulary = vocabulary
         self.literal = [vocabulary.bytes_at[b] for b in MARK]
         self.known: dict[bytes, list[int]] = {LITERAL: self.literal}
+        # score and ids of the pieces for runs of blanks, by length
+        self.runs = {1: (vocabulary.unknown_score, self.literal)} | {
+            len(p): (s, [i]) for i, (p, s) in enumerate(zip(vocabulary.pieces, vocabulary.scores.tolist()))
+            if s > -np.inf and p and not p.strip(MARKER)}
 
     def best_paths(self, segments: list[bytes]) -> list[list[int]]:
         """The best pieces of each segment; of equal scores, the path found first from the left."""
-        vocabulary, out = self.vocabulary, [[]] * len(segments)
+        paths, _ = self._searched([b"" if s.startswith(LONG_RUN) else s for s in segments])
+        return [self._after_long_run(s) if s.startswith(LONG_RUN) else p for s, p in zip(segments, paths)]
+
+    def _after_long_run(self, segment: bytes) -> list[int]:
+        """The best pieces of a segment with many blanks in front, which are searched by their number alone."""
+        n = 0
+        while segment.startswith(MARK, n * len(MARK)):
+            n += 1
+        best, taken = [0.0], [0]
+        for end in range(1, n + 1):
+            score, size = max((best[end - k] + s, k) for k, (s, _) in self.runs.items() if k <= end)
+            best.append(score)
+            taken.append(size)
+        # some piece ends among the last blanks, as none is longer than these
+        last = self.vocabulary.trie.longest // len(MARK) + 1
+        paths, scores = self._searched([segment[(n - k) * len(MARK):] for k in range(last + 1)])
+        k = max(range(last + 1), key=lambda k: best[n - k] + scores[k])
+        path, end = [], n - k
+        while end:
+            path.append(self.runs[taken[end]][1])
+            end -= taken[end]
+        return [i for ids in reversed(path) for i in ids] + paths[k]
+
+    def _searched(self, segments: list[bytes]) -> tuple[list[list[int]], list[float]]:
+        """The best pieces of each segment and their scores."""
+        vocabulary, out, total = self.vocabulary, [[]] * len(segments), [0.0] * len(segments)
         scores = np.r_[vocabulary.scores, vocabulary.unknown_score]
         for places, codes in by_length(segments):
             rows, length = codes.shape
@@ -55,12 +85,12 @@ class UnigramEncoder:
                     else:
                         path.append(piece)
                     end = start
-                out[place] = path[::-1]
-        return out
+                out[place], total[place] = path[::-1], float(best[length, row])
+        return out, total
 
     @staticmethod
     def segments(text: str | None) -> list[bytes]:
-        """Cut in front of each marker, and around line feeds, which no piece holds.
+        """Cut in front of each run of markers, and around line feeds, which no piece holds.
 
         A marker that stands in the text itself becomes ``LITERAL``, or it would
         be decoded as a blank.
@@ -68,9 +98,8 @@ class UnigramEncoder:
         if not text:
             return []
         data = text.encode("utf-8", "surrogatepass")
-        if MARK in data:
-            data = data.replace(MARK, CUT + LITERAL + CUT)
-        data = (b" " + data).replace(b"\n", CUT + b"\n" + CUT).replace(b" ", CUT + MARK)
+        data = (b" " + data.replace(MARK, LITERAL)).replace(b" ", CUT + MARK).replace(MARK + CUT, MARK)
+        data = data.replace(b"\n", CUT + b"\n" + CUT).replace(LITERAL, CUT + LITERAL + CUT)
         return [p for p in data.split(CUT) if p]
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:

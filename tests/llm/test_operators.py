@@ -137,6 +137,21 @@ def test_every_text_is_decoded_again(spark, vocabularies):
     assert [r["decoded_equal"] for r in got.collect()] == [True] * 11
 
 
+def test_runs_of_blanks_take_the_best_path(vocabularies):
+    vocabulary = Vocabulary.read(os.path.join(vocabularies, "piece_bpe_32k.model"))
+    encoder = UnigramEncoder(vocabulary)
+    pieces = lambda text: [vocabulary.pieces[i] for i in encoder.encode([text])[0]]
+    assert pieces("if\n" + 16 * " " + "\n  \n") == [MARKER + "if", "<0x0A>", 16 * MARKER, "<0x0A>", 2 * MARKER, "<0x0A>"]
+    assert pieces("a     return") == [MARKER + "a", 4 * MARKER, MARKER + "return"]
+    for n in (63, 64, 65, 77, 200):  # long runs are searched apart, with equal scores
+        for word in ("", "return", "(x"):
+            segment = (n * MARKER + word).encode()
+            (whole,), _ = encoder._searched([segment])
+            assert math.isclose(vocabulary.scores[encoder.best_paths([segment])[0]].sum(), vocabulary.scores[whole].sum())
+    for text in ("  a  ▁  b \n ▁▁ ", 40 * " ", "\n" + 17 * " " + "x"):
+        assert encoder.decode(encoder.encode([text])[0]) == text
+
+
 def test_likelihood_counts_and_base(spark, vocabularies):
     texts = [(1, "A b b"), (2, "b\vc"), (3, None), (4, "b zzz a")]
     source = docs(spark, texts)
