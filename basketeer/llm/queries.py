@@ -18,6 +18,7 @@ from basketeer.llm.packing import pack_pieces, token_pieces
 from basketeer.llm.quality import fit_quality, quality_score
 from basketeer.llm.sentencepieces import encode_documents
 from basketeer.llm.simhash import simhash_components
+from basketeer.llm.substrings import without_repeated_passages
 from basketeer.llm.toxicity import fit_toxicity, toxicity_score
 from basketeer.llm.warc import archive_history
 from basketeer.llm.weighted import edit_robustness
@@ -104,3 +105,9 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     docs, held_out = read_table(spark, tables, "documents"), id_remainder("doc_id", 3) == 1
     model = fit_toxicity(docs, read_table(spark, tables, "labels"), ~held_out)
     return _scored(docs, held_out, toxicity_score("text", model), TOXIC_FROM)
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of all documents without passages of 50 bytes or more that an earlier document holds."""
+    return without_repeated_passages(read_table(spark, tables, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
