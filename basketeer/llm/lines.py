@@ -87,7 +87,7 @@ def _bucket_counts(docs: DataFrame, text_col: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Sets:
-    """Word sets of many lines: line ``i`` of text ``row[i]`` holds ``codes[start[i]:start[i] + size[i]]``."""
+    """Word hashes of many lines, rarest first: line ``i`` of text ``row[i]`` holds ``codes[start[i]:start[i] + size[i]]``."""
 
     row: np.ndarray
     line: np.ndarray
@@ -107,7 +107,7 @@ class Sets:
         return self._key(total - spread[chosen], np.repeat(self.size, count) - 1), count
 
     def _spread(self) -> np.ndarray:
-        return mixed(self.codes.astype(np.uint64) + np.uint64(MULTIPLIER))
+        return mixed(self.codes + np.uint64(MULTIPLIER))
 
     @staticmethod
     def _key(total: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -115,7 +115,7 @@ class Sets:
 
     def signatures(self) -> tuple[np.ndarray, np.ndarray]:
         """Two halves of 64 bits, in which each word flips one: sets differ in at least as many words as in bits."""
-        spread = mixed(self.codes.astype(np.uint64))
+        spread = mixed(self.codes)
         bits, second = np.uint64(1) << (spread & np.uint64(63)), (spread & np.uint64(64)) > 0
         return tuple(self._reduced(np.bitwise_xor, np.where(half, bits, np.uint64(0))).view(np.int64)
                      for half in (~second, second))
@@ -124,17 +124,18 @@ class Sets:
         return how.reduceat(values, self.start) if len(self.start) else np.zeros(0, np.uint64)
 
     def first(self, count: np.ndarray) -> np.ndarray:
-        """The first ``count[i]`` codes of each set, one after the other."""
+        """Half of the first ``count[i]`` codes of each set, one after the other: enough to bring lines together."""
         before = np.cumsum(count) - count
-        return self.codes[np.arange(count.sum()) - np.repeat(before - self.start, count)]
+        return (self.codes[np.arange(count.sum()) - np.repeat(before - self.start, count)] >> np.uint64(32)) \
+            .astype(np.uint32)
 
 
 class LineSets:
     """Cuts texts into lines and these into sets of word codes, rarest first."""
 
     def __init__(self, counts: np.ndarray):
-        # a code's upper bits hold the logarithm of the count, the lower bits tell words apart
-        self.rank = np.minimum(np.log2(counts + 1.0) * 6, 255).astype(np.uint64) << np.uint64(24)
+        # the logarithm of the count
+        self.rank = np.minimum(np.log2(counts + 1.0) * 6, 255).astype(np.uint64)
 
     def of(self, texts: pa.Array, min_words: int) -> Iterator[Sets]:
         """The lines with enough distinct words, in portions of about ``PORTION`` bytes of text."""
@@ -150,11 +151,20 @@ class LineSets:
         data = b"\n".join(texts)
         starts, ends = word_bounds(data)
         hashes = word_hashes(data, starts, ends)
-        codes = self.rank[(hashes & np.uint64(RARITY_BUCKETS - 1)).astype(np.int64)] | (hashes >> np.uint64(40))
         line = np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), starts)
-        both = np.sort((line.astype(np.uint64) << np.uint64(32)) | codes)
-        both = both[np.r_[True, both[1:] != both[:-1]]] if len(both) else both
-        line, codes = (both >> np.uint64(32)).astype(np.int64), both.astype(np.uint32)
+        # by line, then rarity, then as much of the hash as there is room for
+        room = np.uint64(56 - max(int(line[-1]).bit_length(), 1) if len(line) else 0)
+        rank = self.rank[(hashes & np.uint64(RARITY_BUCKETS - 1)).astype(np.int64)]
+        place = (line.astype(np.uint64) << np.uint64(8) | rank) << room | hashes >> np.uint64(64) - room
+        order = np.argsort(place)
+        place, codes = place[order], hashes[order]
+        same = place[1:] == place[:-1]
+        if (same & (codes[1:] != codes[:-1])).any():
+            order = np.lexsort((hashes, place[np.argsort(order)]))
+            codes = hashes[order]
+            same = (codes[1:] == codes[:-1]) & same
+        new = np.r_[True, ~same][:len(codes)]
+        line, codes = line[order][new], codes[new]
         start = np.flatnonzero(np.r_[True, line[1:] != line[:-1]]) if len(line) else line
         size = np.diff(np.r_[start, len(line)])
         enough = size >= min_words
@@ -182,7 +192,7 @@ def fits(size_a, at_a, size_b, at_b, thousandths: int, least=np.minimum):
 
 def _pairs(word: np.ndarray, key: np.ndarray, size: np.ndarray, at: np.ndarray,
            signatures: tuple[np.ndarray, np.ndarray], thousandths: int) -> np.ndarray:
-    """Rows of two keys, words shared and words needed, for all pairs of a list that can match.
+    """Rows of two keys, words shared, words needed and bits apart, for all pairs of a list that can match.
 
     The arrays are sorted by word and size. A match shares at least the needed number of
     words in the prefixes, as the longer rest behind them holds no more than the other
@@ -190,7 +200,7 @@ def _pairs(word: np.ndarray, key: np.ndarray, size: np.ndarray, at: np.ndarray,
     """
     cuts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
     lengths = np.diff(np.r_[cuts, len(word)])
-    rows = [np.zeros((3, 0), dtype=np.int64)]
+    rows = [np.zeros((4, 0), dtype=np.int64)]
     prefix_rest = size - prefix_length(size, thousandths)
     end = np.repeat(cuts + lengths, lengths)
     i = np.arange(len(word))
@@ -204,25 +214,28 @@ def _pairs(word: np.ndarray, key: np.ndarray, size: np.ndarray, at: np.ndarray,
         # sets that match differ in few words, so their signatures differ in few bits
         apart = sum(np.bitwise_count((half[a] ^ half[b]).view(np.uint64)).astype(np.int64) for half in signatures)
         good = (1000 + thousandths) * apart <= (1000 - thousandths) * (size[a] + size[b])
-        a, b = a[good], b[good]
+        a, b, apart = a[good], b[good], apart[good]
         good = fits(size[a], at[a], size[b], at[b], thousandths) & (key[a] != key[b])
-        a, b = a[good], b[good]
+        a, b, apart = a[good], b[good], apart[good]
         needed = -(-thousandths * (size[a] + size[b]) // (1000 + thousandths)) - np.maximum(prefix_rest[a], prefix_rest[b])
-        rows.append(np.stack([np.minimum(key[a], key[b]), np.maximum(key[a], key[b]), needed]))
-    a, b, needed = np.concatenate(rows, axis=1)
+        rows.append(np.stack([np.minimum(key[a], key[b]), np.maximum(key[a], key[b]), needed, apart]))
+    a, b, needed, apart = np.concatenate(rows, axis=1)
     order = np.lexsort((b, a))
-    a, b, needed = a[order], b[order], needed[order]
+    a, b, needed, apart = a[order], b[order], needed[order], apart[order]
     new = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])]) if len(a) else order
-    return np.stack([a[new], b[new], np.diff(np.r_[new, len(a)]), needed[new]])
+    return np.stack([a[new], b[new], np.diff(np.r_[new, len(a)]), needed[new], apart[new]])
+
+
+def _bits_apart() -> Column:
+    return F.bit_count(F.col("x.half").bitwiseXOR(F.col("y.half"))) \
+        + F.bit_count(F.col("x.other").bitwiseXOR(F.col("y.other")))
 
 
 def _can_match(thousandths: int) -> Column:
     """Whether the entries ``x`` and ``y`` of one word can match, by length, position and signature."""
-    apart = F.bit_count(F.col("x.half").bitwiseXOR(F.col("y.half"))) \
-        + F.bit_count(F.col("x.other").bitwiseXOR(F.col("y.other")))
     return (F.col("x.key") != F.col("y.key")) \
         & fits(F.col("x.size"), F.col("x.at"), F.col("y.size"), F.col("y.at"), thousandths, F.least) \
-        & ((1000 + thousandths) * apart <= (1000 - thousandths) * (F.col("x.size") + F.col("y.size")))
+        & ((1000 + thousandths) * _bits_apart() <= (1000 - thousandths) * (F.col("x.size") + F.col("y.size")))
 
 
 def _by_word_pairs(entries: DataFrame, thousandths: int) -> DataFrame:
@@ -284,22 +297,37 @@ def _wanted_buckets(keys: DataFrame) -> np.ndarray:
     return flags
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, places: DataFrame, thousandths: int) -> DataFrame:
-    """The keys of the later line of every pair that matches."""
+def _verified(pairs: DataFrame, sets: DataFrame, thousandths: int) -> DataFrame:
+    """The ``later`` keys of the pairs that match."""
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         def one(x, y):
-            x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
+            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
             both = len(x) + len(y) - len(np.union1d(x, y))
             return 1000 * both >= thousandths * (len(x) + len(y) - both)
         return pd.Series([one(x, y) for x, y in zip(a, b)])
 
-    sides = sets.join(places, "key")
-    return (pairs.join(sides.select(F.col("key").alias("a"), F.col("codes").alias("codes_a"), F.col("place").alias("place_a")), "a")
-            .join(sides.select(F.col("key").alias("b"), F.col("codes").alias("codes_b"), F.col("place").alias("place_b")), "b")
-            .where(similar("codes_a", "codes_b"))
-            .select(F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b")).alias("key"))
-            .distinct())
+    return (pairs.join(sets.select(F.col("key").alias("later"), F.col("codes").alias("codes_a")), "later")
+            .join(sets.select(F.col("key").alias("earlier"), F.col("codes").alias("codes_b")), "earlier")
+            .where(similar("codes_a", "codes_b")).select(F.col("later").alias("key")).distinct())
+
+
+def _matches(pairs: DataFrame, sets: DataFrame, places: DataFrame, thousandths: int) -> DataFrame:
+    """The keys of the later line of every pair (a, b, apart) that matches.
+
+    Each line is first compared with the closest earlier one, by signature, and with others only if that
+    does not match. So a group of near copies takes one comparison per line.
+    """
+    directed = checkpointed(
+        pairs.join(places.select(F.col("key").alias("a"), F.col("place").alias("place_a")), "a")
+        .join(places.select(F.col("key").alias("b"), F.col("place").alias("place_b")), "b")
+        .select(F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b")).alias("later"),
+                F.when(F.col("place_a") > F.col("place_b"), F.col("b")).otherwise(F.col("a")).alias("earlier"), "apart"))
+    closest = directed.groupBy("later").agg(F.min(F.struct("apart", "earlier")).alias("to")).select("later", "to.earlier")
+    matched = checkpointed(_verified(closest, sets, thousandths))
+    others = directed.join(matched.select(F.col("key").alias("later")), "later", "left_anti") \
+        .join(closest, ["later", "earlier"], "left_anti")
+    return matched.union(_verified(others, sets, thousandths))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
@@ -364,7 +392,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             table = pa.Table.from_batches(held)
             word, key, half, other, spot = (c.to_numpy() for c in table.columns)
             pairs = _pairs(word, key, spot >> 32, spot & 0xFFFFFFFF, (half, other), thousandths)
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b", "shared", "needed"])
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b", "shared", "needed", "apart"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -381,9 +409,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if held:
             yield done(held)
 
-    pairs = index.mapInArrow(candidates, "a long, b long, shared long, needed long").groupBy("a", "b") \
-        .agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed").select("a", "b")
-    a_and_b = F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b")
+    pairs = index.mapInArrow(candidates, "a long, b long, shared long, needed long, apart long").groupBy("a", "b") \
+        .agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed"), F.min("apart").alias("apart")) \
+        .where("shared >= needed").select("a", "b", "apart")
+    a_and_b = F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"), \
+        _bits_apart().cast("long").alias("apart")
     long = entries.join(frequent, "word")
     earliest = long.groupBy("word", F.pmod("key", F.lit(4))) \
         .agg(F.min(F.struct("doc", "key", "half", "other", "size", "at")).alias("first")).select("word", "first.*")
@@ -396,7 +426,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         involved = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
         sets = checkpointed(_sets_of(docs, text_col, counts, _wanted_buckets(involved), min_words)
                             .join(involved, "key", "left_semi").dropDuplicates(["key"]))
-        return checkpointed(_verified(pairs, sets, places, thousandths))
+        return checkpointed(_matches(pairs, sets, places, thousandths))
 
     one_less = lines.select(F.col("key").alias("a"), F.explode("shorter").alias("b")) \
         .join(places.select(F.col("key").alias("b"), F.col("place").alias("place_b")), "b") \

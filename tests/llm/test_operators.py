@@ -227,6 +227,13 @@ def test_a_large_group_of_lines_is_dealt_into_small_cells(spark, monkeypatch):
     assert met.agg(F.count("*"), F.max("count")).first()[:] == (120 * 400, 1)
 
 
+def test_lines_that_differ_in_one_of_many_words_are_told_apart(spark):
+    texts = [(i, "\n".join(f"order number {k * 7919 % 1000003:x}z{k}" for k in range(i * 2000, i * 2000 + 2000)))
+             for i in range(100)]
+    kept = without_repeated_lines(docs(spark, texts)).select(F.sum(F.size(F.split("text", "\n")))).first()[0]
+    assert kept == 200_000
+
+
 def test_lines_of_odd_rows(spark):
     source = odd_docs(spark)
     got = without_repeated_lines(source)
