@@ -61,7 +61,7 @@ def document_likelihood(spark: SparkSession, tables: str) -> DataFrame:
     docs, held_out = read_table(spark, tables, "documents"), id_remainder("doc_id", 7) == 2
     model = fit_corpus_model(docs, _vocabulary("piece_bpe_32k.model"), held_out)
     return score_documents(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).alias("train_tokens"),
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
 
 

@@ -30,16 +30,27 @@ def _encoding(content: str):
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=4)
+def _reference(content: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(content)
+
+
 def byte_level_encoder(spark: SparkSession, path: str) -> Callable[[str], list[int]]:
     """Encode a text as the ``tokenizers`` library does with the byte-level JSON file at ``path``.
 
     In these vocabularies ids follow the order of merges, so the faster
-    ``tiktoken`` gives the same ids. The file is read here and broadcast: tasks
-    need no copy of it. Its size is that of one vocabulary, a few MB.
+    ``tiktoken`` gives the same ids. It refuses texts with very long runs of white
+    space, which go to ``tokenizers`` itself. The file is read here and broadcast:
+    tasks need no copy of it. Its size is that of one vocabulary, a few MB.
     """
     with open(path, encoding="utf-8") as file:
         content = spark.sparkContext.broadcast(file.read())
 
     def encode(text: str) -> list[int]:
-        return _encoding(content.value).encode(text, allowed_special="all")
+        try:
+            return _encoding(content.value).encode(text, allowed_special="all")
+        except ValueError:
+            return _reference(content.value).encode(text, add_special_tokens=False).ids
     return encode

@@ -69,6 +69,15 @@ def test_components_of_a_chain_and_a_hub(spark):
 
 # --- packing
 
+@pytest.mark.parametrize("blank", [" ", "\n", " \n"])
+def test_a_million_blanks_are_packed(spark, vocabularies, blank):
+    from tokenizers import Tokenizer
+
+    path, text = os.path.join(vocabularies, "byte_bpe_50k.json"), "One" + blank * (1_000_000 // len(blank)) + "two."
+    ids = b"".join(r["ids"] for r in token_pieces(docs(spark, [(1, text)]), path).orderBy("piece").collect())
+    assert np.frombuffer(ids, "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_plan_uses_up_all_lengths_exactly():
     counts = Counter(random.Random(4).choices(range(1, 65), k=3000))
     plan = plan_sequences(counts, 64)
