@@ -307,9 +307,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, thousandths: int) -> DataFrame:
             return 1000 * both >= thousandths * (len(x) + len(y) - both)
         return pd.Series([one(x, y) for x, y in zip(a, b)])
 
-    return (pairs.join(sets.select(F.col("key").alias("later"), F.col("codes").alias("codes_a")), "later")
-            .join(sets.select(F.col("key").alias("earlier"), F.col("codes").alias("codes_b")), "earlier")
-            .where(similar("codes_a", "codes_b")).select(F.col("later").alias("key")).distinct())
+    pairs = checkpointed(pairs)
+    later, earlier = pairs.select("later", "earlier"), pairs.select("earlier").distinct()
+    if pairs.count() <= BROADCAST_ROWS:  # then only the sets of these pairs are shuffled
+        later, earlier = F.broadcast(later), F.broadcast(earlier)
+    sides = [sets.select(F.col("key").alias(side), F.col("codes").alias(f"{side}_codes")) for side in ("later", "earlier")]
+    return (sides[0].join(later, "later").join(sides[1].join(earlier, "earlier", "left_semi"), "earlier")
+            .where(similar("later_codes", "earlier_codes")).select(F.col("later").alias("key")).distinct())
 
 
 def _matches(pairs: DataFrame, sets: DataFrame, places: DataFrame, thousandths: int) -> DataFrame:
