@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketeer.session import checkpointed
+
 
 def _drop_one(itemsets: DataFrame, by=()) -> DataFrame:
     """``(*by, itemset, sup_freq)``: each immediate subset of every itemset."""
@@ -33,6 +35,43 @@ def closed_itemsets(itemsets: DataFrame, by=()) -> DataFrame:
     return itemsets.join(same, [*by, "itemset", "freq"], "left_anti")
 
 
+def closed_rule_basis(itemsets: DataFrame, min_confidence: float) -> DataFrame:
+    """Rules from which the confidence of every other rule follows, as a product.
+
+    A generator is an itemset that no smaller one matches in count; its closure is the largest itemset in
+    the same baskets. Rules lead from each generator to its closure, and to the closed itemsets right above
+    that, if confident enough (Luxenburger, 1991; Pasquier and others, 2005). ``itemsets`` has ``itemset, freq,
+    support`` and must hold every subset of each itemset.
+    """
+    counted = itemsets.select("itemset", "freq")
+    steps = checkpointed(
+        itemsets.where(F.size("itemset") >= 2)
+        .select(F.col("itemset").alias("above"), F.col("freq").alias("above_freq"), F.explode("itemset").alias("added"))
+        .withColumn("itemset", F.array_remove("above", F.col("added"))).join(counted, "itemset"))
+    same = steps.where("above_freq = freq")
+    closures = checkpointed(
+        counted.join(same.groupBy("itemset").agg(F.collect_list("added").alias("more")), "itemset", "left")
+        .select("itemset", "freq", F.when(F.col("more").isNull(), F.col("itemset"))
+                .otherwise(F.array_sort(F.concat("itemset", "more"))).alias("closure")))
+    generators = closures.join(same.select(F.col("above").alias("itemset")).distinct(), "itemset", "left_anti")
+    # a closed set lies right above if every item it adds leads to it
+    closed = closures.where(F.col("itemset") == F.col("closure")).select("itemset")
+    covers = steps.join(closed, "itemset") \
+        .join(closures.select(F.col("itemset").alias("above"), F.col("closure").alias("whole")), "above") \
+        .groupBy(F.col("itemset").alias("closure"), "whole").count() \
+        .where(F.col("count") == F.size("whole") - F.size("closure")).select("closure", "whole")
+    pairs = generators.where(F.col("itemset") != F.col("closure")).withColumn("whole", F.col("closure")) \
+        .unionByName(generators.join(covers, "closure"))
+    of_whole = itemsets.select(F.col("itemset").alias("whole"), F.col("freq").alias("both"), "support")
+    of_rest = counted.select(F.col("itemset").alias("consequent"), F.col("freq").cast("double").alias("fy"))
+    return pairs.select(F.col("itemset").alias("antecedent"), F.col("freq").alias("fx"), "whole") \
+        .join(of_whole, "whole").withColumn("confidence", F.col("both") / F.col("fx")) \
+        .where(F.col("confidence") >= F.lit(float(min_confidence))) \
+        .withColumn("consequent", F.array_except("whole", "antecedent")).join(of_rest, "consequent") \
+        .select("antecedent", "consequent", F.col("both").alias("freq"), "support", "confidence",
+                (F.col("both") * F.round(F.col("both") / F.col("support")) / (F.col("fx") * F.col("fy"))).alias("lift"))
+
+
 def rank_top(df: DataFrame, order, k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with a 1-based rank.
 

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketeer.session import checkpointed
+
 
 def split_masks(z: DataFrame, by=()) -> DataFrame:
     """Every (X, Y) split of each itemset of two or more items."""
@@ -37,8 +39,42 @@ def derive_rules(itemsets: DataFrame, min_confidence: float, by=()) -> DataFrame
     confident = (splits.join(fx, [*by, "antecedent"])
                  .withColumn("confidence", F.col("freq") / F.col("_fx"))
                  .where(F.col("confidence") >= F.lit(float(min_confidence))))
+    return _with_lift(confident, itemsets, by)
+
+
+def _with_lift(confident: DataFrame, itemsets: DataFrame, by) -> DataFrame:
     fy = itemsets.select(*by, F.col("itemset").alias("consequent"), F.col("freq").cast("double").alias("_fy"))
     n_baskets = F.round(F.col("freq") / F.col("support"))
     return (confident.join(fy, [*by, "consequent"])
             .select(*by, "antecedent", "consequent", "freq", "support", "confidence",
                     (F.col("freq") * n_baskets / (F.col("_fx") * F.col("_fy"))).alias("lift")))
+
+
+def rules_by_consequent_level(itemsets: DataFrame, min_confidence: float, by=()) -> DataFrame:
+    """The rules of :func:`derive_rules`, without trying every split of an itemset.
+
+    Moving an item from the antecedent to the consequent never raises the confidence. So consequents
+    start with one item and grow level by level: two confident ones of an itemset that differ in their
+    last item make one of the next level. Wide itemsets with few confident rules stay cheap.
+    """
+    by = [by] if isinstance(by, str) else list(by)
+    fx = itemsets.select(*by, F.col("itemset").alias("antecedent"), F.col("freq").alias("_fx"))
+    candidates = itemsets.where(F.size("itemset") >= 2) \
+        .select(*by, "itemset", "freq", "support", F.explode("itemset").alias("_y")) \
+        .withColumn("consequent", F.array("_y")).drop("_y")
+    found, level = None, 1
+    while True:
+        confident = checkpointed(
+            candidates.withColumn("antecedent", F.array_except("itemset", "consequent")).join(fx, [*by, "antecedent"])
+            .withColumn("confidence", F.col("freq") / F.col("_fx"))
+            .where(F.col("confidence") >= F.lit(float(min_confidence))))
+        found = confident if found is None else found.unionByName(confident)
+        if confident.isEmpty():
+            return _with_lift(found, itemsets, by)
+        level += 1
+        siblings = confident.where(F.size("itemset") > level) \
+            .groupBy(*by, "itemset", "freq", "support", F.slice("consequent", 1, level - 2).alias("_head")) \
+            .agg(F.array_sort(F.collect_list(F.element_at("consequent", -1))).alias("_lasts"))
+        candidates = siblings.select("*", F.posexplode("_lasts").alias("_i", "_x")) \
+            .select("*", F.explode(F.slice("_lasts", F.col("_i") + 2, F.size("_lasts"))).alias("_y")) \
+            .select(*by, "itemset", "freq", "support", F.concat("_head", F.array("_x", "_y")).alias("consequent"))

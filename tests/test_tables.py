@@ -2,7 +2,7 @@
 
 import pytest
 
-from basketeer.plans import (approximate, orders, quality, receipts, segments, sequences,
+from basketeer.plans import (approximate, assortment, legacy_import, orders, quality, receipts, segments, sequences,
                              son_stages, taxonomy, temporal, text_jobs, wordcount)
 from tests.oracle import difference, duck
 
@@ -69,6 +69,10 @@ CASES = [
     (quality.review_reposts, quality.REPOST_LINKS_SQL),
     (quality.unknown_sku_tokens, quality.UNKNOWN_TOKENS_SQL),
     (quality.text_vs_till_support, quality.TEXT_AND_TILL_SUPPORT_SQL),
+    (assortment.department_rules, assortment.DEPARTMENT_RULES_SQL),
+    (assortment.substitute_pairs, assortment.SUBSTITUTE_PAIRS_SQL),
+    (assortment.product_groups, assortment.PRODUCT_GROUPS_SQL),
+    (legacy_import.legacy_basket_import_job, legacy_import.LEGACY_BASKETS_SQL),
 ]
 
 
