@@ -18,7 +18,7 @@ from basketeer.functions.text import strip_bom, tokens
 from basketeer.operators.mining import semi_join
 from basketeer.session import checkpointed, scratch_path
 from basketeer.sources.tables import read_table
-from basketeer.streaming.tables import newest_complete_batch, table_exists, write_batch
+from basketeer.streaming.tables import complete_batches, write_batch
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 BASKETS = "file_name string, line_no bigint, items array<bigint>, n_unresolved bigint"
@@ -55,7 +55,7 @@ def import_files(lines: DataFrame, products: DataFrame, folder: str, files: Data
     file without any line must be listed, so that its earlier rows go.
     """
     spark, log = lines.sparkSession, os.path.join(folder, "files")
-    number = int(newest_complete_batch(spark, log).rpartition("=")[2]) + 1 if table_exists(spark, log) else 0
+    number = max(complete_batches(spark, log), default=-1) + 1
     resolved = checkpointed(resolve_lines(lines, products))
     write_batch(resolved.where(F.size("items") > 0).select(
         "file_name", "line_no", "items", F.size("unresolved").cast("bigint").alias("n_unresolved")),

@@ -53,12 +53,17 @@ def table_exists(spark: SparkSession, table: str) -> bool:
     return fs.exists(path)
 
 
-def newest_complete_batch(spark: SparkSession, table: str) -> str:
-    """Folder of the latest batch whose write has finished; a stopped write does not count."""
+def complete_batches(spark: SparkSession, table: str) -> list[int]:
+    """Ids of the batches whose write has finished, ascending; a stopped write does not count."""
     jvm = spark.sparkContext._jvm
     done = jvm.org.apache.hadoop.fs.Path(os.path.join(table, "batch_id=*", "_SUCCESS"))
     fs = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ids = [int(f.getPath().getParent().getName().partition("=")[2]) for f in fs.globStatus(done)]
+    return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in fs.globStatus(done) or [])
+
+
+def newest_complete_batch(spark: SparkSession, table: str) -> str:
+    """Folder of the latest batch whose write has finished."""
+    ids = complete_batches(spark, table)
     if not ids:
         raise FileNotFoundError(f"no complete batch in {table}")
-    return batch_path(table, max(ids))
+    return batch_path(table, ids[-1])

@@ -5,32 +5,23 @@ order. A row is *on time* when it arrives at most two hours after it was
 scanned. Rows with a null ``receipt_id`` are heartbeats: they carry no line
 and only move event time forward, which lets windows and baskets close when
 the feed goes quiet (or ends).
-
-Per-receipt state is bounded: a receipt's state is dropped once event time has
-passed its last scan by the lateness limit, since no on-time line can follow.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from basketeer.streaming.tables import (ANY_AGE, batch_path, read_latest, read_summed,
-                                       table_exists, write_batch)
+from basketeer.streaming.tables import (ANY_AGE, batch_path, complete_batches, read_latest,
+                                       read_summed, table_exists, write_batch)
 
 LINE_SCHEMA = ("receipt_id bigint, line_no int, product_id bigint, qty int, "
                "unit_price decimal(10,2), line_status string, scanned_at timestamp, "
                "received_at timestamp")
 LATENESS = "2 hours"
-LATENESS_MS = 2 * 3600 * 1000
-# How far out of arrival order files of the feed may be; rows received longer
-# before the newest arrival seen in earlier batches count as late to the stream.
-ARRIVAL_SLACK = "10 minutes"
 
 
 def read_feed(spark: SparkSession, landing: str,
@@ -91,103 +82,57 @@ def read_product_line_counts(spark: SparkSession, table: str) -> DataFrame:
 
 # --- baskets assembled from on-time rows ---------------------------------------
 
-_BASKET_OUT = ("kind string, receipt_id bigint, items array<bigint>, lines array<int>, "
-               "line_no int, product_id bigint, qty int, unit_price decimal(10,2), "
-               "line_status string, scanned_at timestamp, received_at timestamp")
-_BASKET_STATE = "items array<bigint>, lines array<int>, last_scan timestamp"
-_LATE_COLUMNS = ["receipt_id", "line_no", "product_id", "qty", "unit_price", "line_status",
-                 "scanned_at", "received_at"]
-
-
-_BASKET_COLUMNS = ["kind", "receipt_id", "items", "lines", "line_no", "product_id", "qty",
-                   "unit_price", "line_status", "scanned_at", "received_at"]
-
-
-def _assembler(lateness_ms: int, columns):
-    """Per-receipt state function; a closure so Python workers need no package import."""
-    lateness = pd.Timedelta(milliseconds=lateness_ms)
-
-    def assemble(key, pdfs, state):
-        receipt_id = key[0]
-        if state.hasTimedOut:
-            items, lines, _ = state.get
-            state.remove()
-            row = {c: [None] for c in columns}
-            row.update({"kind": ["basket"], "receipt_id": [receipt_id],
-                        "items": [sorted(set(items))], "lines": [sorted(set(lines))]})
-            yield pd.DataFrame(row)[columns]
-            return
-        items, lines, last = state.get if state.exists else ([], [], None)
-        items, lines = list(items), list(lines)
-        late_parts = []
-        for pdf in pdfs:
-            on_time = pdf["received_at"] <= pdf["scanned_at"] + lateness
-            late_parts.append(pdf[~on_time])
-            ok = pdf[on_time]
-            lines.extend(int(x) for x in ok["line_no"])
-            sold = ok[(ok["line_status"] == "sold") & ok["product_id"].notna()]
-            items.extend(int(x) for x in sold["product_id"])
-            if len(ok):
-                newest = ok["scanned_at"].max()
-                last = newest if last is None or newest > last else last
-        if last is not None:
-            deadline = int(pd.Timestamp(last).timestamp() * 1000) + lateness_ms
-            if deadline <= state.getCurrentWatermarkMs():
-                state.remove()
-                row = {c: [None] for c in columns}
-                row.update({"kind": ["basket"], "receipt_id": [receipt_id],
-                            "items": [sorted(set(items))], "lines": [sorted(set(lines))]})
-                yield pd.DataFrame(row)[columns]
-            else:
-                state.update((sorted(set(items)), sorted(set(lines)), last))
-                state.setTimeoutTimestamp(deadline)
-        late = pd.concat(late_parts) if late_parts else pd.DataFrame()
-        if len(late):
-            yield late.assign(kind="late", items=None, lines=None)[columns]
-
-    return assemble
-
-
-def start_basket_assembly(spark: SparkSession, landing: str, baskets_table: str,
-                          late_table: str, checkpoint: str, available_now: bool = False,
+OPEN_SCHEMA = "receipt_id bigint, items array<bigint>, lines array<int>, last_scan timestamp"
+BASKETS_SCHEMA = "receipt_id bigint, items array<bigint>, lines array<int>"
+CLOCK_SCHEMA = "latest timestamp"
+
+
+def start_basket_assembly(spark: SparkSession, landing: str, table: str, checkpoint: str,
+                          pause: str = "24 hours", available_now: bool = False,
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Assemble baskets from on-time rows; late rows go to a side table.
 
-    A basket is appended once, when event time (arrival time) has passed its
-    last on-time scan by two hours, because no on-time line can come later.
+    ``<table>/open`` holds the receipts that may still grow, as of each batch, so a row counts wherever
+    its file stands in the order of arrival. A basket is appended to ``<table>/baskets`` once no on-time line can
+    follow: when the latest arrival lies two hours behind the end of the longest ``pause`` within a receipt.
+    A replayed batch starts from the same open receipts and replaces its own rows.
     """
-    feed = read_feed(spark, landing, max_files_per_trigger) \
-        .withWatermark("received_at", ARRIVAL_SLACK)
-    grouped = feed.where(F.col("receipt_id").isNotNull()).groupBy("receipt_id")
-    out = grouped.applyInPandasWithState(_assembler(LATENESS_MS, _BASKET_COLUMNS), _BASKET_OUT, _BASKET_STATE, "append",
-                                         GroupStateTimeout.EventTimeTimeout)
+    open_receipts, baskets, late, clock = (os.path.join(table, t) for t in ("open", "baskets", "late", "clock"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        write_batch(batch.where(F.col("kind") == "basket").select("receipt_id", "items", "lines"),
-                    baskets_table, batch_id)
-        write_batch(batch.where(F.col("kind") == "late").select(*_LATE_COLUMNS),
-                    late_table, batch_id)
-        batch.unpersist()
-
-    return _start(out, "append", sink, checkpoint, available_now)
-
-
-def read_assembled_baskets(spark: SparkSession, baskets_table: str, late_table: str) -> DataFrame:
-    """Baskets with ``n_late``: lines of the receipt that never arrived on time."""
-    baskets = (spark.read.schema("receipt_id bigint, items array<bigint>, lines array<int>, "
-                                 "batch_id bigint").parquet(baskets_table)
-               .groupBy("receipt_id")
-               .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
-                    F.array_distinct(F.flatten(F.collect_list("lines"))).alias("lines")))
-    late = (spark.read.schema(LINE_SCHEMA + ", batch_id bigint").parquet(late_table)
-            .select("receipt_id", "line_no").distinct())
+        session, real = batch.sparkSession, batch.where(F.col("receipt_id").isNotNull())
+        before = [b for b in complete_batches(session, open_receipts) if b < batch_id]
+        write_batch(real.where(~_on_time()), late, batch_id)
+        times = batch.select(F.col("received_at").alias("latest"))
+        held = real.where(_on_time()).select(
+            "receipt_id", F.array_compact(F.array(F.when(_sold(), F.col("product_id")))).alias("items"),
+            F.array("line_no").alias("lines"), F.col("scanned_at").alias("last_scan"))
+        if before:
+            times = times.union(session.read.schema(CLOCK_SCHEMA).parquet(batch_path(clock, before[-1])))
+            held = held.union(session.read.schema(OPEN_SCHEMA).parquet(batch_path(open_receipts, before[-1])))
+        write_batch(times.agg(F.max("latest").alias("latest")), clock, batch_id)
+        latest = session.read.schema(CLOCK_SCHEMA).parquet(batch_path(clock, batch_id)).first()[0]
+        receipts = held.groupBy("receipt_id").agg(
+            *[F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("items", "lines")],
+            F.max("last_scan").alias("last_scan")).persist()
+        closed = F.col("last_scan") + F.expr(f"INTERVAL {pause}") + F.expr(f"INTERVAL {LATENESS}") <= F.lit(latest)
+        write_batch(receipts.where(closed).drop("last_scan"), baskets, batch_id)
+        write_batch(receipts.where(~closed), open_receipts, batch_id)
+        receipts.unpersist()
+
+    return _start(read_feed(spark, landing, max_files_per_trigger), "append", sink, checkpoint, available_now)
+
+
+def read_assembled_baskets(spark: SparkSession, table: str) -> DataFrame:
+    """Closed baskets with ``n_late``: lines of the receipt that never arrived on time."""
+    baskets = spark.read.schema(BASKETS_SCHEMA).option("recursiveFileLookup", "true").parquet(os.path.join(table, "baskets"))
+    late = spark.read.schema(LINE_SCHEMA).option("recursiveFileLookup", "true").parquet(os.path.join(table, "late")) \
+        .select("receipt_id", "line_no").distinct()
     on_time = baskets.select("receipt_id", F.explode("lines").alias("line_no"))
     n_late = (late.join(on_time, ["receipt_id", "line_no"], "left_anti")
               .groupBy("receipt_id").agg(F.count(F.lit(1)).alias("n_late")))
     return (baskets.where(F.size("items") > 0).join(n_late, "receipt_id", "left")
-            .select("receipt_id", "items", F.coalesce("n_late", F.lit(0).cast("bigint"))
-                    .alias("n_late")))
+            .select("receipt_id", "items", F.coalesce("n_late", F.lit(0).cast("bigint")).alias("n_late")))
 
 
 # --- co-purchase pair counts over assembled baskets -------------------------------

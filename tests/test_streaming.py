@@ -67,13 +67,36 @@ def test_product_line_counts_count_each_line_once(spark, tmp_path):
     assert got == {10: (3, 3), 20: (2, 2), 30: (2, 2)}
 
 
+def assembled(spark, table):
+    return {r["receipt_id"]: (r["items"], r["n_late"]) for r in till_feed.read_assembled_baskets(spark, table).collect()}
+
+
 def test_basket_assembly_keeps_late_lines_out(spark, tmp_path):
-    baskets, late, ckpt = (str(tmp_path / n) for n in ("b", "l", "c"))
+    table, ckpt = str(tmp_path / "b"), str(tmp_path / "c")
     run_waves(tmp_path, lambda landing: till_feed.start_basket_assembly(
-        spark, landing, baskets, late, ckpt, available_now=True, max_files_per_trigger=1))
-    got = {r["receipt_id"]: (r["items"], r["n_late"])
-           for r in till_feed.read_assembled_baskets(spark, baskets, late).collect()}
-    assert got == {1: ([10, 20], 1), 2: ([10, 20, 30], 0), 3: ([10], 0)}
+        spark, landing, table, ckpt, available_now=True, max_files_per_trigger=1))
+    assert assembled(spark, table) == {1: ([10, 20], 1), 2: ([10, 20, 30], 0), 3: ([10], 0)}
+
+
+def test_basket_assembly_loses_and_repeats_nothing(spark, tmp_path):
+    landing, table, ckpt = (str(tmp_path / n) for n in ("landing", "b", "c"))
+    # made-up lines: receipt 1 pauses for five hours; the last file arrives behind one that was received
+    # half an hour later; after it, only heartbeats move the clock
+    files = [[line(1, 1, 10, 0, 1)], [line(1, 2, 20, 300, 1), line(2, 1, 10, 330, 1)],
+             [line(2, 2, 20, 299, 1), line(3, 1, 30, 298, 2)]]
+    for i, rows in enumerate(files):
+        land(landing, f"part-{i}.parquet", rows, i)
+    start = lambda: till_feed.start_basket_assembly(
+        spark, landing, table, ckpt, available_now=True, max_files_per_trigger=1).awaitTermination()
+    start()
+    assert assembled(spark, table) == {}
+    land(landing, "beat-1.parquet", BEATS[:1], 8)
+    start()
+    expected = {1: ([10, 20], 0), 2: ([10, 20], 0), 3: ([30], 0)}
+    assert assembled(spark, table) == expected
+    land(landing, "beat-2.parquet", BEATS[1:], 9)
+    start()
+    assert till_feed.read_assembled_baskets(spark, table).count() == 3 and assembled(spark, table) == expected
 
 
 def test_pair_counts_count_each_basket_once(spark, tmp_path):
