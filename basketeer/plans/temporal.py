@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 from basketeer.operators.containment import count_candidates, match_candidates
 from basketeer.operators.mining import frequent_itemsets, grouped_frequent_itemsets
 from basketeer.operators.rules import derive_rules
+from basketeer.operators.windows import sliding_itemsets
 from basketeer.plans.mining_sql import (RULES_CTES, frequent_itemsets_ctes, itemsets_sql, rules_sql,
                                         support_thresholds)
 from basketeer.plans.receipts import ITEMSET_SUPPORT, RULE_CONFIDENCE, load_sold_baskets
-from basketeer.session import scratch_path
+from basketeer.session import checkpointed, scratch_path
 
 
 def utc(spark: SparkSession, ts) -> Column:
@@ -132,17 +133,10 @@ def sliding_window_rules(spark: SparkSession, tables: str, first=dt.date(2025, 1
                          floor: int = 2, min_confidence: float = 0.3) -> DataFrame:
     """Rules per window ``[d, d + days)`` for every UTC midnight ``d`` in range.
 
-    Each basket is copied into the ``days`` windows that contain it, and the
-    windows are mined as groups, so the work grows with the data times the
-    window length, never with the number of windows squared.
+    Baskets are counted once per day; windows add up the counts of their days.
     """
-    baskets = timed_baskets(spark, tables)
-    starts = F.sequence(F.date_sub("day", days - 1), F.col("day"))
-    windows = (baskets.select(F.explode(starts).alias("window_start"), "items")
-               .where(F.col("window_start").between(F.lit(first), F.lit(last))))
-    itemsets = grouped_frequent_itemsets(windows, by=["window_start"], min_support=min_support,
-                                         floor=floor)
-    return derive_rules(itemsets, min_confidence, by=["window_start"])
+    itemsets = sliding_itemsets(timed_baskets(spark, tables), days, first, last, min_support, floor)
+    return derive_rules(checkpointed(itemsets), min_confidence, by=["window_start"])
 
 
 # --- learn on earlier receipts, apply to later ones ----------------------------
