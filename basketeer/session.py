@@ -13,8 +13,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark then deletes the shuffle files of a query as soon as it has ended.
+TIDY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MADE: set[str] = set()
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -62,7 +68,38 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "outputs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+@contextmanager
+def _tidy_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries that are planned and run inside leave no shuffle files behind; their result is stored elsewhere."""
+    before = spark.conf.get(TIDY, None)
+    spark.conf.set(TIDY, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(TIDY) if before is None else spark.conf.set(TIDY, before)
+
+
 def checkpointed(df):
     """Materialise ``df`` in the reliable checkpoint directory and cut its lineage."""
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    with _tidy_shuffles(df.sparkSession):
+        return df.select("*").checkpoint(eager=True)
+
+
+def stored(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    """``df`` written as compressed Parquet to a new scratch path, and this path. Smaller than a checkpoint."""
+    path = scratch_path(df.sparkSession, name)
+    with _tidy_shuffles(df.sparkSession):
+        df.write.option("compression", "zstd").parquet(path)
+    _MADE.add(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, *paths: str) -> None:
+    """Delete tables that :func:`stored` has written in this process and nothing needs any more."""
+    for name in paths:
+        if name not in _MADE:
+            raise ValueError(f"{name} was not stored by this process")
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        _MADE.remove(name)
