@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from basketeer.llm.hashing import mixed
 from basketeer.llm.suffix_array import suffix_order
-from basketeer.session import checkpointed
+from basketeer.session import checkpointed, discard, stored
 
 PORTION = 1 << 21  # bytes of text handled at once
 CROWDED = 10_000  # entries of one anchor that a suffix array takes; more are grouped string by string
@@ -164,23 +164,22 @@ def first_holders(strings: list[bytes], ranks: np.ndarray, length: int) -> tuple
 def _first_in_anchor_groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """:func:`first_holders` over entries sorted by anchor, in portions that do not split an anchor."""
 
-    def solved(anchors, strings, ranks):
+    def solved(anchors, hashes, strings, ranks):
         entry, at, count, first = first_holders(strings, np.array(ranks), length)
-        take = pa.array(entry)
         return pa.RecordBatch.from_arrays(
-            [pa.array(anchors, pa.int64()).take(take), pa.array(strings, pa.binary()).take(take),
+            [pa.array(np.array(anchors)[entry]), pa.array(np.array(hashes)[entry]),
              pa.array(at.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(first)],
-            names=["anchor", "string", "at", "count", "first"])
+            names=["anchor", "string_hash", "at", "count", "first"])
 
-    held, size = ([], [], []), 0
+    held, size = ([], [], [], []), 0
     for batch in batches:
         for row in zip(*(column.to_pylist() for column in batch.columns)):
             if size >= PORTION and row[0] != held[0][-1]:
                 yield solved(*held)
-                held, size = ([], [], []), 0
+                held, size = ([], [], [], []), 0
             for column, value in zip(held, row):
                 column.append(value)
-            size += len(row[1]) + 1
+            size += len(row[2]) + 1
     if size:
         yield solved(*held)
 
@@ -220,32 +219,42 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("rank"),
                         F.xxhash64(content).alias("text_hash"), content.cast("binary").alias("content"))
-    runs = "anchor long, start int, count int"
+    spark, runs = docs.sparkSession, "anchor long, start int, count int"
     anchors = texts.select("rank", "content").mapInArrow(partial(_all_runs, length=length), f"rank long, {runs}")
     shared = checkpointed(anchors.groupBy("anchor").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
                           .where("low < high").select("anchor"))
-    chosen = texts.select(*KEY, "content") \
-        .mapInArrow(partial(_all_runs, length=length), f"rank long, text_hash long, {runs}") \
-        .join(shared, "anchor", "left_semi") \
-        .groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
-    held = checkpointed(texts.join(chosen, KEY).select(*KEY, "content", "runs").mapInArrow(
-        partial(_cut, length=length), "rank long, text_hash long, anchor long, start int, string binary"))
-
-    entries = checkpointed(held.groupBy("anchor", "string").agg(F.min("rank").alias("rank")))
+    chosen, chosen_path = stored(
+        texts.select(*KEY, "content")
+        .mapInArrow(partial(_all_runs, length=length), f"rank long, text_hash long, {runs}")
+        .join(shared, "anchor", "left_semi")
+        .groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs")), "shared-runs")
+    held, held_path = stored(
+        texts.join(chosen, KEY).select(*KEY, "content", "runs")
+        .mapInArrow(partial(_cut, length=length), "rank long, text_hash long, anchor long, start int, string binary")
+        .withColumn("string_hash", F.xxhash64("string")), "shared-strings")
+    discard(spark, chosen_path)
+
+    entries, entries_path = stored(held.groupBy("anchor", "string", "string_hash").agg(F.min("rank").alias("rank")), "entries")
     crowded = checkpointed(entries.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor"))
-    columns = ["anchor", "string", "at", "count", "first"]
-    first = entries.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor") \
+    columns = ["anchor", "string_hash", "at", "count", "first"]
+    first = entries.join(crowded, "anchor", "left_anti").select("anchor", "string_hash", "string", "rank") \
+        .repartition("anchor").sortWithinPartitions("anchor") \
         .mapInArrow(partial(_first_in_anchor_groups, length=length),
-                    "anchor long, string binary, at int, count int, first long")
+                    "anchor long, string_hash long, at int, count int, first long")
     if not crowded.isEmpty():
         single = entries.join(crowded, "anchor", "left_semi") \
             .withColumn("at", F.explode(F.sequence(F.lit(0), F.octet_length("string") - length))) \
             .withColumn("piece", F.substring("string", F.col("at") + 1, F.lit(length)))
         lowest = single.groupBy("piece").agg(F.min("rank").alias("first"))
         first = first.union(single.join(lowest, "piece").withColumn("count", F.lit(1)).select(*columns))
-    spans = held.join(first, ["anchor", "string"]).where("first < rank") \
-        .select(*KEY, F.struct((F.col("start") + F.col("at")).alias("from"),
-                               (F.col("start") + F.col("at") + F.col("count") + length - 1).alias("upto")).alias("span")) \
-        .groupBy(*KEY).agg(F.collect_list("span").alias("spans"))
+    first, first_path = stored(first, "first-holders")
+    discard(spark, entries_path)
+
+    begin = F.col("start") + F.col("at")
+    spans = checkpointed(
+        held.select(*KEY, "anchor", "start", "string_hash").join(first, ["anchor", "string_hash"]).where("first < rank")
+        .select(*KEY, F.struct(begin.alias("from"), (begin + F.col("count") + length - 1).alias("upto")).alias("span"))
+        .groupBy(*KEY).agg(F.collect_list("span").alias("spans")))
+    discard(spark, held_path, first_path)
     return texts.join(spans, KEY, "left").select("doc_id", "content", "spans").mapInArrow(
         _without_spans, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
