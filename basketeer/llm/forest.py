@@ -160,13 +160,32 @@ def link_embeddings(embeddings: DataFrame, id_col: str = "vec_id", vector_col: s
     ``n_links`` counts the other vectors at ``cosine`` or more, ``component_id`` is the smallest id
     reachable by links, and ``kept`` marks the row that has it. At most ``sample_rows`` vectors, chosen
     by hash, fit the splits.
+
+    Vectors only link with others of their length; each length has a forest of its own. Vectors that are null or
+    zero, or hold nulls or numbers that are not finite, link with nothing, nor do rows without an id.
     """
     rows = embeddings.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) \
         & F.exists("vector", lambda x: x != 0)
-    sizes = rows.where(sound).groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    sound = F.coalesce(sound & (F.size("vector") == (sizes["size"] if sizes else 0)), F.lit(False))
-    distinct = checkpointed(rows.where(sound & F.col("id").isNotNull()).groupBy("vector")
+    sound = F.coalesce(sound & F.col("id").isNotNull(), F.lit(False))
+    rows = rows.withColumn("key", F.when(sound, F.col("vector")))
+    known = None
+    for (size,) in rows.where(F.col("key").isNotNull()).select(F.size("key")).distinct().collect():
+        of_size = _links_of_length(rows.where(F.size("key") == size).select("id", F.col("key").alias("vector")),
+                                   cosine, trees, leaf_size, sample_rows)
+        known = of_size if known is None else known.union(of_size)
+    if known is None:
+        known = rows.select(F.col("vector").alias("of"), F.lit(0).cast("long").alias("n_links"),
+                            F.col("id").alias("component_id")).limit(0)
+    out = rows.join(known, F.col("key") == F.col("of"), "left")
+    return out.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+                      F.coalesce("component_id", "id").alias("component_id"),
+                      F.coalesce(F.coalesce("component_id", "id") == F.col("id"), F.lit(True)).alias("kept"))
+
+
+def _links_of_length(rows: DataFrame, cosine: float, trees: int, leaf_size: int, sample_rows: int) -> DataFrame:
+    """``of, n_links, component_id`` for each distinct vector of ``rows`` (id, vector), all of one length."""
+    distinct = checkpointed(rows.groupBy("vector")
                             .agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     total = distinct.count()
     if total:
@@ -212,11 +231,6 @@ def link_embeddings(embeddings: DataFrame, id_col: str = "vec_id", vector_col: s
         .select(F.col("component").alias("group"), "vector", "id", "copies")
     links = _in_blocks(members).mapInArrow(counted, "id long, links long") \
         .groupBy("id").agg(F.sum("links").alias("links"))
-    known = distinct.join(links, "id", "left").join(components, F.col("id") == F.col("node"), "left") \
+    return distinct.join(links, "id", "left").join(components, F.col("id") == F.col("node"), "left") \
         .select(F.col("vector").alias("of"), (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
                 F.coalesce("component", "id").alias("component_id"))
-    out = rows.withColumn("key", F.when(sound & F.col("id").isNotNull(), F.col("vector"))) \
-        .join(known, F.col("key") == F.col("of"), "left")
-    return out.select(F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                      F.coalesce("component_id", "id").alias("component_id"),
-                      F.coalesce(F.coalesce("component_id", "id") == F.col("id"), F.lit(True)).alias("kept"))

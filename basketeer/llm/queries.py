@@ -74,7 +74,7 @@ def page_archive(spark: SparkSession, tables: str) -> DataFrame:
     """All pages written to web archives and read back, with their place in the merged index."""
     records = archive_history(read_table(spark, tables, "pages"), scratch_path(spark, "archives"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to",
-                          "url_key", "captured_at", "url", "file", "at", "size", "intact")
+                          "url_key", "captured_at", "url", "file", "at", "size", "place", "intact")
 
 
 def _scored(docs: DataFrame, held_out, score, threshold: float) -> DataFrame:

@@ -162,12 +162,23 @@ def first_holders(strings: list[bytes], ranks: np.ndarray, length: int) -> tuple
 
 
 def _first_in_anchor_groups(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """:func:`first_holders` over entries sorted by anchor, in portions that do not split an anchor."""
+    """:func:`first_holders` over entries sorted by anchor, in portions that do not split an anchor.
 
+    An entry that has its anchor to itself has nothing to be compared with.
+    """
     def solved(anchors, hashes, strings, ranks):
-        entry, at, count, first = first_holders(strings, np.array(ranks), length)
+        anchors, ranks = np.array(anchors), np.array(ranks)
+        same = anchors[1:] == anchors[:-1]
+        shared = np.r_[False, same] | np.r_[same, False]
+        alone, several = np.flatnonzero(~shared), np.flatnonzero(shared)
+        counts = np.array([len(strings[k]) - length + 1 for k in alone.tolist()], dtype=np.int64)
+        found = [(alone, np.zeros(len(alone), dtype=np.int64), counts, ranks[alone])]
+        if len(several):
+            entry, *rest = first_holders([strings[k] for k in several.tolist()], ranks[several], length)
+            found.append((several[entry], *rest))
+        entry, at, count, first = (np.concatenate(column) for column in zip(*found))
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.array(anchors)[entry]), pa.array(np.array(hashes)[entry]),
+            [pa.array(anchors[entry]), pa.array(np.array(hashes)[entry]),
              pa.array(at.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(first)],
             names=["anchor", "string_hash", "at", "count", "first"])
 
@@ -235,6 +246,8 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     discard(spark, chosen_path)
 
     entries, entries_path = stored(held.groupBy("anchor", "string", "string_hash").agg(F.min("rank").alias("rank")), "entries")
+    places, places_path = stored(held.drop("string"), "shared-places")
+    discard(spark, held_path)
     crowded = checkpointed(entries.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor"))
     columns = ["anchor", "string_hash", "at", "count", "first"]
     first = entries.join(crowded, "anchor", "left_anti").select("anchor", "string_hash", "string", "rank") \
@@ -252,9 +265,9 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     begin = F.col("start") + F.col("at")
     spans = checkpointed(
-        held.select(*KEY, "anchor", "start", "string_hash").join(first, ["anchor", "string_hash"]).where("first < rank")
+        places.join(first, ["anchor", "string_hash"]).where("first < rank")
         .select(*KEY, F.struct(begin.alias("from"), (begin + F.col("count") + length - 1).alias("upto")).alias("span"))
         .groupBy(*KEY).agg(F.collect_list("span").alias("spans")))
-    discard(spark, held_path, first_path)
+    discard(spark, places_path, first_path)
     return texts.join(spans, KEY, "left").select("doc_id", "content", "spans").mapInArrow(
         _without_spans, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")

@@ -215,8 +215,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
 
     ``intact`` tells whether a stored payload still has the length and digest its record states.
     """
+    # a list of names is small, but what it stands for is not: an explicit number keeps the files apart
     files = index.select("file").distinct()
-    files = files.repartition("file")
+    files = files.repartition(max(files.count(), 1), "file")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
@@ -243,9 +244,13 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
 
 
 def archive_history(pages: DataFrame, folder: str, **options) -> DataFrame:
-    """Write the pages, merge the runs and read all records back, in the order of the merged index."""
+    """Write the pages, merge the runs and read all records back.
+
+    ``place`` ascends in the order of the merged index, with gaps: sorted by it, the captures of a URL follow
+    each other by time.
+    """
     index = merge_runs(write_archives(pages, folder, **options))
-    index = checkpointed(index)
+    index = checkpointed(index.withColumn("place", F.monotonically_increasing_id()))
     records = read_archives(index, folder)
-    return (index.select("url_key", "captured_at", "url", "file", "at", "size")
+    return (index.select("url_key", "captured_at", "url", "file", "at", "size", "place")
             .join(records, ["file", "at"]))

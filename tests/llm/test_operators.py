@@ -7,10 +7,12 @@ import math
 import os
 import random
 from collections import Counter
+from functools import reduce
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketeer.llm import lines
@@ -24,7 +26,7 @@ from basketeer.llm.quality import fit_quality, quality_score
 from basketeer.llm.sentencepieces import UnigramEncoder, encode_documents
 from basketeer.llm.simhash import BKTree, fingerprint, one_of_each_group, simhash_components
 from basketeer.llm.toxicity import fit_toxicity, toxicity_score
-from basketeer.llm.warc import LoserTree, archive_history
+from basketeer.llm.warc import LoserTree, archive_history, merge_runs, read_archives, write_archives
 from basketeer.llm.weighted import ConsistentSampler, edit_robustness, likeness
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "ne", "pu", "ra") for b in ("ta", "so", "vi", "de", "zu", "ha")]
@@ -304,6 +306,28 @@ def test_embedding_links_match_brute_force(spark):
 
 # --- archives
 
+def test_embeddings_of_two_lengths_link_among_their_own(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.01, 0.0]), (5, [1.0, 0.0, 0.0]),
+            (6, [0.0, 0.0]), (7, None), (None, [1.0, 0.0])]
+    table = spark.createDataFrame([(*row, 1, "k") for row in rows], "vec_id long, embedding array<double>, key int, of string")
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in link_embeddings(table).collect()}
+    assert found == {1: (1, 1), 2: (1, 1), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6), 7: (0, 7), None: (0, None)}
+
+
+def test_merged_index_is_in_global_order(spark, tmp_path):
+    rng = random.Random(12)
+    pages = [(i, f"https://{rng.choice('abc')}.example/{rng.randrange(40)}", prose(i, 5)) for i in range(300)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    runs = [write_archives(table.where(F.col("page_id") % 8 == k), str(tmp_path), captured_at="2026-02-03T04:05:06Z")
+            for k in range(8)]
+    index = merge_runs(reduce(DataFrame.union, runs))
+    entries = [(r["url_key"], r["captured_at"], r["page_id"]) for r in index.collect()]
+    assert len(entries) == 300 and entries == sorted(entries)
+    records = archive_history(table, str(tmp_path / "again"))
+    assert [r["page_id"] for r in records.orderBy("place").collect()] == [page for *_, page in entries]
+    assert read_archives(index, str(tmp_path)).select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_loser_tree_merges_sorted_runs():
     for k in range(8):
         runs = [sorted(random.Random(k * 10 + i).choices(range(50), k=i * 3)) for i in range(k)]
