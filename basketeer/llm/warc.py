@@ -215,9 +215,9 @@ def read_archives(index: DataFrame, folder: str) -> DataFrame:
 
     ``intact`` tells whether a stored payload still has the length and digest its record states.
     """
-    # a list of names is small, but what it stands for is not: an explicit number keeps the files apart
-    files = index.select("file").distinct()
-    files = files.repartition(max(files.count(), 1), "file")
+    # a list of names is small, but what it stands for is not: dealing them out one by one keeps the files apart
+    files = checkpointed(index.select("file").distinct())
+    files = files.repartition(max(files.count(), 1))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(folder)
