@@ -2,8 +2,8 @@
 
 import pytest
 
-from basketeer.plans import (approximate, assortment, legacy_import, orders, quality, receipts, segments, sequences,
-                             son_stages, taxonomy, temporal, text_jobs, wordcount)
+from basketeer.plans import (approximate, assortment, legacy_import, orders, quality, receipts, search, segments, sequences,
+                             shoppers, son_stages, taxonomy, temporal, text_jobs, wordcount)
 from tests.oracle import difference, duck
 
 CASES = [
@@ -54,6 +54,9 @@ CASES = [
     (sequences.sequential_product_pairs, sequences.SEQUENTIAL_PAIRS_SQL),
     (taxonomy.generalized_rules, taxonomy.GENERALIZED_RULES_SQL),
     (text_jobs.rules_text_roundtrip, text_jobs.TEXT_RULES_SQL),
+    (shoppers.niche_itemsets_job, shoppers.NICHE_ITEMSETS_SQL),
+    (shoppers.situation_rules_job, shoppers.SITUATION_RULES_SQL),
+    (search.review_search_index_job, search.REVIEW_INDEX_SQL),
     (orders.order_brand_itemsets, orders.ORDER_BRAND_ITEMSETS_SQL),
     (orders.order_brand_rules, orders.ORDER_BRAND_RULES_SQL),
     (orders.order_type_rules, orders.ORDER_TYPE_RULES_SQL),
