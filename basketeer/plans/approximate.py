@@ -21,6 +21,7 @@ from basketeer.operators.mining import frequent_itemsets, prepare_baskets
 from basketeer.operators.text import count_tokens, tokenize
 from basketeer.plans.mining_sql import itemsets_sql, sold_items, support_thresholds
 from basketeer.plans.receipts import load_sold_baskets, receipt_lines, sold
+from basketeer.session import checkpointed
 from basketeer.sources.tables import read_table
 
 
@@ -42,17 +43,30 @@ def approx_top_tokens(spark: SparkSession, tables: str, k: int = 100) -> DataFra
     return top.select("token", F.col("freq").cast("double").alias("est_freq"))
 
 
-def approx_heavy_products(spark: SparkSession, tables: str, min_share: float = 0.01) -> DataFrame:
-    """Products on at least ``min_share`` of sold lines, repeated deliveries once."""
-    lines = sold(receipt_lines(spark, tables, ["receipt_id", "line_no", "product_id",
-                                               "line_status"]))
-    per_product = (lines.select("receipt_id", "line_no", "product_id").distinct()
-                   .groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))).cache()
-    total = per_product.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return per_product.select("product_id", F.lit(0.0).alias("est_share")).limit(0)
-    return (per_product.withColumn("est_share", F.col("n") / F.lit(total))
-            .where(F.col("est_share") >= min_share).select("product_id", "est_share"))
+# Lines to count for the shares of products. Among so many, a share is off by 0.001 once in
+# 100,000 times at most, and one near 1% by 0.0005 practically never.
+COUNTED_LINES = 4_000_000
+
+
+def approx_heavy_products(spark: SparkSession, tables: str, min_share: float = 0.01,
+                          counted_lines: int = COUNTED_LINES) -> DataFrame:
+    """Products on about ``min_share`` or more of the sold lines, repeated deliveries once.
+
+    Lines are chosen by a hash of their key, so all copies of a line are in or out together and
+    only about ``counted_lines`` keys are told apart, however large the feed. A smaller feed is
+    counted whole. In a sample, products down to 5% below ``min_share`` are returned, so that
+    none above it is missed.
+    """
+    lines = receipt_lines(spark, tables, ["receipt_id", "line_no", "product_id", "line_status"])
+    part = counted_lines / max(lines.count(), 1)  # the number of rows stands in the footers
+    chosen = sold(lines)
+    if part < 1:
+        chosen = chosen.where(F.pmod(F.xxhash64("receipt_id", "line_no"), F.lit(1 << 30)) < int(part * (1 << 30)))
+        min_share *= 0.95
+    per_product = checkpointed(chosen.select("receipt_id", "line_no", "product_id").distinct()
+                               .groupBy("product_id").agg(F.count("*").alias("n")))
+    total = per_product.agg(F.sum("n")).first()[0] or 1
+    return per_product.select("product_id", (F.col("n") / F.lit(total)).alias("est_share")).where(F.col("est_share") >= min_share)
 
 
 def approx_basket_size_quantiles(spark: SparkSession, tables: str,

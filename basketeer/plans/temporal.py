@@ -8,6 +8,7 @@ same Spark jobs at thresholds scaled to each period's number of baskets.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from basketeer.plans.mining_sql import (RULES_CTES, frequent_itemsets_ctes, item
                                         support_thresholds)
 from basketeer.plans.receipts import ITEMSET_SUPPORT, RULE_CONFIDENCE, load_sold_baskets
 from basketeer.session import checkpointed, scratch_path
+from basketeer.sources.tables import table_exists
 
 
 def utc(spark: SparkSession, ts) -> Column:
@@ -63,13 +65,21 @@ def monthly_itemsets_job(spark: SparkSession, tables: str, out: str | None = Non
 
     Dynamic partition overwrite stages new files and swaps each written month
     in at job commit, so a run that stops midway leaves every month as it was
-    and a rerun completes it.
+    and a rerun completes it. A month that was written before and has no
+    itemsets any more is overwritten with an empty partition.
     """
     path = out if out is not None else scratch_path(spark, "monthly_itemsets")
     result = monthly_itemsets(spark, tables, months)
+    emptied = []
+    if table_exists(spark, path):
+        written = spark.read.schema(MONTHLY_SCHEMA).parquet(path).select("month").distinct()
+        written = written.where(F.col("month").isin(list(months))) if months else written
+        emptied = [r["month"] for r in written.join(result, "month", "left_anti").collect()]
     (result.select("itemset", "freq", "support", "month").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(path))
+    for month in emptied:
+        result.drop("month").limit(0).write.mode("overwrite").parquet(os.path.join(path, f"month={month}"))
     return (spark.read.schema(MONTHLY_SCHEMA).parquet(path)
             .select("month", "itemset", "freq", "support"))
 

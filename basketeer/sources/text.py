@@ -15,12 +15,25 @@ from pyspark.sql import functions as F
 WRITE_MODES = ("errorifexists", "error", "overwrite")
 
 
+def visible(scan: DataFrame, path: str) -> DataFrame:
+    """The rows of a scan of ``path``, without files in hidden folders below it.
+
+    A plain scan skips names that start with ``_`` or ``.``, but reads folders named like ``_x=1``.
+    Spark applies this filter to the list of files, before it reads any.
+    """
+    jvm = scan.sparkSession.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    root = root.getFileSystem(scan.sparkSession.sparkContext._jsc.hadoopConfiguration()).makeQualified(root)
+    depth = len([part for part in root.toUri().getPath().split("/") if part])
+    # scheme://authority/ and the folders of the input come first; a glob has as many as it matches
+    below = F.regexp_replace("_metadata.file_path", rf"^[a-z0-9+.-]+:(//[^/]*)?(/+[^/]+){{{depth}}}", "")
+    return scan.where(~below.rlike("/[_.]"))
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of every visible file under ``path``: column ``line``."""
-    return (spark.read.option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "[^_.]*")
-            .text(path)
-            .withColumnRenamed("value", "line"))
+    scan = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "[^_.]*").text(path)
+    return visible(scan, path).select(F.col("value").alias("line"))
 
 
 def _check_mode(mode: str) -> str:

@@ -101,11 +101,21 @@ def updated_sets(earlier: DataFrame, batch: DataFrame, listed: DataFrame, min_su
     return _listed(counts, n, min_count, unlisted)
 
 
+def frequent_sets(listed: DataFrame) -> DataFrame:
+    """``itemset, freq, support`` of the listed sets that reach the threshold."""
+    return listed.where((F.size("itemset") > 0) & (F.col("freq") >= F.col("min_count"))) \
+        .select("itemset", "freq", (F.col("freq") / F.col("baskets")).alias("support"))
+
+
 def start_incremental_itemsets(spark: SparkSession, landing: str, items_table: str,
                                itemsets_table: str, checkpoint: str, min_support=0.003,
                                files_per_batch: int = 1,
                                available_now: bool = False) -> StreamingQuery:
-    """Start the refresh stream; each batch ends with a fresh itemsets table."""
+    """Start the refresh stream; each batch ends with a fresh itemsets table.
+
+    The listed sets are kept beside it, in ``<itemsets_table>-listed``.
+    """
+    listed_table = itemsets_table.rstrip("/") + "-listed"
     feed = read_feed(spark, landing, max_files_per_trigger=files_per_batch)
     pairs = (feed.where(F.col("receipt_id").isNotNull() & (F.col("line_status") == "sold")
                         & F.col("product_id").isNotNull())
@@ -114,15 +124,17 @@ def start_incremental_itemsets(spark: SparkSession, landing: str, items_table: s
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.distinct(), items_table, batch_id)
         items = spark.read.schema(ITEMS_SCHEMA).parquet(items_table)
-        # a replayed batch starts from the result before it
-        before = [i for i in complete_batches(spark, itemsets_table) if i < batch_id]
+        # a replayed batch starts from the sets listed before it
+        before = [i for i in complete_batches(spark, listed_table) if i < batch_id]
         if before:
-            listed = spark.read.schema(LISTED_SCHEMA).parquet(batch_path(itemsets_table, before[-1]))
+            listed = spark.read.schema(LISTED_SCHEMA).parquet(batch_path(listed_table, before[-1]))
             result = updated_sets(items.where(F.col("batch_id") < batch_id), items.where(F.col("batch_id") == batch_id),
                                   listed, min_support)
         else:
             result = mined_sets(items.where(F.col("batch_id") <= batch_id), min_support)
-        write_batch(result, itemsets_table, batch_id)
+        write_batch(result, listed_table, batch_id)
+        listed = spark.read.schema(LISTED_SCHEMA).parquet(batch_path(listed_table, batch_id))
+        write_batch(frequent_sets(listed), itemsets_table, batch_id)
 
     writer = (pairs.writeStream.outputMode("append").foreachBatch(sink)
               .option("checkpointLocation", checkpoint))
@@ -132,7 +144,5 @@ def start_incremental_itemsets(spark: SparkSession, landing: str, items_table: s
 
 
 def read_itemsets(spark: SparkSession, itemsets_table: str) -> DataFrame:
-    """The frequent itemsets after the latest batch: ``itemset, freq, support``."""
-    listed = spark.read.schema(LISTED_SCHEMA).parquet(newest_complete_batch(spark, itemsets_table))
-    return listed.where((F.size("itemset") > 0) & (F.col("freq") >= F.col("min_count"))) \
-        .select("itemset", "freq", (F.col("freq") / F.col("baskets")).alias("support"))
+    return spark.read.schema("itemset array<bigint>, freq bigint, support double") \
+        .parquet(newest_complete_batch(spark, itemsets_table))

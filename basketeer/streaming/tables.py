@@ -46,13 +46,6 @@ def read_summed(spark: SparkSession, table: str, schema: str, keys, values) -> D
     return rows.groupBy(*keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in values])
 
 
-def table_exists(spark: SparkSession, table: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
-
-
 def complete_batches(spark: SparkSession, table: str) -> list[int]:
     """Ids of the batches whose write has finished, ascending; a stopped write does not count."""
     jvm = spark.sparkContext._jvm

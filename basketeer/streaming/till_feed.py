@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketeer.streaming.tables import (ANY_AGE, batch_path, complete_batches, read_latest,
-                                       read_summed, table_exists, write_batch)
+from basketeer.sources.tables import table_exists
+from basketeer.streaming.tables import (ANY_AGE, batch_path, complete_batches, newest_complete_batch, read_latest,
+                                        read_summed, write_batch)
 
 LINE_SCHEMA = ("receipt_id bigint, line_no int, product_id bigint, qty int, "
                "unit_price decimal(10,2), line_status string, scanned_at timestamp, "
@@ -62,22 +63,26 @@ def start_product_line_counts(spark: SparkSession, landing: str, table: str, che
 
     Recognising repeats across the whole stream needs the keys of all lines
     seen; they sit in the state store, partitioned by key over the cluster.
-    Each batch adds the lines new to it as per-product increments.
+    Each batch adds its new lines to the counts before it and writes the counts of all products, a table no
+    larger than the range. A replayed batch starts from the same counts and replaces its own.
     """
     lines = read_feed(spark, landing, max_files_per_trigger) \
         .where(F.col("receipt_id").isNotNull() & _sold())
     first_copies = lines.dropDuplicates(["receipt_id", "line_no"])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("product_id").agg(
-            F.count(F.lit(1)).alias("n_lines"), F.sum(F.col("qty").cast("bigint")).alias("qty"))
-        write_batch(delta, table, batch_id)
+        counts = batch.select("product_id", F.lit(1).cast("bigint").alias("n_lines"), F.col("qty").cast("bigint"))
+        before = [b for b in complete_batches(batch.sparkSession, table) if b < batch_id]
+        if before:
+            counts = counts.union(batch.sparkSession.read.schema(PRODUCT_COUNTS_SCHEMA).parquet(batch_path(table, before[-1])))
+        write_batch(counts.groupBy("product_id").agg(F.sum("n_lines").alias("n_lines"), F.sum("qty").alias("qty")),
+                    table, batch_id)
 
     return _start(first_copies, "append", sink, checkpoint, available_now)
 
 
 def read_product_line_counts(spark: SparkSession, table: str) -> DataFrame:
-    return read_summed(spark, table, PRODUCT_COUNTS_SCHEMA, ["product_id"], ["n_lines", "qty"])
+    return spark.read.schema(PRODUCT_COUNTS_SCHEMA).parquet(newest_complete_batch(spark, table))
 
 
 # --- baskets assembled from on-time rows ---------------------------------------

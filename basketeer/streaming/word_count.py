@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketeer.operators.text import tokenize
+from basketeer.sources.text import visible
 from basketeer.streaming.tables import ANY_AGE, read_latest, write_batch
 
 COUNTS_SCHEMA = "token string, freq bigint"
@@ -24,10 +25,10 @@ def start_word_count(spark: SparkSession, landing: str, table: str, checkpoint:
                      available_now: bool = False) -> StreamingQuery:
     """Start the stream; with ``available_now`` it stops once the folder is drained."""
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true") \
-        .option("maxFileAge", ANY_AGE)
+        .option("pathGlobFilter", "[^_.]*").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    lines = reader.load(landing).withColumnRenamed("value", "line")
+    lines = visible(reader.load(landing), landing).select(F.col("value").alias("line"))
     counts = tokenize(lines, "line").groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(lambda df, batch_id: write_batch(df, table, batch_id))

@@ -6,8 +6,6 @@ from fractions import Fraction
 from itertools import combinations
 from math import ceil
 
-from pyspark.sql import functions as F
-
 from basketeer.streaming import incremental
 
 ITEMS = "receipt_id long, product_id long"
@@ -39,7 +37,7 @@ def test_every_batch_equals_mining_all_baskets(spark, monkeypatch):
             else incremental.updated_sets(earlier, new, listed, "0.1")
         listed = listed.checkpoint()
         so_far = so_far + batch
-        frequent = listed.where((F.size("itemset") > 0) & (F.col("freq") >= F.col("min_count"))).collect()
+        frequent = incremental.frequent_sets(listed).collect()
         assert {tuple(r["itemset"]): r["freq"] for r in frequent} == enumerated(so_far, "0.1")
         assert len(frequent) == len({tuple(r["itemset"]) for r in frequent})
     assert 1 <= len(mined) < 5
