@@ -1,20 +1,22 @@
-"""Exact frequent itemset mining, level by level, as Spark jobs.
-
-The miner follows Apriori (Agrawal and Srikant, 1994) but counts by *prefix
-growth* instead of generating candidates on the driver:
+"""Exact frequent itemset mining as Spark jobs.
 
 1. Count single items with a partial aggregate and keep the frequent ones.
-2. Drop infrequent items from every basket (a semi-join and one regroup).
-3. Keep a frontier of ``(itemset, tail)`` rows, where ``tail`` holds the
-   basket's items after the itemset's last item. Exploding the tail gives every
-   one-item extension; a grouped count keeps the frequent ones, and a semi-join
-   keeps only the frontier rows whose itemset survived.
-
-Every step is a Spark explode, aggregate or join, so no basket, group or
-candidate list ever passes through the driver or a single task. A hot item
-(one on a third of all baskets) is absorbed by the map-side partial aggregate.
-Each level is checkpointed, which keeps plans small and lets a lost executor
-be recovered from the last level rather than from the raw input.
+2. Drop infrequent items from every basket and order the rest, rarest first.
+3. Deal the baskets to *blocks* of bounded size, and find the itemsets of each
+   block in one task (see :mod:`basketeer.operators.bitmaps`). There are two ways:
+
+   - Where the threshold is a fair share of the baskets, each block holds some of
+     the baskets and is mined at its share of the threshold (Savasere, Omiecinski
+     and Navathe, 1995). Itemsets that might reach the threshold are then counted
+     in the blocks that have not reported them.
+   - Where it is lower, such shares would let chance sets through. Each block then
+     holds what the baskets with a certain prefix have after it (Li et al., 2008),
+     and its counts are final. Only more frequent items come after an item, so a
+     hot item has little after it. A prefix in too many baskets for one block
+     is extended by one more item, by an explode and a grouped count.
+
+No basket, group or candidate list ever passes whole through the driver or a single task,
+and each basket is sent once per item at most, not once per itemset that it holds.
 
 All operators accept grouping columns ``by``: each group (a chunk, a store, a
 month, a time window) is mined on its own baskets at its own threshold, in the
@@ -23,17 +25,23 @@ same jobs as every other group.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketeer.functions.sets import item_set
 from basketeer.functions.thresholds import count_threshold, scaled_group_threshold
+from basketeer.operators.bitmaps import block_itemsets, count_in_block
 from basketeer.session import checkpointed
 
 # A side with at most this many rows is broadcast to the other side's tasks;
 # larger sides go through a shuffle join. The count is measured, never guessed.
 BROADCAST_ROWS = 200_000
+# Baskets that one task mines at a time.
+BLOCK_BASKETS = 50_000
+# A threshold of at least one basket in so many is shared out to blocks of baskets.
+SHARED_OUT = 500
 
 
 def semi_join(big: DataFrame, small: DataFrame, on, n_small: int | None,
@@ -84,16 +92,6 @@ def _finish(levels, keys: _Keys) -> DataFrame:
     return out
 
 
-def _missing_subsets(fk: DataFrame, prev: DataFrame, by, k: int, n_prev: int) -> DataFrame:
-    """Itemsets of ``fk`` with some (k-1)-subset absent from ``prev``."""
-    subsets = fk.select(*by, "itemset", F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i")) \
-        .select(*by, "itemset",
-                F.filter("itemset", lambda x, j: j != F.col("_i")).alias("_sub"))
-    missing = semi_join(subsets, prev.select(*by, F.col("itemset").alias("_sub")),
-                        [*by, "_sub"], n_prev, how="left_anti")
-    return missing.select(*by, "itemset").distinct()
-
-
 def _item_codes(f1: DataFrame) -> DataFrame:
     """``(_item, _code)``: dense codes for the frequent items, in item order.
 
@@ -119,35 +117,112 @@ def _decode(level: DataFrame, keys: _Keys, codes: DataFrame, n_codes: int) -> Da
             .select(*keys.all, F.col("_pairs._item").alias("itemset"), "freq"))
 
 
-def _pair_partners(f2: DataFrame, keys: _Keys) -> DataFrame:
-    """``(*by, _last, _partners)``: for each item, the larger items it is frequent with."""
-    return checkpointed(
-        f2.select(*keys.by, F.col("itemset")[0].alias("_last"), F.col("itemset")[1].alias("_b"))
-        .groupBy(*keys.by, "_last").agg(F.array_sort(F.collect_list("_b")).alias("_partners")))
+def _block_fields(baskets: DataFrame, keys: _Keys) -> list[T.StructField]:
+    return [baskets.schema[c] for c in (*keys.all, "_blocks", "_block")] \
+        + [T.StructField("itemset", T.ArrayType(baskets.schema["tail"].dataType.elementType)),
+           T.StructField("freq", T.LongType())]
+
+
+def _mine_blocks(blocks: DataFrame, keys: _Keys, max_size: int | None, apart: dict) -> DataFrame:
+    """``(*keys, _blocks, _block, itemset, freq)``: itemsets longer than one in ``_least`` baskets of a block."""
+    fields = _block_fields(blocks, keys)
+    names = [f.name for f in fields[:-2]]
+
+    def mine(key: tuple, rows: pa.Table) -> pa.Table:
+        *same, least, prefix = key
+        itemsets, freq = block_itemsets(rows["tail"], least.as_py(), prefix.values, max_size, apart)
+        return pa.table([*[pa.repeat(value, len(freq)) for value in same], itemsets, pa.array(freq)],
+                        names=[*names, "itemset", "freq"])
+
+    return blocks.groupBy(*names, "_least", "itemset").applyInArrow(mine, T.StructType(fields))
+
 
+def _count_in_blocks(blocks: DataFrame, itemsets: DataFrame, keys: _Keys) -> DataFrame:
+    """The count of each of the ``itemsets`` in the block that stands beside it."""
+    fields = _block_fields(blocks, keys)
+    names = [f.name for f in fields[:-2]]
 
-def _prune_tails(frontier: DataFrame, partners: DataFrame, n_pairs: int, keys: _Keys) -> DataFrame:
-    """Keep in each tail only items that form a frequent pair with the itemset's last item.
+    def count(baskets: pa.Table, asked: pa.Table) -> pa.Table:
+        freq = count_in_block(baskets["tail"], asked["itemset"]) if len(asked) else []
+        return asked.select([*names, "itemset"]).append_column("freq", pa.array(freq, pa.int64()))
 
-    Tails only ever shrink from level to level, so after this step every tail
-    item pairs frequently with *every* item of its itemset: the Apriori test
-    on 2-subsets, done per row before any extension is counted. Rows left
-    with an empty tail cannot grow and are dropped.
+    return blocks.groupBy(*names).cogroup(itemsets.groupBy(*names)).applyInArrow(count, T.StructType(fields))
+
+
+def _shared_out(baskets: DataFrame, keys: _Keys, max_size: int | None, apart: dict) -> DataFrame:
+    """``(*keys, itemset, freq)`` from blocks of baskets, each mined at its share of the threshold.
+
+    The shares are rounded up, so a set that misses all of them misses the threshold too.
     """
-    with_last = frontier.withColumn("_last", F.element_at("itemset", -1))
-    joined = semi_join(with_last, partners, [*keys.by, "_last"], n_pairs, how="inner")
-    return (joined.select(*keys.all, "itemset",
-                          F.array_intersect("tail", "_partners").alias("tail"))
-            .where(F.size("tail") > 0))
+    n_blocks = F.ceil(keys.n / F.lit(BLOCK_BASKETS)).cast("int")
+    share = F.ceil(keys.min / F.col("_blocks")).cast("bigint")
+    blocks = baskets.withColumn("_blocks", n_blocks) \
+        .withColumn("_block", F.pmod("_bid", "_blocks").cast("int")).withColumn("_least", share).drop("_bid")
+    found = checkpointed(_mine_blocks(blocks, keys, max_size, apart))
+    if found.where(F.col("_blocks") > 1).isEmpty():
+        return found.select(*keys.all, "itemset", "freq")
+    # codes and items are in basket order in every block, so equal sets are equal arrays once sorted
+    found = found.withColumn("itemset", F.array_sort("itemset"))
+    silent = F.col("_blocks") - F.size("_seen")
+    hopeful = checkpointed(
+        found.groupBy(*keys.all, "_blocks", "itemset")
+        .agg(F.sum("freq").alias("freq"), F.collect_set("_block").alias("_seen"))
+        .where(F.col("freq") + silent * (share - 1) >= keys.min))
+    every = F.sequence(F.lit(0), F.col("_blocks") - 1)
+    asked = hopeful.select(*keys.all, "_blocks", F.explode(F.array_except(every, "_seen")).alias("_block"), "itemset")
+    columns = [*keys.all, "itemset", "freq"]
+    return (hopeful.select(*columns).unionByName(_count_in_blocks(blocks, asked, keys).select(*columns))
+            .groupBy(*keys.all, "itemset").agg(F.sum("freq").alias("freq"))
+            .where(F.col("freq") >= keys.min))
+
+
+def _without_apart(frontier: DataFrame, apart: DataFrame | None) -> DataFrame:
+    """Drop from each tail the items that may not stand with the itemset's last item."""
+    if apart is None:
+        return frontier
+    last = apart.select(F.col("_item").alias("_last"), "_others")
+    return frontier.withColumn("_last", F.element_at("itemset", -1)).join(last, "_last", "left") \
+        .withColumn("tail", F.when(F.col("_others").isNull(), F.col("tail"))
+                    .otherwise(F.array_except("tail", "_others"))).drop("_last", "_others")
+
+
+def _by_prefix(baskets: DataFrame, keys: _Keys, f1: DataFrame, max_size: int | None, apart: dict,
+               apart_rows: DataFrame | None) -> DataFrame:
+    """``(*keys, itemset, freq)`` from blocks of what baskets with the same prefix have after it."""
+    frontier = _without_apart(extend(baskets, keys.all), apart_rows)
+    prefixes, size, found, blocks = f1, 1, [], None
+    while True:
+        large = prefixes.where(F.col("freq") > BLOCK_BASKETS).select(*keys.by, "itemset")
+        n_large = large.count()
+        on = [*keys.by, "itemset"]
+        rows = frontier.where(F.size("tail") > 0)
+        small = semi_join(rows, large, on, n_large, how="left_anti") if n_large else rows
+        blocks = small if blocks is None else blocks.unionByName(small)
+        if not n_large:
+            break
+        size += 1
+        longer = extend(semi_join(rows, large, on, n_large), keys.all)
+        prefixes = checkpointed(longer.groupBy(*keys.all, "itemset").agg(F.count(F.lit(1)).alias("freq"))
+                                .where(F.col("freq") >= keys.min))
+        found.append(prefixes)
+        if size == max_size:
+            break
+        frontier = checkpointed(_without_apart(
+            semi_join(longer.where(F.size("tail") > 0), prefixes.select(*on), on, prefixes.count()), apart_rows))
+    blocks = blocks.withColumns({"_blocks": F.lit(1), "_block": F.lit(0), "_least": F.lit(keys.min).cast("bigint")})
+    result = checkpointed(_mine_blocks(blocks, keys, max_size, apart)).select(*keys.all, "itemset", "freq")
+    for level in found:
+        result = result.unionByName(level)
+    return result
 
 
-def mine_levels(baskets: DataFrame, keys: _Keys, max_size: int | None = None,
-                exclude_pairs: DataFrame | None = None) -> DataFrame:
-    """Level-wise mining of baskets ``(*keys, items, _bid)`` from :func:`prepare_baskets`.
+def mine_itemsets(baskets: DataFrame, keys: _Keys, max_size: int | None = None,
+                  exclude_pairs: DataFrame | None = None) -> DataFrame:
+    """Frequent itemsets of baskets ``(*keys, items, _bid)`` from :func:`prepare_baskets`.
 
     ``exclude_pairs`` (columns ``itemset``, two sorted items) lists pairs that
-    may not occur together in a result, such as an item and its ancestor;
-    longer itemsets are then kept only if all their subsets were kept.
+    may not occur together in a result, such as an item and its ancestor. Those
+    of frequent items are sent to every task, as in a broadcast join.
     Items that are not integers are mined as dense integer codes after the
     first level, which keeps the wide intermediate rows short.
     """
@@ -157,66 +232,44 @@ def mine_levels(baskets: DataFrame, keys: _Keys, max_size: int | None = None,
                       .agg(F.count(F.lit(1)).alias("freq"))
                       .where(F.col("freq") >= keys.min))
     n1 = f1.count()
-    levels = [f1.select(*keys.all, F.array("_item").alias("itemset"), "freq")]
+    singles = f1.select(*keys.all, F.array("_item").alias("itemset"), "freq")
     if n1 == 0 or max_size == 1:
-        return _finish(levels, keys)
+        return _finish([singles], keys)
 
-    kept = semi_join(exploded, f1.select(*keys.by, "_item"), [*keys.by, "_item"], n1)
     encode = not isinstance(item_type.elementType, T.IntegralType)
-    codes, n_codes = None, 0
+    codes, n_codes, known = None, 0, f1
     if encode:
         codes = _item_codes(f1)
         n_codes = codes.count()
-        kept = semi_join(kept, codes, ["_item"], n_codes, how="inner") \
-            .drop("_item").withColumnRenamed("_code", "_item")
-        if exclude_pairs is not None:
-            a = codes.select(F.col("_item").alias("_a"), F.col("_code").alias("_ca"))
-            b = codes.select(F.col("_item").alias("_b"), F.col("_code").alias("_cb"))
-            exclude_pairs = (exclude_pairs.select(F.col("itemset")[0].alias("_a"),
-                                                  F.col("itemset")[1].alias("_b"))
-                             .join(a, "_a").join(b, "_b")
-                             .select(F.array_sort(F.array("_ca", "_cb")).alias("itemset")))
-    mined_type = T.ArrayType(T.LongType()) if encode else item_type
+        known = checkpointed(semi_join(f1, codes, ["_item"], n_codes, how="inner"))
+    code = F.col("_code" if encode else "_item")
+    apart, apart_rows = {}, None
+    if exclude_pairs is not None:
+        coded = known.select("_item", code.alias("_c")).distinct()
+        pairs = exclude_pairs.select(F.col("itemset")[0].alias("_a"), F.col("itemset")[1].alias("_b")) \
+            .join(coded.toDF("_a", "_ca"), "_a").join(coded.toDF("_b", "_cb"), "_b").select("_ca", "_cb")
+        apart_rows = checkpointed(pairs.union(pairs.select("_cb", "_ca")).toDF("_item", "_other")
+                                  .groupBy("_item").agg(F.collect_set("_other").alias("_others")))
+        apart = {row["_item"]: row["_others"] for row in apart_rows.collect()}
+    rank = known.select(*keys.by, "_item", F.struct("freq", code.alias("item")).alias("_ranked"))
     pruned = checkpointed(
-        kept.groupBy(*keys.all, "_bid")
-        .agg(F.array_sort(F.collect_list("_item")).alias("tail"))
-        .where(F.size("tail") >= 2)
-        .select(*keys.all, F.array().cast(mined_type).alias("itemset"), "tail"))
-    frontier = extend(pruned, keys.all).where(F.size("tail") > 0)
-    prev, n_prev, k = None, n1, 1
-    partners, n_pairs = None, 0
-    deeper = []
-    while max_size is None or k < max_size:
-        k += 1
-        ext = extend(frontier, keys.all)
-        fk = (ext.groupBy(*keys.all, "itemset")
-              .agg(F.count(F.lit(1)).alias("freq"))
-              .where(F.col("freq") >= keys.min))
-        if exclude_pairs is not None:
-            if k == 2:
-                fk = fk.join(exclude_pairs.select("itemset").distinct(), "itemset", "left_anti")
-            else:
-                fk = fk.join(_missing_subsets(fk, prev, keys.by, k, n_prev),
-                             [*keys.by, "itemset"], "left_anti")
-        fk = checkpointed(fk)
-        nk = fk.count()
-        if nk == 0:
-            break
-        deeper.append(fk)
-        prev, n_prev = fk, nk
-        if max_size is not None and k >= max_size:
-            break
-        if k == 2:
-            partners, n_pairs = _pair_partners(fk, keys), nk
-        survivors = semi_join(ext.where(F.size("tail") > 0), fk.select(*keys.by, "itemset"),
-                              [*keys.by, "itemset"], nk)
-        frontier = checkpointed(_prune_tails(survivors, partners, n_pairs, keys))
-    if encode and deeper:
-        merged = deeper[0]
-        for level in deeper[1:]:
-            merged = merged.unionByName(level)
-        deeper = [_decode(merged, keys, codes, n_codes)]
-    return _finish(levels + deeper, keys)
+        semi_join(exploded, rank, [*keys.by, "_item"], n1, how="inner").groupBy(*keys.all, "_bid")
+        .agg(F.array_sort(F.collect_list("_ranked")).alias("_ranked"))
+        .where(F.size("_ranked") >= 2)
+        .select(*keys.all, "_bid", F.col("_ranked.item").alias("tail")))
+    pruned = pruned.withColumn("itemset", F.array().cast(pruned.schema["tail"].dataType))
+
+    fair = keys.min * F.lit(SHARED_OUT) >= keys.n
+    kinds = {row[0] for row in f1.select(fair).distinct().collect()}
+    longer = []
+    if True in kinds:
+        longer.append(_shared_out(pruned.where(fair), keys, max_size, apart))
+    if False in kinds:
+        first = known.where(~fair).select(*keys.by, F.array(code).alias("itemset"), "freq")
+        longer.append(_by_prefix(pruned.where(~fair), keys, first, max_size, apart, apart_rows))
+    merged = longer[0] if len(longer) == 1 else longer[0].unionByName(longer[1])
+    merged = checkpointed(merged.withColumn("itemset", F.array_sort("itemset")))
+    return _finish([singles, _decode(merged, keys, codes, n_codes) if encode else merged], keys)
 
 
 def empty_itemsets(spark, item_type, by_fields=()) -> DataFrame:
@@ -227,7 +280,7 @@ def empty_itemsets(spark, item_type, by_fields=()) -> DataFrame:
 
 
 def prepare_baskets(baskets: DataFrame, by=(), items: str = "items") -> DataFrame:
-    """Canonical baskets ``(*by, items, _bid)``, checkpointed because every level rereads them.
+    """Canonical baskets ``(*by, items, _bid)``, checkpointed because several steps read them.
 
     ``_bid`` numbers the baskets; it is assigned before the checkpoint, so a
     recomputed task can never renumber them.
@@ -246,8 +299,8 @@ def frequent_itemsets(baskets: DataFrame, min_support=None, min_count=None,
 
     Give exactly one of ``min_count`` (a basket count) and ``min_support`` (a
     fraction of the ``N`` baskets, resolved to ``ceil(min_support * N)``); the
-    threshold is inclusive. ``method`` is ``"apriori"`` (level-wise prefix
-    growth, the default), ``"son"`` (two passes over hashed chunks, see
+    threshold is inclusive. ``method`` is ``"apriori"`` (blocks of
+    baskets or of prefixes, the default), ``"son"`` (two passes over hashed chunks, see
     :mod:`basketeer.operators.son`) or ``"fpgrowth"`` (Spark ML's parallel
     FP-growth). All three return the same rows. ``n_chunks`` is for ``"son"``;
     left out, it is four, or fewer where that keeps each chunk's share of the
@@ -269,7 +322,7 @@ def frequent_itemsets(baskets: DataFrame, min_support=None, min_count=None,
     if threshold > n:
         return empty_itemsets(spark, item_type)
     if method == "apriori":
-        return mine_levels(prepared, _Keys((), threshold, n), max_size, exclude_pairs)
+        return mine_itemsets(prepared, _Keys((), threshold, n), max_size, exclude_pairs)
     if method == "son":
         from basketeer.operators.son import son_itemsets
         chunks = n_chunks if n_chunks is not None else max(1, min(4, threshold // 2))
@@ -338,4 +391,4 @@ def grouped_frequent_itemsets(baskets: DataFrame, by, min_support=None, min_coun
         by_fields = [prepared.schema[c] for c in by]
         item_type = prepared.schema["items"].dataType.elementType
         return empty_itemsets(spark, item_type, by_fields)
-    return mine_levels(with_thresholds, keys, max_size, exclude_pairs)
+    return mine_itemsets(with_thresholds, keys, max_size, exclude_pairs)
