@@ -22,12 +22,19 @@ COUNTS_SCHEMA = "token string, freq bigint"
 
 def start_word_count(spark: SparkSession, landing: str, table: str, checkpoint: str,
                      max_files_per_trigger: int | None = None,
-                     available_now: bool = False) -> StreamingQuery:
-    """Start the stream; with ``available_now`` it stops once the folder is drained."""
+                     available_now: bool = False,
+                     max_bytes_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the stream; with ``available_now`` it stops once the folder is drained.
+
+    Every batch costs a round over all partitions of the totals, however little it brings. So where
+    many small files land, limit batches by ``max_bytes_per_trigger`` and not by a number of files.
+    """
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true") \
         .option("pathGlobFilter", "[^_.]*").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes_per_trigger))
     lines = visible(reader.load(landing), landing).select(F.col("value").alias("line"))
     counts = tokenize(lines, "line").groupBy("token").agg(F.count(F.lit(1)).alias("freq"))
     writer = (counts.writeStream.outputMode("update")

@@ -166,3 +166,14 @@ def test_word_count_stream_survives_restart(spark, tmp_path):
     got = {r["token"]: r["freq"] for r in word_count.read_word_counts(spark, table).collect()}
     assert got == {"x": 2, "y": 2, "z": 1}
     assert word_count.read_word_counts(spark, table).agg(F.sum("freq")).first()[0] == 5
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    landing, table, ckpt = str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "c")
+    (tmp_path / "in").mkdir()
+    for i in range(12):
+        (tmp_path / "in" / f"{i}.txt").write_text("bread milk\n")
+    word_count.start_word_count(spark, landing, table, ckpt, available_now=True,
+                                max_bytes_per_trigger=66).awaitTermination()
+    assert len(list((tmp_path / "t").glob("batch_id=*"))) == 2
+    assert {r["token"]: r["freq"] for r in word_count.read_word_counts(spark, table).collect()} == {"bread": 12, "milk": 12}
