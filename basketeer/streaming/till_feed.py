@@ -146,13 +146,12 @@ BASKET_ITEMS_SCHEMA = "receipt_id bigint, product_id bigint"
 PAIR_COUNTS_SCHEMA = "product_a bigint, product_b bigint, n_baskets bigint"
 
 
-def _new_pairs(fresh: DataFrame, known: DataFrame) -> DataFrame:
-    """Pairs that the fresh items complete, among themselves and with those known of their receipts."""
-    added = fresh.select("receipt_id", F.col("product_id").alias("added"))
-    among = added.join(fresh, "receipt_id").where(F.col("added") < F.col("product_id"))
-    with_known = added.join(known, "receipt_id")
-    return among.unionByName(with_known).select(F.least("added", "product_id").alias("product_a"),
-                                                F.greatest("added", "product_id").alias("product_b"))
+def _completed_pairs(baskets: DataFrame) -> DataFrame:
+    """Pairs that the ``fresh`` items complete, among themselves and with those ``known`` of their receipts."""
+    others = F.concat("known", F.slice("fresh", F.col("_i") + 2, F.size("fresh")))
+    return baskets.select("known", "fresh", F.posexplode("fresh").alias("_i", "_x")) \
+        .select("_x", F.explode(others).alias("_y")) \
+        .select(F.least("_x", "_y").alias("product_a"), F.greatest("_x", "_y").alias("product_b"))
 
 
 def start_pair_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -170,16 +169,20 @@ def start_pair_counts(spark: SparkSession, landing: str, table: str, checkpoint:
     items, pairs = os.path.join(table, "items"), os.path.join(table, "pairs")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        session, received = batch.sparkSession, batch.distinct()
+        session, rows = batch.sparkSession, batch.withColumn("earlier", F.lit(False))
         if table_exists(session, items):
-            earlier = session.read.schema(BASKET_ITEMS_SCHEMA + ", batch_id bigint").parquet(items) \
-                .where(F.col("batch_id") < batch_id).drop("batch_id")
-        else:
-            earlier = session.createDataFrame([], BASKET_ITEMS_SCHEMA)
-        write_batch(received.join(earlier, ["receipt_id", "product_id"], "left_anti"), items, batch_id)
-        fresh = session.read.schema(BASKET_ITEMS_SCHEMA).parquet(batch_path(items, batch_id))
-        write_batch(_new_pairs(fresh, earlier).groupBy("product_a", "product_b")
+            rows = rows.union(session.read.schema(BASKET_ITEMS_SCHEMA + ", batch_id bigint").parquet(items)
+                              .where(F.col("batch_id") < batch_id).drop("batch_id").withColumn("earlier", F.lit(True)))
+        product = F.col("product_id")
+        # one shuffle brings a receipt's known and received items together, for both tables
+        baskets = rows.groupBy("receipt_id").agg(F.collect_set(F.when(F.col("earlier"), product)).alias("known"),
+                                                 F.collect_set(F.when(~F.col("earlier"), product)).alias("received")) \
+            .select("receipt_id", "known", F.array_except("received", "known").alias("fresh")) \
+            .where(F.size("fresh") > 0).persist()
+        write_batch(baskets.select("receipt_id", F.explode("fresh").alias("product_id")), items, batch_id)
+        write_batch(_completed_pairs(baskets).groupBy("product_a", "product_b")
                     .agg(F.count(F.lit(1)).alias("n_baskets")), pairs, batch_id)
+        baskets.unpersist()
 
     return _start(lines, "append", sink, checkpoint, available_now)
 
