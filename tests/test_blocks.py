@@ -1,16 +1,19 @@
 """Mining in blocks: results must not depend on how many blocks the baskets are dealt to."""
 
+import itertools
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketeer.operators import mining
+from basketeer.operators.rules import derive_rules
 from tests.test_mining import as_dict, brute_force
 
 
 @pytest.fixture(scope="module")
 def made_up():
+    """Baskets made up for these tests: a few common items and some rare ones."""
     rng = random.Random(7)
     return [sorted({min(int(rng.expovariate(0.25)), 14) for _ in range(rng.randint(1, 9))}) for _ in range(160)]
 
@@ -44,3 +47,13 @@ def test_groups_of_either_kind_are_mined_together(spark, monkeypatch, made_up):
     found = mining.grouped_frequent_itemsets(df, "g", thresholds=thresholds)
     assert as_dict(found.where(F.col("g") == "x")) == brute_force(made_up, 10)
     assert as_dict(found.where(F.col("g") == "y")) == brute_force(made_up, 20)
+
+
+def test_rules_from_itemsets_of_blocks(spark, monkeypatch, made_up):
+    monkeypatch.setattr(mining, "BLOCK_BASKETS", 30)
+    df = spark.createDataFrame([(b,) for b in made_up], "items array<bigint>")
+    counts = brute_force(made_up, 12)
+    expected = {(x, tuple(i for i in z if i not in x)): n / counts[x] for z, n in counts.items()
+                for size in range(1, len(z)) for x in itertools.combinations(z, size) if n / counts[x] >= 0.5}
+    rules = derive_rules(mining.frequent_itemsets(df, min_count=12), 0.5).collect()
+    assert {(tuple(r["antecedent"]), tuple(r["consequent"])): r["confidence"] for r in rules} == expected
