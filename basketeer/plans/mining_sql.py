@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for frequent itemsets and rules, used as test oracles.
 
 Enumerating every subset of every basket in SQL explodes on wide baskets, so
-the SQL is level-wise like the Spark miner: level ``k`` extends only the
+the SQL is level-wise: level ``k`` extends only the
 occurrences of frequent ``(k-1)``-itemsets. The levels are written out up to
 ``MAX_LEVELS``, far beyond the deepest itemset these analyses produce.
 
