@@ -3,10 +3,11 @@
 For each frequent Z with two or more items and each non-empty proper subset
 X, with Y = Z \\ X: ``support = freq(Z) / N``, ``confidence = freq(Z) / freq(X)``
 and ``lift = freq(Z) * N / (freq(X) * freq(Y))``, which is the same number for
-X -> Y and Y -> X, to the last digit. Y may hold several items. Subsets
-are enumerated as bit masks ``1 .. 2^k - 2`` with an explode, and the counts of
-X and Y come from two equi-joins back to the itemsets, so the work stays in
-Spark however many itemsets there are.
+X -> Y and Y -> X, to the last digit. Y may hold several items. Moving an item from
+X to Y never raises the confidence, so only items that follow confidently from all
+others of Z can stand in Y. Subsets of these are enumerated as bit masks with an
+explode, and the counts of X and Y come from equi-joins back to the itemsets, so the
+work stays in Spark however many itemsets there are.
 """
 
 from __future__ import annotations
@@ -17,26 +18,35 @@ from pyspark.sql import functions as F
 from basketeer.session import checkpointed
 
 
-def split_masks(z: DataFrame, by=()) -> DataFrame:
-    """Every (X, Y) split of each itemset of two or more items."""
-    masks = F.sequence(F.lit(1).cast("bigint"), F.expr("shiftleft(1L, size(itemset)) - 2L"))
-    return (z.select(*by, "itemset", "freq", "support", F.explode(masks).alias("_m"))
-            .select(*by, "freq", "support",
-                    F.filter("itemset", lambda x, i: F.getbit("_m", i) == 1).alias("antecedent"),
-                    F.filter("itemset", lambda x, i: F.getbit("_m", i) == 0).alias("consequent")))
+def _may_follow(itemsets: DataFrame, fx: DataFrame, min_confidence: float, by) -> DataFrame:
+    """``(*by, itemset, freq, support, _ys)``: the items that follow confidently from the rest of their itemset."""
+    confident = (itemsets.where(F.size("itemset") >= 2)
+                 .select(*by, "itemset", "freq", "support", F.explode("itemset").alias("_y"))
+                 .select(*by, F.array_remove("itemset", F.col("_y")).alias("antecedent"), "_y", "freq", "support")
+                 .join(fx, [*by, "antecedent"])
+                 .where(F.col("freq") / F.col("_fx") >= F.lit(float(min_confidence))))
+    return (confident.groupBy(*by, F.array_sort(F.concat("antecedent", F.array("_y"))).alias("itemset"), "freq", "support")
+            .agg(F.array_sort(F.collect_list("_y")).alias("_ys")))
+
+
+def _splits(z: DataFrame, by) -> DataFrame:
+    """Every (X, Y) split of each itemset whose Y holds nothing but items of ``_ys``."""
+    whole = F.when(F.size("_ys") == F.size("itemset"), 1).otherwise(0)  # leaves nothing for X
+    masks = F.sequence(F.lit(1).cast("bigint"), F.expr("shiftleft(1L, size(_ys))") - 1 - whole)
+    return (z.select("*", F.explode(masks).alias("_m"))
+            .withColumn("consequent", F.filter("_ys", lambda y, i: F.getbit("_m", i) == 1))
+            .select(*by, "freq", "support", F.array_except("itemset", "consequent").alias("antecedent"), "consequent"))
 
 
 def derive_rules(itemsets: DataFrame, min_confidence: float, by=()) -> DataFrame:
     """Rules with ``confidence >= min_confidence`` (inclusive).
 
     ``itemsets`` has ``*by, itemset, freq, support`` and must hold every
-    subset of each itemset, as any frequent-itemset miner here returns.
+    subset of each itemset, all in ascending order, as any frequent-itemset miner here returns.
     """
     by = [by] if isinstance(by, str) else list(by)
-    z = itemsets.where(F.size("itemset") >= 2)
-    splits = split_masks(z, by)
     fx = itemsets.select(*by, F.col("itemset").alias("antecedent"), F.col("freq").alias("_fx"))
-    confident = (splits.join(fx, [*by, "antecedent"])
+    confident = (_splits(_may_follow(itemsets, fx, min_confidence, by), by).join(fx, [*by, "antecedent"])
                  .withColumn("confidence", F.col("freq") / F.col("_fx"))
                  .where(F.col("confidence") >= F.lit(float(min_confidence))))
     return _with_lift(confident, itemsets, by)

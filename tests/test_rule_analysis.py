@@ -98,6 +98,14 @@ def test_consequent_levels_give_the_same_rules(itemsets, confidence):
     assert rows(rules_by_consequent_level(itemsets, confidence)) == rows(derive_rules(itemsets, confidence))
 
 
+def test_wide_itemsets_split_only_where_items_follow_confidently(spark):
+    # smaller subsets are left out: there are 2^40 of them, and no confident rule starts from one
+    wide = list(range(40))
+    rests = [(wide[:i] + wide[i + 1:], 2 if i == 7 else 10, 0.0) for i in wide]
+    itemsets = spark.createDataFrame([(wide, 2, 0.02), ([7], 20, 0.2), *rests], "itemset array<long>, freq long, support double")
+    assert [tuple(r) for r in derive_rules(itemsets, 0.5).collect()] == [(rests[7][0], [7], 2, 0.02, 1.0, pytest.approx(5.0))]
+
+
 def test_other_confidences_follow_from_the_basis(spark, baskets):
     twins = [b | {20} if 1 in b else b for b in baskets]  # 1 and 20 always come together
     frame = spark.createDataFrame([(sorted(b),) for b in twins], "items array<long>")
