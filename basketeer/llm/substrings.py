@@ -101,6 +101,7 @@ def _portions(batches: Iterator[pa.RecordBatch],
 
 
 def _all_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Anchor and ``spot`` of each run: ``start * length + count``, as one number takes less room in a shuffle than two."""
     for keys, offsets, data, ends in _portions(batches, length):
         start, count, hashes = anchor_runs(data, ends, length)
         text = np.searchsorted(ends, start, side="right")
@@ -108,8 +109,8 @@ def _all_runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
         keys = np.array(keys, dtype=np.int64)[text]
         yield pa.RecordBatch.from_arrays(
             [*(pa.array(column) for column in keys.T), pa.array(hashes.view(np.int64)),
-             pa.array((start - begins[text]).astype(np.int32)), pa.array(count.astype(np.int32))],
-            names=[*KEY[:keys.shape[1]], "anchor", "start", "count"])
+             pa.array((start - begins[text]) * length + count)],
+            names=[*KEY[:keys.shape[1]], "anchor", "spot"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -118,7 +119,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
         runs = batch["runs"]
         bounds = runs.offsets.to_numpy()
         values = runs.flatten()
-        start, count = values.field("start").to_numpy(), values.field("count").to_numpy()
+        start, count = np.divmod(values.field("spot").to_numpy(), length)
         strings = []
         for k, text in enumerate(batch["content"]):
             text = text.as_py()
@@ -126,7 +127,7 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
             strings += [text[a:b] for a, b in zip(start[here].tolist(), (start + count + length - 1)[here].tolist())]
         text = pa.array(np.repeat(np.arange(len(batch)), np.diff(bounds)))
         yield pa.RecordBatch.from_arrays(
-            [*(batch[c].take(text) for c in KEY), values.field("anchor"), values.field("start"),
+            [*(batch[c].take(text) for c in KEY), values.field("anchor"), pa.array(start.astype(np.int32)),
              pa.array(strings, pa.binary())], names=[*KEY, "anchor", "start", "string"])
 
 
@@ -230,7 +231,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
                         F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("rank"),
                         F.xxhash64(content).alias("text_hash"), content.cast("binary").alias("content"))
-    spark, runs = docs.sparkSession, "anchor long, start int, count int"
+    spark, runs = docs.sparkSession, "anchor long, spot long"
     anchors = texts.select("rank", "content").mapInArrow(partial(_all_runs, length=length), f"rank long, {runs}")
     shared = checkpointed(anchors.groupBy("anchor").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
                           .where("low < high").select("anchor"))
@@ -238,7 +239,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         texts.select(*KEY, "content")
         .mapInArrow(partial(_all_runs, length=length), f"rank long, text_hash long, {runs}")
         .join(shared, "anchor", "left_semi")
-        .groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs")), "shared-runs")
+        .groupBy(*KEY).agg(F.collect_list(F.struct("anchor", "spot")).alias("runs")), "shared-runs")
     held, held_path = stored(
         texts.join(chosen, KEY).select(*KEY, "content", "runs")
         .mapInArrow(partial(_cut, length=length), "rank long, text_hash long, anchor long, start int, string binary")

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from basketeer.llm import substrings
@@ -53,5 +54,15 @@ def test_removes_what_earlier_documents_hold(spark, monkeypatch, crowded):
     assert sorted(((r[0], bytes(r[1]), *r[2:]) for r in found), key=key) == sorted(expected, key=key)
 
 
+def test_each_run_is_one_number_beside_its_anchor(monkeypatch):
+    monkeypatch.setattr(substrings, "PORTION", 700)
+    text = "".join(random.Random(5).choices("abcd ", k=3000)) + "a" * 300
+    batch = pa.RecordBatch.from_arrays([pa.array([7]), pa.array([text.encode()])], ["rank", "content"])
+    found = pa.Table.from_batches(substrings._all_runs(iter([batch]), 50))
+    assert found.column_names == ["rank", "anchor", "spot"]
+    runs = [divmod(spot, 50) for spot in found["spot"].to_pylist()]
+    assert [at for start, count in runs for at in range(start, start + count)] == list(range(len(text) - 49))
+
+
 def test_no_documents(spark):
     assert without_repeated_passages(spark.createDataFrame([], CLASHING)).collect() == []
