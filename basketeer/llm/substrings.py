@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from basketeer.llm.hashing import mixed
 from basketeer.llm.suffix_array import suffix_order
+from basketeer.operators.mining import semi_join
 from basketeer.session import checkpointed, discard, stored
 
 PORTION = 1 << 21  # bytes of text handled at once
@@ -196,6 +197,28 @@ def _first_in_anchor_groups(batches: Iterator[pa.RecordBatch], length: int) -> I
         yield solved(*held)
 
 
+def _first_of_entries(entries: DataFrame, length: int) -> DataFrame:
+    """``anchor, string_hash, at, count, first`` of all entries, which are shuffled once.
+
+    Crowded anchors are few, as each has many entries, so they are sent to the entries.
+    """
+    crowded = checkpointed(entries.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor"))
+    n_crowded = crowded.count()
+    columns = ["anchor", "string_hash", "at", "count", "first"]
+    first = semi_join(entries, crowded, ["anchor"], n_crowded, how="left_anti") \
+        .select("anchor", "string_hash", "string", "rank") \
+        .repartition("anchor").sortWithinPartitions("anchor") \
+        .mapInArrow(partial(_first_in_anchor_groups, length=length),
+                    "anchor long, string_hash long, at int, count int, first long")
+    if n_crowded:
+        single = semi_join(entries, crowded, ["anchor"], n_crowded) \
+            .withColumn("at", F.explode(F.sequence(F.lit(0), F.octet_length("string") - length))) \
+            .withColumn("piece", F.substring("string", F.col("at") + 1, F.lit(length)))
+        lowest = single.groupBy("piece").agg(F.min("rank").alias("first"))
+        first = first.union(single.join(lowest, "piece").withColumn("count", F.lit(1)).select(*columns))
+    return first
+
+
 def _without_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text without its spans, which may overlap."""
     for batch in batches:
@@ -249,19 +272,7 @@ def without_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     entries, entries_path = stored(held.groupBy("anchor", "string", "string_hash").agg(F.min("rank").alias("rank")), "entries")
     places, places_path = stored(held.drop("string"), "shared-places")
     discard(spark, held_path)
-    crowded = checkpointed(entries.groupBy("anchor").count().where(F.col("count") > CROWDED).select("anchor"))
-    columns = ["anchor", "string_hash", "at", "count", "first"]
-    first = entries.join(crowded, "anchor", "left_anti").select("anchor", "string_hash", "string", "rank") \
-        .repartition("anchor").sortWithinPartitions("anchor") \
-        .mapInArrow(partial(_first_in_anchor_groups, length=length),
-                    "anchor long, string_hash long, at int, count int, first long")
-    if not crowded.isEmpty():
-        single = entries.join(crowded, "anchor", "left_semi") \
-            .withColumn("at", F.explode(F.sequence(F.lit(0), F.octet_length("string") - length))) \
-            .withColumn("piece", F.substring("string", F.col("at") + 1, F.lit(length)))
-        lowest = single.groupBy("piece").agg(F.min("rank").alias("first"))
-        first = first.union(single.join(lowest, "piece").withColumn("count", F.lit(1)).select(*columns))
-    first, first_path = stored(first, "first-holders")
+    first, first_path = stored(_first_of_entries(entries, length), "first-holders")
     discard(spark, entries_path)
 
     begin = F.col("start") + F.col("at")

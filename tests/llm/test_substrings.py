@@ -66,3 +66,11 @@ def test_each_run_is_one_number_beside_its_anchor(monkeypatch):
 
 def test_no_documents(spark):
     assert without_repeated_passages(spark.createDataFrame([], CLASHING)).collect() == []
+
+
+def test_entries_are_shuffled_once(spark):
+    entries = spark.range(50).selectExpr("id % 5 AS anchor", "id AS string_hash", "CAST(repeat('ab', 20) AS binary) AS string",
+                                         "id AS rank").localCheckpoint()
+    first = substrings._first_of_entries(entries, 16)
+    assert first._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert first.count() == 50
