@@ -10,9 +10,13 @@ filtering (PPJoin):
   positions of the word in them, leave too little room for the overlap needed.
 - A pair whose signatures differ in more bits than two matching sets can differ in
   words is dropped. Each word flips one of 128 bits, so a signature never fills up.
-- A pair must share enough words in the prefixes for the rest to make up a match.
 - The remaining pairs are verified on their full word sets.
 
+Different word sets are numbered in the order in which they first appear. Each line is first
+compared with the closest earlier one alone, by signature. Only lines that do not match it are
+compared with the other earlier ones, if they share enough words in the prefixes for the rest
+to make up a match. So a group of near copies takes one comparison per line.
+
 Any fixed order of the words gives the same matches; rarity only makes the index
 small. It is therefore enough to rank words by the counts of ``RARITY_BUCKETS``
 hash buckets, a table of a fixed size that all tasks can hold.
@@ -45,7 +49,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketeer.llm.hashing import MULTIPLIER, lower_bytes, mixed, word_bounds, word_hashes
-from basketeer.session import checkpointed, scratch_path
+from basketeer.operators.mining import semi_join
+from basketeer.session import checkpointed, discard, stored
 
 RARITY_BUCKETS = 1 << 18
 LONG_LIST = 1024
@@ -190,19 +195,16 @@ def fits(size_a, at_a, size_b, at_b, thousandths: int, least=np.minimum):
         & ((1000 + thousandths) * overlap >= thousandths * (size_a + size_b))
 
 
-def _pairs(word: np.ndarray, key: np.ndarray, size: np.ndarray, at: np.ndarray,
-           signatures: tuple[np.ndarray, np.ndarray], thousandths: int) -> np.ndarray:
-    """Rows of two keys, words shared, words needed and bits apart, for all pairs of a list that can match.
+def _closest(word: np.ndarray, key: np.ndarray, size: np.ndarray, at: np.ndarray,
+             signatures: tuple[np.ndarray, np.ndarray], thousandths: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each entry, the earlier one of its list that can match and is the fewest bits apart, if there is any.
 
-    The arrays are sorted by word and size. A match shares at least the needed number of
-    words in the prefixes, as the longer rest behind them holds no more than the other
-    words.
+    Gives the later keys, the earlier keys and the bits apart. The arrays are sorted by word and size.
     """
     cuts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
     lengths = np.diff(np.r_[cuts, len(word)])
-    rows = [np.zeros((4, 0), dtype=np.int64)]
-    prefix_rest = size - prefix_length(size, thousandths)
     end = np.repeat(cuts + lengths, lengths)
+    bits, closest = np.full(len(word), 255), np.zeros(len(word), dtype=np.int64)
     i = np.arange(len(word))
     for distance in range(1, int(lengths.max(initial=0))):
         i = i[i + distance < end[i]]
@@ -215,15 +217,14 @@ def _pairs(word: np.ndarray, key: np.ndarray, size: np.ndarray, at: np.ndarray,
         apart = sum(np.bitwise_count((half[a] ^ half[b]).view(np.uint64)).astype(np.int64) for half in signatures)
         good = (1000 + thousandths) * apart <= (1000 - thousandths) * (size[a] + size[b])
         a, b, apart = a[good], b[good], apart[good]
-        good = fits(size[a], at[a], size[b], at[b], thousandths) & (key[a] != key[b])
+        good = fits(size[a], at[a], size[b], at[b], thousandths)
         a, b, apart = a[good], b[good], apart[good]
-        needed = -(-thousandths * (size[a] + size[b]) // (1000 + thousandths)) - np.maximum(prefix_rest[a], prefix_rest[b])
-        rows.append(np.stack([np.minimum(key[a], key[b]), np.maximum(key[a], key[b]), needed, apart]))
-    a, b, needed, apart = np.concatenate(rows, axis=1)
-    order = np.lexsort((b, a))
-    a, b, needed, apart = a[order], b[order], needed[order], apart[order]
-    new = np.flatnonzero(np.r_[True, (a[1:] != a[:-1]) | (b[1:] != b[:-1])]) if len(a) else order
-    return np.stack([a[new], b[new], np.diff(np.r_[new, len(a)]), needed[new], apart[new]])
+        for later, earlier in ((a, b), (b, a)):
+            better = (key[later] > key[earlier]) \
+                & ((apart < bits[later]) | (apart == bits[later]) & (key[earlier] < closest[later]))
+            bits[later[better]], closest[later[better]] = apart[better], key[earlier[better]]
+    found = bits < 255
+    return key[found], closest[found], bits[found]
 
 
 def _bits_apart() -> Column:
@@ -232,12 +233,21 @@ def _bits_apart() -> Column:
 
 
 def _can_match(thousandths: int) -> Column:
-    """Whether the entries ``x`` and ``y`` of one word can match, by length, position and signature."""
-    return (F.col("x.key") != F.col("y.key")) \
+    """Whether the entry ``x`` can match the earlier ``y`` of the same word, by length, position and signature."""
+    return (F.col("x.key") > F.col("y.key")) \
         & fits(F.col("x.size"), F.col("x.at"), F.col("y.size"), F.col("y.at"), thousandths, F.least) \
         & ((1000 + thousandths) * _bits_apart() <= (1000 - thousandths) * (F.col("x.size") + F.col("y.size")))
 
 
+def _words_needed(thousandths: int) -> Column:
+    """How many words ``x`` and ``y`` share in their prefixes at least if they match.
+
+    The longer rest behind the prefixes holds no more than the other words.
+    """
+    rest = F.greatest(*(F.ceil(F.col(f"{side}.size") * thousandths / 1000) - 1 for side in "xy"))
+    return F.ceil(thousandths * (F.col("x.size") + F.col("y.size")) / (1000 + thousandths)) - rest
+
+
 def _by_word_pairs(entries: DataFrame, thousandths: int) -> DataFrame:
     """Entries of frequent words by ``group``: the word and a second one of the line's ``words``.
 
@@ -270,7 +280,7 @@ def _in_cells(some: DataFrame, every: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _sets_of(docs: DataFrame, text_col: str, counts, wanted: np.ndarray, min_words: int) -> DataFrame:
-    """``key, codes`` of the lines whose key falls into a wanted bucket; a line may come more than once."""
+    """``hash, codes`` of the lines whose hash falls into a wanted bucket; a line may come more than once."""
     wanted = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,16 +292,16 @@ def _sets_of(docs: DataFrame, text_col: str, counts, wanted: np.ndarray, min_wor
                 at = at[np.unique(keys[at], return_index=True)[1]]
                 codes = [found.codes[a:a + n].tobytes() for a, n in zip(found.start[at], found.size[at])]
                 yield pa.RecordBatch.from_arrays([pa.array(keys[at]), pa.array(codes, pa.binary())],
-                                                 names=["key", "codes"])
+                                                 names=["hash", "codes"])
 
-    return docs.select(text_col).mapInArrow(cut, "key long, codes binary")
+    return docs.select(text_col).mapInArrow(cut, "hash long, codes binary")
 
 
-def _wanted_buckets(keys: DataFrame) -> np.ndarray:
-    """A fixed-size table of the key buckets in use; more keys only make it less selective."""
+def _wanted_buckets(hashes: DataFrame) -> np.ndarray:
+    """A fixed-size table of the hash buckets in use; more hashes only make it less selective."""
     flags = np.zeros(KEY_BUCKETS, dtype=bool)
-    bucket = (F.col("key") % KEY_BUCKETS).cast("int")
-    for row in keys.select(bucket.alias("b")).distinct().groupBy((F.col("b") / 65536).cast("int")) \
+    bucket = (F.col("hash") % KEY_BUCKETS).cast("int")
+    for row in hashes.select(bucket.alias("b")).distinct().groupBy((F.col("b") / 65536).cast("int")) \
             .agg(F.collect_list("b").alias("b")).toLocalIterator():
         flags[row["b"]] = True
     return flags
@@ -316,24 +326,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, thousandths: int) -> DataFrame:
             .where(similar("later_codes", "earlier_codes")).select(F.col("later").alias("key")).distinct())
 
 
-def _matches(pairs: DataFrame, sets: DataFrame, places: DataFrame, thousandths: int) -> DataFrame:
-    """The keys of the later line of every pair (a, b, apart) that matches.
-
-    Each line is first compared with the closest earlier one, by signature, and with others only if that
-    does not match. So a group of near copies takes one comparison per line.
-    """
-    directed = checkpointed(
-        pairs.join(places.select(F.col("key").alias("a"), F.col("place").alias("place_a")), "a")
-        .join(places.select(F.col("key").alias("b"), F.col("place").alias("place_b")), "b")
-        .select(F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b")).alias("later"),
-                F.when(F.col("place_a") > F.col("place_b"), F.col("b")).otherwise(F.col("a")).alias("earlier"), "apart"))
-    closest = directed.groupBy("later").agg(F.min(F.struct("apart", "earlier")).alias("to")).select("later", "to.earlier")
-    matched = checkpointed(_verified(closest, sets, thousandths))
-    others = directed.join(matched.select(F.col("key").alias("later")), "later", "left_anti") \
-        .join(closest, ["later", "earlier"], "left_anti")
-    return matched.union(_verified(others, sets, thousandths))
-
-
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8,
                    min_words: int = 1) -> DataFrame:
     """``id, text_key, lines``: for documents that lose lines, the numbers of those, from 0."""
@@ -369,34 +361,33 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                      *(pa.array(np.where(new, half, 0)) for half in found.signatures()),
                      pa.array(found.size.astype(np.int32)), words,
                      pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(left_out)], pa.int32()), pa.array(shorter))],
-                    names=["id", "text_key", "line", "key", "half", "other", "size", "words", "shorter"])
+                    names=["id", "text_key", "line", "hash", "half", "other", "size", "words", "shorter"])
 
-    path = scratch_path(spark, "line-index")
-    source.mapInArrow(cut, f"id {kind}, text_key long, line int, key long, half long, other long, size int, "
-                           "words array<int>, shorter array<long>") \
-        .write.parquet(path)
-    lines = spark.read.parquet(path)
+    lines, lines_path = stored(
+        source.mapInArrow(cut, f"id {kind}, text_key long, line int, hash long, half long, other long, size int, "
+                               "words array<int>, shorter array<long>"), "line-index")
     place = F.struct("id", "text_key", "line")
-    places = lines.groupBy("key").agg(F.min(place).alias("place"))
+    sets, sets_path = stored(
+        lines.groupBy("hash").agg(F.min(place).alias("place"), F.max(F.struct("words", "half", "other", "size")).alias("set"))
+        .orderBy("place").select(F.monotonically_increasing_id().alias("key"), "hash", "place", "set.*"), "line-sets")
 
-    doc = F.xxhash64("id") if kind == "string" else F.col("id").cast("long")
     # the last of the words is not indexed, unless they are all the line has and one of them is enough
     indexed = F.size("words") - F.when(thousandths * F.col("size") > 1000, 1).otherwise(0)
-    entries = lines.select("key", "half", "other", doc.alias("doc"), "size", "words", F.posexplode("words").alias("at", "word")) \
+    entries = sets.select("key", "half", "other", "size", "words", F.posexplode("words").alias("at", "word")) \
         .where(F.col("at") < indexed)
     frequent = checkpointed(entries.groupBy("word").count().where(F.col("count") > LONG_LIST).select("word"))
     few = frequent.count() <= BROADCAST_ROWS
     frequent = F.broadcast(frequent) if few else frequent
-    index = (entries.join(frequent, "word", "left_anti")
-             .select("word", "key", "half", "other", (F.col("size") * F.lit(1 << 32) + F.col("at")).alias("spot"))
-             .repartition("word").sortWithinPartitions("word", "spot"))
+    rare = entries.join(frequent, "word", "left_anti")
+    index = rare.select("word", "key", "half", "other", (F.col("size") * F.lit(1 << 32) + F.col("at")).alias("spot")) \
+        .repartition("word").sortWithinPartitions("word", "spot")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done(held: list[pa.RecordBatch]) -> pa.RecordBatch:
             table = pa.Table.from_batches(held)
             word, key, half, other, spot = (c.to_numpy() for c in table.columns)
-            pairs = _pairs(word, key, spot >> 32, spot & 0xFFFFFFFF, (half, other), thousandths)
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["a", "b", "shared", "needed", "apart"])
+            pairs = _closest(word, key, spot >> 32, spot & 0xFFFFFFFF, (half, other), thousandths)
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["later", "earlier", "apart"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
@@ -413,41 +404,51 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if held:
             yield done(held)
 
-    pairs = index.mapInArrow(candidates, "a long, b long, shared long, needed long, apart long").groupBy("a", "b") \
-        .agg(F.sum("shared").alias("shared"), F.max("needed").alias("needed"), F.min("apart").alias("apart")) \
-        .where("shared >= needed").select("a", "b", "apart")
-    a_and_b = F.least("x.key", "y.key").alias("a"), F.greatest("x.key", "y.key").alias("b"), \
-        _bits_apart().cast("long").alias("apart")
     long = entries.join(frequent, "word")
     earliest = long.groupBy("word", F.pmod("key", F.lit(4))) \
-        .agg(F.min(F.struct("doc", "key", "half", "other", "size", "at")).alias("first")).select("word", "first.*")
+        .agg(F.min(F.struct("key", "half", "other", "size", "at")).alias("first")).select("word", "first.*")
     earliest = F.broadcast(earliest) if few else earliest
-    with_earliest = long.alias("x").join(earliest.alias("y"), (F.col("x.word") == F.col("y.word")) & _can_match(thousandths))
-    pairs = checkpointed(pairs.union(with_earliest.select(*a_and_b)).distinct())
+    x_and_y = F.col("x.key").alias("later"), F.col("y.key").alias("earlier")
+    with_earliest = long.alias("x").join(earliest.alias("y"), (F.col("x.word") == F.col("y.word")) & _can_match(thousandths)) \
+        .select(*x_and_y, _bits_apart().cast("long").alias("apart"))
+    closest = checkpointed(
+        index.mapInArrow(candidates, "later long, earlier long, apart long").union(with_earliest)
+        .groupBy("later").agg(F.min(F.struct("apart", "earlier")).alias("to")).select("later", "to.earlier"))
 
     def matches(pairs: DataFrame) -> DataFrame:
         """Verify pairs on the word sets of their own lines, which are cut from the texts again."""
-        involved = pairs.select(F.col("a").alias("key")).union(pairs.select("b")).distinct()
-        sets = checkpointed(_sets_of(docs, text_col, counts, _wanted_buckets(involved), min_words)
-                            .join(involved, "key", "left_semi").dropDuplicates(["key"]))
-        return checkpointed(_matches(pairs, sets, places, thousandths))
-
-    one_less = lines.select(F.col("key").alias("a"), F.explode("shorter").alias("b")) \
-        .join(places.select(F.col("key").alias("b"), F.col("place").alias("place_b")), "b") \
-        .join(places.select(F.col("key").alias("a"), F.col("place").alias("place_a")), "a") \
-        .select(F.when(F.col("place_a") > F.col("place_b"), F.col("a")).otherwise(F.col("b")).alias("key"))
-    matched = checkpointed(matches(pairs).union(one_less).distinct())
-    # of frequent words, what did not match the earliest lines is compared with all others
+        involved = checkpointed(pairs.select(F.col("later").alias("key")).union(pairs.select("earlier")).distinct()
+                                .join(sets.select("key", "hash"), "key"))
+        codes = checkpointed(_sets_of(docs, text_col, counts, _wanted_buckets(involved), min_words)
+                             .join(involved, "hash").dropDuplicates(["key"]).select("key", "codes"))
+        return checkpointed(_verified(pairs, codes, thousandths))
+
+    one_less = lines.select(F.col("hash").alias("a"), F.explode("shorter").alias("b")) \
+        .join(sets.select(F.col("hash").alias("b"), F.col("key").alias("key_b")), "b") \
+        .join(sets.select(F.col("hash").alias("a"), F.col("key").alias("key_a")), "a") \
+        .select(F.greatest("key_a", "key_b").alias("key"))
+    matched = checkpointed(matches(closest).union(one_less).distinct())
+    # what did not match the closest line is compared with all other earlier ones
+    unsettled = checkpointed(closest.select(F.col("later").alias("key")).join(matched, "key", "left_anti"))
+    some = checkpointed(semi_join(rare, unsettled, ["key"], unsettled.count()))
+    some = F.broadcast(some) if some.count() <= BROADCAST_ROWS else some
+    others = some.alias("x").join(rare.alias("y"), (F.col("x.word") == F.col("y.word")) & _can_match(thousandths)) \
+        .select(*x_and_y, _words_needed(thousandths).alias("needed")).groupBy("later", "earlier") \
+        .agg(F.count("*").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed").select("later", "earlier")
     x, y = _in_cells(_by_word_pairs(long.join(matched, "key", "left_anti"), thousandths), _by_word_pairs(long, thousandths))
     same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("group", "row", "column")]
-    others = checkpointed(x.alias("x").join(y.alias("y"), [*same, _can_match(thousandths)]).select(*a_and_b).distinct())
+    others = checkpointed(others.union(x.alias("x").join(y.alias("y"), [*same, _can_match(thousandths)]).select(*x_and_y))
+                          .distinct().join(closest, ["later", "earlier"], "left_anti"))
     if not others.isEmpty():
         matched = matched.union(matches(others)).distinct()
     matched = matched.withColumn("matched", F.lit(True))
 
-    doomed = lines.select("id", "text_key", "line", "key").join(places, "key").join(matched, "key", "left") \
-        .where(F.col("matched") | (place > F.col("place")))
-    return doomed.groupBy("id", "text_key").agg(F.collect_set("line").alias("lines"))
+    doomed = checkpointed(
+        lines.select("id", "text_key", "line", "hash").join(sets.select("hash", "key", "place"), "hash")
+        .join(matched, "key", "left").where(F.col("matched") | (place > F.col("place")))
+        .groupBy("id", "text_key").agg(F.collect_set("line").alias("lines")))
+    discard(spark, lines_path, sets_path)
+    return doomed
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

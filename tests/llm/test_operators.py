@@ -228,6 +228,16 @@ def test_lines_of_a_template_match_brute_force(spark, monkeypatch):
     assert got == {i for i, x in enumerate(sets) if not any(10 * len(x & y) >= 8 * len(x | y) for y in sets[:i])}
 
 
+def test_each_near_copy_is_first_compared_with_one_earlier_line():
+    n, none = 500, np.zeros(500, dtype=np.int64)
+    keys = np.random.default_rng(3).permutation(n)
+    changed = np.where(keys > 0, 1 << keys % 60, 0)  # the first line, and copies of it with a word changed
+    later, earlier, apart = lines._closest(none, keys, none + 20, none, (changed, none), 800)
+    assert sorted(later) == list(range(1, n)) and (earlier < later).all()
+    assert {(a, b) for a, b in zip(later, earlier) if a > 60} == {(k, k % 60 or 60) for k in range(61, n)}
+    assert set(apart[later > 60]) == {0}
+
+
 def test_a_large_group_of_lines_is_dealt_into_small_cells(spark, monkeypatch):
     monkeypatch.setattr(lines, "BLOCK", 50)
     every = spark.range(400).select(F.lit(1).cast("long").alias("group"), F.col("id").alias("key"))
