@@ -432,9 +432,11 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     unsettled = checkpointed(closest.select(F.col("later").alias("key")).join(matched, "key", "left_anti"))
     some = checkpointed(semi_join(rare, unsettled, ["key"], unsettled.count()))
     some = F.broadcast(some) if some.count() <= BROADCAST_ROWS else some
-    others = some.alias("x").join(rare.alias("y"), (F.col("x.word") == F.col("y.word")) & _can_match(thousandths)) \
-        .select(*x_and_y, _words_needed(thousandths).alias("needed")).groupBy("later", "earlier") \
-        .agg(F.count("*").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed").select("later", "earlier")
+    others = checkpointed(
+        some.alias("x").join(rare.alias("y"), (F.col("x.word") == F.col("y.word")) & _can_match(thousandths))
+        .select(*x_and_y, _words_needed(thousandths).alias("needed")).groupBy("later", "earlier")
+        .agg(F.count("*").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed")
+        .select("later", "earlier"))
     x, y = _in_cells(_by_word_pairs(long.join(matched, "key", "left_anti"), thousandths), _by_word_pairs(long, thousandths))
     same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("group", "row", "column")]
     others = checkpointed(others.union(x.alias("x").join(y.alias("y"), [*same, _can_match(thousandths)]).select(*x_and_y))
