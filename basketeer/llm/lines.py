@@ -14,8 +14,9 @@ filtering (PPJoin):
 
 Different word sets are numbered in the order in which they first appear. Each line is first
 compared with the closest earlier one alone, by signature. Only lines that do not match it are
-compared with the other earlier ones, if they share enough words in the prefixes for the rest
-to make up a match. So a group of near copies takes one comparison per line.
+compared with the other earlier ones. So a group of near copies takes one comparison per line.
+The first search also notes the words whose lists hold several candidates for a line; only these
+lists are searched again.
 
 Any fixed order of the words gives the same matches; rarity only makes the index
 small. It is therefore enough to rank words by the counts of ``RARITY_BUCKETS``
@@ -64,16 +65,26 @@ KEY_BUCKETS = 1 << 22
 REMEMBERED = 1 << 19
 
 
+def _portions(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts in lower case, about ``PORTION`` bytes at a time, with the number of the first."""
+    data, first, held = [], 0, 0
+    for i, text in enumerate(texts):
+        data.append(lower_bytes(text.as_py()))
+        held += len(data[-1])
+        if held >= PORTION or i == len(texts) - 1:
+            yield first, data
+            data, first, held = [], i + 1, 0
+
+
 def _bucket_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     """Occurrences of words by hash bucket, over all documents."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(RARITY_BUCKETS, dtype=np.int64)
         for batch in batches:
-            found = []
-            for text in batch.column(0):
-                data = lower_bytes(text.as_py())
-                found.append(word_hashes(data, *word_bounds(data)) & np.uint64(RARITY_BUCKETS - 1))
-            total += np.bincount(np.concatenate(found).astype(np.int64), minlength=RARITY_BUCKETS) if found else 0
+            for _, texts in _portions(batch.column(0)):
+                data = b"\n".join(texts)
+                found = word_hashes(data, *word_bounds(data)) & np.uint64(RARITY_BUCKETS - 1)
+                total += np.bincount(found.astype(np.int64), minlength=RARITY_BUCKETS)
         # groups of neighbouring buckets travel together
         parts = total.reshape(-1, 4096)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(parts))), pa.array(parts.tolist())], ["part", "counts"])
@@ -144,13 +155,8 @@ class LineSets:
 
     def of(self, texts: pa.Array, min_words: int) -> Iterator[Sets]:
         """The lines with enough distinct words, in portions of about ``PORTION`` bytes of text."""
-        data, first, held = [], 0, 0
-        for i, text in enumerate(texts):
-            data.append(lower_bytes(text.as_py()))
-            held += len(data[-1])
-            if held >= PORTION or i == len(texts) - 1:
-                yield self._cut(data, first, min_words)
-                data, first, held = [], i + 1, 0
+        for first, data in _portions(texts):
+            yield self._cut(data, first, min_words)
 
     def _cut(self, texts: list[bytes], first: int, min_words: int) -> Sets:
         data = b"\n".join(texts)
@@ -195,16 +201,27 @@ def fits(size_a, at_a, size_b, at_b, thousandths: int, least=np.minimum):
         & ((1000 + thousandths) * overlap >= thousandths * (size_a + size_b))
 
 
+def fits_first(size_a, at_a, size_b, at_b, thousandths: int, least=np.minimum):
+    """As :func:`fits`, for the first word that the two share: no word before it counts.
+
+    Each matching pair passes at one of its words at least, and most pairs pass at few.
+    """
+    return (1000 + thousandths) * least(size_a - at_a, size_b - at_b) >= thousandths * (size_a + size_b)
+
+
 def _closest(word: np.ndarray, key: np.ndarray, size: np.ndarray, at: np.ndarray,
-             signatures: tuple[np.ndarray, np.ndarray], thousandths: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+             signatures: tuple[np.ndarray, np.ndarray], thousandths: int,
+             count: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each entry, the earlier one of its list that can match and is the fewest bits apart, if there is any.
 
     Gives the later keys, the earlier keys and the bits apart. The arrays are sorted by word and size.
+    Adds to ``count`` how many earlier ones can match each entry.
     """
     cuts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
     lengths = np.diff(np.r_[cuts, len(word)])
     end = np.repeat(cuts + lengths, lengths)
     bits, closest = np.full(len(word), 255), np.zeros(len(word), dtype=np.int64)
+    count = np.zeros(len(word), dtype=np.int64) if count is None else count
     i = np.arange(len(word))
     for distance in range(1, int(lengths.max(initial=0))):
         i = i[i + distance < end[i]]
@@ -217,11 +234,12 @@ def _closest(word: np.ndarray, key: np.ndarray, size: np.ndarray, at: np.ndarray
         apart = sum(np.bitwise_count((half[a] ^ half[b]).view(np.uint64)).astype(np.int64) for half in signatures)
         good = (1000 + thousandths) * apart <= (1000 - thousandths) * (size[a] + size[b])
         a, b, apart = a[good], b[good], apart[good]
-        good = fits(size[a], at[a], size[b], at[b], thousandths)
+        good = fits_first(size[a], at[a], size[b], at[b], thousandths)
         a, b, apart = a[good], b[good], apart[good]
         for later, earlier in ((a, b), (b, a)):
-            better = (key[later] > key[earlier]) \
-                & ((apart < bits[later]) | (apart == bits[later]) & (key[earlier] < closest[later]))
+            in_order = key[later] > key[earlier]
+            count[later[in_order]] += 1
+            better = in_order & ((apart < bits[later]) | (apart == bits[later]) & (key[earlier] < closest[later]))
             bits[later[better]], closest[later[better]] = apart[better], key[earlier[better]]
     found = bits < 255
     return key[found], closest[found], bits[found]
@@ -239,15 +257,6 @@ def _can_match(thousandths: int) -> Column:
         & ((1000 + thousandths) * _bits_apart() <= (1000 - thousandths) * (F.col("x.size") + F.col("y.size")))
 
 
-def _words_needed(thousandths: int) -> Column:
-    """How many words ``x`` and ``y`` share in their prefixes at least if they match.
-
-    The longer rest behind the prefixes holds no more than the other words.
-    """
-    rest = F.greatest(*(F.ceil(F.col(f"{side}.size") * thousandths / 1000) - 1 for side in "xy"))
-    return F.ceil(thousandths * (F.col("x.size") + F.col("y.size")) / (1000 + thousandths)) - rest
-
-
 def _by_word_pairs(entries: DataFrame, thousandths: int) -> DataFrame:
     """Entries of frequent words by ``group``: the word and a second one of the line's ``words``.
 
@@ -279,28 +288,33 @@ def _in_cells(some: DataFrame, every: DataFrame) -> tuple[DataFrame, DataFrame]:
     return dealt(some, "row", "rows", "column", "columns"), dealt(every, "column", "columns", "row", "rows")
 
 
-def _sets_of(docs: DataFrame, text_col: str, counts, wanted: np.ndarray, min_words: int) -> DataFrame:
-    """``hash, codes`` of the lines whose hash falls into a wanted bucket; a line may come more than once."""
-    wanted = docs.sparkSession.sparkContext.broadcast(wanted)
+def _sets_of(docs: DataFrame, text_col: str, counts, involved: DataFrame, min_words: int) -> DataFrame:
+    """``hash, codes`` of lines, with all those of ``involved (hash, text_key)``; a line may come more than once.
+
+    Only texts that hold one of them are cut.
+    """
+    context = docs.sparkSession.sparkContext
+    wanted, wanted_texts = (context.broadcast(_wanted_buckets(involved, c)) for c in ("hash", "text_key"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = LineSets(counts.value)
         for batch in batches:
-            for found in sets.of(batch.column(0), min_words):
+            holds = wanted_texts.value[batch.column(1).to_numpy() % KEY_BUCKETS]
+            for found in sets.of(batch.column(0).filter(pa.array(holds)), min_words):
                 keys = found.keys()
-                at = np.flatnonzero(wanted.value[keys % len(wanted.value)])
+                at = np.flatnonzero(wanted.value[keys % KEY_BUCKETS])
                 at = at[np.unique(keys[at], return_index=True)[1]]
                 codes = [found.codes[a:a + n].tobytes() for a, n in zip(found.start[at], found.size[at])]
                 yield pa.RecordBatch.from_arrays([pa.array(keys[at]), pa.array(codes, pa.binary())],
                                                  names=["hash", "codes"])
 
-    return docs.select(text_col).mapInArrow(cut, "hash long, codes binary")
+    return docs.select(text_col, F.xxhash64(text_col)).mapInArrow(cut, "hash long, codes binary")
 
 
-def _wanted_buckets(hashes: DataFrame) -> np.ndarray:
+def _wanted_buckets(hashes: DataFrame, name: str) -> np.ndarray:
     """A fixed-size table of the hash buckets in use; more hashes only make it less selective."""
     flags = np.zeros(KEY_BUCKETS, dtype=bool)
-    bucket = (F.col("hash") % KEY_BUCKETS).cast("int")
+    bucket = F.pmod(name, F.lit(KEY_BUCKETS)).cast("int")
     for row in hashes.select(bucket.alias("b")).distinct().groupBy((F.col("b") / 65536).cast("int")) \
             .agg(F.collect_list("b").alias("b")).toLocalIterator():
         flags[row["b"]] = True
@@ -379,25 +393,30 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     few = frequent.count() <= BROADCAST_ROWS
     frequent = F.broadcast(frequent) if few else frequent
     rare = entries.join(frequent, "word", "left_anti")
-    index = rare.select("word", "key", "half", "other", (F.col("size") * F.lit(1 << 32) + F.col("at")).alias("spot")) \
-        .repartition("word").sortWithinPartitions("word", "spot")
+    # Spark sorts by a single number much faster than by two
+    index = rare.repartition("word") \
+        .select((F.col("word") * F.lit(1 << 32) + F.col("size")).alias("spot"), "key", "half", "other", "at") \
+        .sortWithinPartitions("spot")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def done(held: list[pa.RecordBatch]) -> pa.RecordBatch:
             table = pa.Table.from_batches(held)
-            word, key, half, other, spot = (c.to_numpy() for c in table.columns)
-            pairs = _closest(word, key, spot >> 32, spot & 0xFFFFFFFF, (half, other), thousandths)
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in pairs], names=["later", "earlier", "apart"])
+            spot, key, half, other, at = (c.to_numpy() for c in table.columns)
+            word, count = (spot >> 32).astype(np.int32), np.zeros(len(spot), dtype=np.int64)
+            pairs = _closest(word, key, spot & 0xFFFFFFFF, at.astype(np.int64), (half, other), thousandths, count)
+            found = count > 0
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in (word[found], *pairs, count[found] > 1)],
+                                              names=["word", "later", "earlier", "apart", "several"])
 
         held: list[pa.RecordBatch] = []
         for batch in batches:
             if not len(batch):
                 continue
             if sum(map(len, held)) >= HELD_ROWS:
-                words = batch.column("word").to_numpy()
+                words = batch.column("spot").to_numpy() >> 32
                 last = int(np.searchsorted(words, words[-1]))
                 # the lists that end here are complete
-                if last or held[-1].column("word")[-1].as_py() != words[0]:
+                if last or held[-1].column("spot")[-1].as_py() >> 32 != words[0]:
                     yield done([*held, batch.slice(0, last)])
                     held, batch = [], batch.slice(last)
             held.append(batch)
@@ -410,16 +429,20 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     earliest = F.broadcast(earliest) if few else earliest
     x_and_y = F.col("x.key").alias("later"), F.col("y.key").alias("earlier")
     with_earliest = long.alias("x").join(earliest.alias("y"), (F.col("x.word") == F.col("y.word")) & _can_match(thousandths)) \
-        .select(*x_and_y, _bits_apart().cast("long").alias("apart"))
-    closest = checkpointed(
-        index.mapInArrow(candidates, "later long, earlier long, apart long").union(with_earliest)
-        .groupBy("later").agg(F.min(F.struct("apart", "earlier")).alias("to")).select("later", "to.earlier"))
+        .select(F.lit(None).cast("int").alias("word"), *x_and_y, _bits_apart().cast("long").alias("apart"), F.lit(False))
+    # beside the closest line, what the lists of rare words hold for each line
+    found = checkpointed(
+        index.mapInArrow(candidates, "word int, later long, earlier long, apart long, several boolean").union(with_earliest)
+        .groupBy("later").agg(F.min(F.struct("apart", "earlier")).alias("to"),
+                              F.collect_set(F.when(F.col("word").isNotNull(), F.col("earlier"))).alias("known"),
+                              F.collect_set(F.when(F.col("several"), F.col("word"))).alias("crowded")))
+    closest = found.select("later", "to.earlier")
 
     def matches(pairs: DataFrame) -> DataFrame:
         """Verify pairs on the word sets of their own lines, which are cut from the texts again."""
         involved = checkpointed(pairs.select(F.col("later").alias("key")).union(pairs.select("earlier")).distinct()
-                                .join(sets.select("key", "hash"), "key"))
-        codes = checkpointed(_sets_of(docs, text_col, counts, _wanted_buckets(involved), min_words)
+                                .join(sets.select("key", "hash", "place.text_key"), "key"))
+        codes = checkpointed(_sets_of(docs, text_col, counts, involved, min_words)
                              .join(involved, "hash").dropDuplicates(["key"]).select("key", "codes"))
         return checkpointed(_verified(pairs, codes, thousandths))
 
@@ -429,15 +452,21 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .select(F.greatest("key_a", "key_b").alias("key"))
     matched = checkpointed(matches(closest).union(one_less).distinct())
     # what did not match the closest line is compared with all other earlier ones
-    unsettled = checkpointed(closest.select(F.col("later").alias("key")).join(matched, "key", "left_anti"))
-    some = checkpointed(semi_join(rare, unsettled, ["key"], unsettled.count()))
+    unsettled = checkpointed(found.select(F.col("later").alias("key"), "known", "crowded").join(matched, "key", "left_anti"))
+    crowded = unsettled.where(F.size("crowded") > 0).select("key", "crowded")
+    some = checkpointed(
+        semi_join(sets, crowded, ["key"], crowded.count(), how="inner")
+        .select("key", "half", "other", "size", "crowded", F.posexplode("words").alias("at", "word"))
+        .where(F.array_contains("crowded", F.col("word"))).drop("crowded"))
     some = F.broadcast(some) if some.count() <= BROADCAST_ROWS else some
     others = checkpointed(
-        some.alias("x").join(rare.alias("y"), (F.col("x.word") == F.col("y.word")) & _can_match(thousandths))
-        .select(*x_and_y, _words_needed(thousandths).alias("needed")).groupBy("later", "earlier")
-        .agg(F.count("*").alias("shared"), F.max("needed").alias("needed")).where("shared >= needed")
-        .select("later", "earlier"))
-    x, y = _in_cells(_by_word_pairs(long.join(matched, "key", "left_anti"), thousandths), _by_word_pairs(long, thousandths))
+        some.alias("x").join(rare.alias("y"), (F.col("x.word") == F.col("y.word")) & _can_match(thousandths)
+                             & fits_first(F.col("x.size"), F.col("x.at"), F.col("y.size"), F.col("y.at"), thousandths, F.least))
+        .select(*x_and_y)
+        .union(unsettled.select("key", F.explode("known"))).distinct())
+    # an anti-join would be moved before the choice of frequent words, and shuffle the entries of all words
+    unmatched = long.join(matched.withColumn("matched", F.lit(True)), "key", "left").where(F.col("matched").isNull())
+    x, y = _in_cells(_by_word_pairs(unmatched, thousandths), _by_word_pairs(long, thousandths))
     same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("group", "row", "column")]
     others = checkpointed(others.union(x.alias("x").join(y.alias("y"), [*same, _can_match(thousandths)]).select(*x_and_y))
                           .distinct().join(closest, ["later", "earlier"], "left_anti"))

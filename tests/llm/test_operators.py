@@ -10,6 +10,7 @@ from collections import Counter
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import DataFrame
@@ -238,6 +239,23 @@ def test_each_near_copy_is_first_compared_with_one_earlier_line():
     assert set(apart[later > 60]) == {0}
 
 
+def test_lists_with_several_candidates_are_noted():
+    word, keys, none = np.array([1, 1, 1, 2, 2]), np.array([0, 1, 2, 0, 2]), np.zeros(5, dtype=np.int64)
+    count = np.zeros(5, dtype=np.int64)
+    later, earlier, _ = lines._closest(word, keys, none + 20, none, (none, none), 800, count)
+    assert list(zip(later, earlier)) == [(1, 0), (2, 0), (2, 0)]
+    assert count.tolist() == [0, 1, 2, 0, 1]
+
+
+def test_only_texts_with_wanted_lines_are_cut_again(spark):
+    texts = docs(spark, [(1, "a b c\nd e f"), (2, "a b c\ng h i"), (3, "j k l")])
+    counts = spark.sparkContext.broadcast(lines._bucket_counts(texts, "text"))
+    cut = lines.LineSets(counts.value)
+    key = int(next(cut.of(pa.array(["a b c"]), 1)).keys()[0])
+    involved = texts.where("doc_id = 1").select(F.lit(key).alias("hash"), F.xxhash64("text").alias("text_key"))
+    assert [r["hash"] for r in lines._sets_of(texts, "text", counts, involved, 1).collect()] == [key]
+
+
 def test_a_large_group_of_lines_is_dealt_into_small_cells(spark, monkeypatch):
     monkeypatch.setattr(lines, "BLOCK", 50)
     every = spark.range(400).select(F.lit(1).cast("long").alias("group"), F.col("id").alias("key"))
